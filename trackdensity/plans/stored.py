@@ -337,11 +337,9 @@ def box_totals(spark: SparkSession, data_dir: str, join_zoom: int = 4) -> DataFr
     boxes = read_table(spark, data_dir, "map_boxes")
     cover = tile_cover(boxes, F.lit(join_zoom), ["box_id"], far_edges=False)
     # Widen each box by one coarse tile so floating-point edges never lose a pixel.
-    ring = spark.range(-1, 2).select(F.col("id").cast("int").alias("d"))
-    wide = cover.crossJoin(F.broadcast(ring.withColumnRenamed("d", "dx"))).crossJoin(
-        F.broadcast(ring.withColumnRenamed("d", "dy")))
-    wide = wide.select("box_id", (F.col("tx") + F.col("dx")).cast("bigint").alias("ctx"),
-                       (F.col("ty") + F.col("dy")).cast("bigint").alias("cty")).distinct()
+    wide = cover.select("box_id", "ty", F.explode(F.sequence(F.col("tx") - 1, F.col("tx") + 1)).alias("ctx"))
+    wide = wide.select("box_id", "ctx", F.explode(F.sequence(F.col("ty") - 1, F.col("ty") + 1)).alias("cty"))
+    wide = wide.select("box_id", F.col("ctx").cast("bigint").alias("ctx"), F.col("cty").cast("bigint").alias("cty")).distinct()
     j = px.join(wide, ["ctx", "cty"]).join(boxes, "box_id")
     lat_ok = (F.col("lat") >= F.col("south")) & (F.col("lat") <= F.col("north"))
     lon_ok = F.when(F.col("west") > F.col("east"), (F.col("lon") >= F.col("west")) | (F.col("lon") <= F.col("east"))) \

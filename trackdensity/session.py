@@ -46,11 +46,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     without one gets a fresh folder under the system temp directory.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
-        return current.rstrip("/")
+        return local_path(current).rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     folder = tempfile.mkdtemp(prefix="trackdensity-ckpt-")
@@ -59,6 +59,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path; other URIs (shared stores) unchanged."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one job's files."""
     base = ensure_checkpoint_dir(spark)
