@@ -116,9 +116,13 @@ def coverage_hits(tracks: DataFrame, canvas: Canvas, width: float = 1.0, window:
                   keep: list[str] | None = None) -> DataFrame:
     """Candidate pixels near each segment with their anti-aliased coverage (> 0).
 
-    A one-vertex part is drawn as a point.  Candidates are found by walking the segment's
-    major axis over the columns within reach and, per column, a short span on the minor
-    axis that bounds the capsule of radius r = (max(w, 1) + 1) / 2 around the segment.
+    A one-vertex part is drawn as a point.  Work happens in the segment's own frame:
+    ``a`` along its major axis (ascending), ``b`` across.  Each column within reach
+    gets the span of rows whose centres can lie within r = (max(w, 1) + 1) / 2 of the
+    segment: inside both the clamped segment's span widened by r and the infinite
+    line's band of half-width r * sqrt(1 + m^2).  Distances are frame-independent, so
+    the exact test runs before mapping back to (gx, gy).  Every intermediate is its own
+    projected column, so each is evaluated once per row.
     """
     keep = keep or []
     window = window or canvas.full_window
@@ -126,53 +130,66 @@ def coverage_hits(tracks: DataFrame, canvas: Canvas, width: float = 1.0, window:
     scale = min(width, 1.0)
     lines = tracks.where(is_line())
     segs = explode_segments(lines, keep, fx=canvas.u, fy=canvas.v, points_as_segments=True)
-    major_x = F.abs(F.col("x1") - F.col("x0")) >= F.abs(F.col("y1") - F.col("y0"))
-    # Major-axis coordinates (a) ordered ascending, minor (b) alongside.
-    swap = F.when(major_x, F.col("x0") > F.col("x1")).otherwise(F.col("y0") > F.col("y1"))
-    a0 = F.when(major_x, F.when(swap, F.col("x1")).otherwise(F.col("x0"))).otherwise(
-        F.when(swap, F.col("y1")).otherwise(F.col("y0")))
-    a1 = F.when(major_x, F.when(swap, F.col("x0")).otherwise(F.col("x1"))).otherwise(
-        F.when(swap, F.col("y0")).otherwise(F.col("y1")))
-    b0 = F.when(major_x, F.when(swap, F.col("y1")).otherwise(F.col("y0"))).otherwise(
-        F.when(swap, F.col("x1")).otherwise(F.col("x0")))
-    b1 = F.when(major_x, F.when(swap, F.col("y0")).otherwise(F.col("y1"))).otherwise(
-        F.when(swap, F.col("x0")).otherwise(F.col("x1")))
-    segs = segs.select(*keep, "x0", "y0", "x1", "y1", major_x.alias("mx"),
-                       a0.alias("a0"), a1.alias("a1"), b0.alias("b0"), b1.alias("b1"))
+    mx = F.abs(F.col("x1") - F.col("x0")) >= F.abs(F.col("y1") - F.col("y0"))
+    segs = segs.select(*keep, mx.alias("mx"),
+                       F.when(mx, F.col("x0")).otherwise(F.col("y0")).alias("p0"),
+                       F.when(mx, F.col("y0")).otherwise(F.col("x0")).alias("q0"),
+                       F.when(mx, F.col("x1")).otherwise(F.col("y1")).alias("p1"),
+                       F.when(mx, F.col("y1")).otherwise(F.col("x1")).alias("q1"))
+    swap = F.col("p0") > F.col("p1")
+    segs = segs.select(*keep, "mx",
+                       F.when(swap, F.col("p1")).otherwise(F.col("p0")).alias("a0"),
+                       F.when(swap, F.col("q1")).otherwise(F.col("q0")).alias("b0"),
+                       F.when(swap, F.col("p0")).otherwise(F.col("p1")).alias("a1"),
+                       F.when(swap, F.col("q0")).otherwise(F.col("q1")).alias("b1"))
+    da, db = F.col("a1") - F.col("a0"), F.col("b1") - F.col("b0")
+    segs = segs.select(*keep, "mx", "a0", "b0", "a1", da.alias("da"), db.alias("db"))
+    len2 = F.col("da") * F.col("da") + F.col("db") * F.col("db")
+    slope = F.when(F.col("da") > 0, F.col("db") / F.col("da")).otherwise(F.lit(0.0))
     wa0 = F.when(F.col("mx"), F.lit(window.gx0)).otherwise(F.lit(window.gy0))
     wa1 = F.when(F.col("mx"), F.lit(window.gx1)).otherwise(F.lit(window.gy1))
-    segs = segs.withColumn("ilo", F.greatest(F.floor(F.col("a0") - (r + 0.5)), wa0)).withColumn(
-        "ihi", F.least(F.ceil(F.col("a1") + (r - 0.5)), wa1))
-    segs = segs.where(F.col("ilo") <= F.col("ihi"))
-    chunks = _spread_chunks(segs, "ilo", "ihi", ["x0", "y0", "x1", "y1"])
-    cols = chunks.select(*keep, "x0", "y0", "x1", "y1", "mx", "a0", "a1", "b0", "b1",
-                         F.explode(F.sequence("_clo", "_chi")).alias("ga"))
+    segs = segs.select(
+        *keep, "mx", "a0", "b0", "a1", "da", "db",
+        F.when(len2 > 0, F.lit(1.0) / len2).otherwise(F.lit(0.0)).alias("inv_len2"),
+        slope.alias("m"),
+        (F.lit(r) * F.sqrt(F.lit(1.0) + slope * slope)).alias("half"),
+        F.greatest(F.ceil(F.col("a0") - (r + 0.5)), wa0).alias("ilo"),
+        F.least(F.floor(F.col("a1") + (r - 0.5)), wa1).alias("ihi"),
+    ).where(F.col("ilo") <= F.col("ihi"))
+    chunks = _spread_chunks(segs, "ilo", "ihi", ["a0", "b0", "da", "db"])
+    seg_cols = ["mx", "a0", "b0", "a1", "da", "db", "inv_len2", "m", "half"]
+    cols = chunks.select(*keep, *seg_cols, F.explode(F.sequence("_clo", "_chi")).alias("ga"))
     ca = F.col("ga") + 0.5
-    slope = F.when(F.col("a1") > F.col("a0"), (F.col("b1") - F.col("b0")) / (F.col("a1") - F.col("a0"))).otherwise(0.0)
-    a_l = F.least(F.greatest(ca - r, F.col("a0")), F.col("a1"))
-    a_r = F.least(F.greatest(ca + r, F.col("a0")), F.col("a1"))
-    b_l = F.col("b0") + (a_l - F.col("a0")) * slope
-    b_r = F.col("b0") + (a_r - F.col("a0")) * slope
+    cols = cols.select(
+        *keep, *seg_cols, "ga",
+        (F.col("b0") + (ca - F.col("a0")) * F.col("m")).alias("bline"),
+        (F.col("b0") + (F.least(F.greatest(ca - r, F.col("a0")), F.col("a1")) - F.col("a0")) * F.col("m")).alias("bl"),
+        (F.col("b0") + (F.least(F.greatest(ca + r, F.col("a0")), F.col("a1")) - F.col("a0")) * F.col("m")).alias("br"),
+    )
     wb0 = F.when(F.col("mx"), F.lit(window.gy0)).otherwise(F.lit(window.gx0))
     wb1 = F.when(F.col("mx"), F.lit(window.gy1)).otherwise(F.lit(window.gx1))
-    gb_lo = F.greatest(F.floor(F.least(b_l, b_r) - (r + 0.5)), wb0)
-    gb_hi = F.least(F.ceil(F.greatest(b_l, b_r) + (r - 0.5)), wb1)
-    cells = cols.select(*keep, "x0", "y0", "x1", "y1", "mx", "ga",
-                        F.explode(F.when(gb_lo <= gb_hi, F.sequence(gb_lo, gb_hi))).alias("gb"))
-    gx = F.when(F.col("mx"), F.col("ga")).otherwise(F.col("gb"))
-    gy = F.when(F.col("mx"), F.col("gb")).otherwise(F.col("ga"))
-    cells = cells.select(*keep, "x0", "y0", "x1", "y1", gx.alias("gx"), gy.alias("gy"))
-    # Distance from the pixel centre to the closed segment.
-    px, py = F.col("gx") + 0.5, F.col("gy") + 0.5
-    ddx, ddy = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")
-    len2 = ddx * ddx + ddy * ddy
-    t = F.when(len2 > 0, F.least(F.greatest(((px - F.col("x0")) * ddx + (py - F.col("y0")) * ddy) / len2,
-                                            F.lit(0.0)), F.lit(1.0))).otherwise(F.lit(0.0))
-    qx, qy = F.col("x0") + t * ddx, F.col("y0") + t * ddy
-    d = F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy))
-    cov = F.lit(scale) * F.least(F.greatest(F.lit(r) - d, F.lit(0.0)), F.lit(1.0))
-    hits = cells.select(*keep, "gx", "gy", cov.alias("coverage"))
-    return hits.where((F.col("coverage") > 0) & window.contains(F.col("gx"), F.col("gy")))
+    lo = F.greatest(F.least("bl", "br") - r, F.col("bline") - F.col("half"))
+    hi = F.least(F.greatest("bl", "br") + r, F.col("bline") + F.col("half"))
+    cols = cols.select(*keep, "mx", "a0", "b0", "da", "db", "inv_len2", "ga",
+                       F.greatest(F.ceil(lo - 0.5), wb0).alias("gb_lo"),
+                       F.least(F.floor(hi - 0.5), wb1).alias("gb_hi"))
+    cells = cols.where(F.col("gb_lo") <= F.col("gb_hi")).select(
+        *keep, "mx", "a0", "b0", "da", "db", "inv_len2", "ga",
+        F.explode(F.sequence("gb_lo", "gb_hi")).alias("gb"))
+    # Distance from the pixel centre (pa, pb) to the closed segment, in the segment's frame.
+    cells = cells.select(*keep, "mx", "ga", "gb", "da", "db",
+                         (F.col("ga") + 0.5 - F.col("a0")).alias("ra"), (F.col("gb") + 0.5 - F.col("b0")).alias("rb"),
+                         "inv_len2")
+    t = F.least(F.greatest((F.col("ra") * F.col("da") + F.col("rb") * F.col("db")) * F.col("inv_len2"),
+                           F.lit(0.0)), F.lit(1.0))
+    cells = cells.select(*keep, "mx", "ga", "gb", "ra", "rb", "da", "db", t.alias("t"))
+    ea = F.col("ra") - F.col("t") * F.col("da")
+    eb = F.col("rb") - F.col("t") * F.col("db")
+    cells = cells.select(*keep, "mx", "ga", "gb", (ea * ea + eb * eb).alias("d2")).where(F.col("d2") < r * r)
+    cov = F.lit(scale) * F.least(F.lit(r) - F.sqrt("d2"), F.lit(1.0))
+    return cells.select(*keep, F.when(F.col("mx"), F.col("ga")).otherwise(F.col("gb")).alias("gx"),
+                        F.when(F.col("mx"), F.col("gb")).otherwise(F.col("ga")).alias("gy"),
+                        cov.alias("coverage"))
 
 
 def rasterize_coverage(tracks: DataFrame, canvas: Canvas, width: float = 1.0, window: Window | None = None,

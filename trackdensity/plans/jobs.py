@@ -154,7 +154,9 @@ def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tu
         log.warning("category %s disables line width %s: rendering counts", category, line_width)
     tracks, crs = read_tracks(spark, src, keep=[category] if use_cat else [], render_input=True)
     if crs != MERCATOR_CRS:
-        tracks = tracks.withColumn("parts", project_parts("parts"))
+        # Project, then recompute the extent in metres for the window test below.
+        tracks = tracks.withColumn("parts", project_parts("parts")).drop("xmin", "ymin", "xmax", "ymax")
+        tracks = tracks.select("*", *extent_columns("parts"))
 
     canvas = Canvas.world(zoom, tile_size)
     window = box_pixel_window(*bbox, zoom, tile_size)
@@ -189,7 +191,9 @@ def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tu
     if done is not None:
         tiles = tiles.join(done.select("z", "tx", "ty"), ["z", "tx", "ty"], "left_anti")
     tiles.write.mode("append").parquet(done_path)
-    return read_pixel_store(spark, store).where(F.col("run_id") == run_id).select("z", "gx", "gy", "VesselGroup", "value")
+    value_type = T.LongType() if (use_cat or line_width == 0) else T.DoubleType()
+    return read_pixel_store(spark, store, value_type=value_type).where(F.col("run_id") == run_id).select(
+        "z", "gx", "gy", "VesselGroup", "value")
 
 
 def _skip_done(df: DataFrame, done: DataFrame | None, tile_size: int) -> DataFrame:

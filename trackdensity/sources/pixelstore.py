@@ -5,7 +5,9 @@ small tiles becomes a moderate number of folders and reads of one area or one zo
 prune to a few of them.  Writing replaces only the tiles being written: blocks that
 get new tiles are rebuilt from the new tiles plus the block's other stored tiles,
 staged under the checkpoint folder, and swapped in with dynamic partition overwrite.
-Tiles without pixels are never written, since only pixel rows exist.
+Tiles without pixels are never written, since only pixel rows exist.  The write is
+hash-partitioned by tile, so a busy block is spread over several tasks while every
+tile still lands in exactly one file.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trackdensity.session import work_folder
+from trackdensity.session import target_partitions, work_folder
 
 PARTITIONS = ["run_id", "z", "block"]
 
@@ -26,6 +29,20 @@ def _has_data(spark: SparkSession, folder: str) -> bool:
     return fs.exists(jvm_path) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
 
 
+def _has_files(spark: SparkSession, folder: str) -> bool:
+    """True when the folder holds at least one data file below it."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return False
+    files = fs.listFiles(jvm_path, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if name.endswith(".parquet") and not name.startswith((".", "_")):
+            return True
+    return False
+
+
 def with_tile_columns(px: DataFrame, block_tiles: int) -> DataFrame:
     """Add tx, ty and the block key from gx, gy and the run's tile_size."""
     t = F.col("tile_size").cast("bigint")
@@ -50,12 +67,31 @@ def write_pixel_store(px: DataFrame, folder: str, block_tiles: int = 8) -> None:
         merged_path = os.path.join(os.path.dirname(staged), "merged")
         new.unionByName(kept.select(*new.columns)).write.mode("errorifexists").parquet(merged_path)
         rows = spark.read.parquet(merged_path)
-    (rows.repartition(*PARTITIONS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One task per group of whole tiles: a tile holds at most tile_size^2 pixels per category,
+    # so tasks stay bounded and each writes one file per block it touches.
+    laid = rows.repartition(target_partitions(spark), "run_id", "z", "tx", "ty").sortWithinPartitions(*PARTITIONS)
+    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(folder))
 
 
-def read_pixel_store(spark: SparkSession, folder: str, z: int | None = None) -> DataFrame:
-    """Stored pixels, optionally of one zoom (pruned to that zoom's folders)."""
+def store_schema(value_type: T.DataType = T.LongType()) -> T.StructType:
+    return T.StructType([
+        T.StructField("tx", T.IntegerType()), T.StructField("ty", T.IntegerType()),
+        T.StructField("gx", T.LongType()), T.StructField("gy", T.LongType()),
+        T.StructField("VesselGroup", T.StringType()), T.StructField("value", value_type),
+        T.StructField("tile_size", T.IntegerType()), T.StructField("run_id", T.LongType()),
+        T.StructField("z", T.IntegerType()), T.StructField("block", T.StringType()),
+    ])
+
+
+def read_pixel_store(spark: SparkSession, folder: str, z: int | None = None,
+                     value_type: T.DataType = T.LongType()) -> DataFrame:
+    """Stored pixels, optionally of one zoom (pruned to that zoom's folders).
+
+    A store that holds no tile yet (nothing drawn) reads as an empty table.
+    """
+    if not _has_files(spark, folder):
+        return spark.createDataFrame([], store_schema(value_type))
     df = spark.read.parquet(folder)
     if z is not None:
         df = df.where(F.col("z") == z)
