@@ -162,3 +162,20 @@ def test_gpkg_header_strip_and_read(spark, tmp_path):
     rows = df.collect()
     assert len(rows) == 11
     assert sorted(r.n_vertices for r in rows if r.n_vertices is not None) == [2] * 10
+
+
+def test_render_of_preprocessed_equals_render_of_raw(spark, sf0001):
+    box = (-74.2, 40.5, -73.7, 40.9)
+    pre = work_folder(spark, "test-pre-render")
+    jobs.preprocess(spark, os.path.join(sf0001, "vessel_tracks.parquet"), pre)
+    a = jobs.render(spark, pre, work_folder(spark, "r1"), zoom=11, bbox=box, tile_size=256, line_width=0.0, category=None)
+    b = jobs.render(spark, os.path.join(sf0001, "vessel_tracks.parquet"), work_folder(spark, "r2"), zoom=11, bbox=box,
+                    tile_size=256, line_width=0.0, category=None)
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    from trackdensity.sources.tracks import read_tracks
+
+    df, crs = read_tracks(spark, pre, keep=[], where=box_filter(-8e6, 4e6, -7e6, 5e6))
+    assert crs == 3857
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "GreaterThanOrEqual(xmax" in plan

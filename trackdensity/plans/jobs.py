@@ -152,12 +152,6 @@ def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tu
         log.warning("category column %s not in %s; rendering plain counts", category, src)
     if use_cat and line_width > 0:
         log.warning("category %s disables line width %s: rendering counts", category, line_width)
-    tracks, crs = read_tracks(spark, src, keep=[category] if use_cat else [], render_input=True)
-    if crs != MERCATOR_CRS:
-        # Project, then recompute the extent in metres for the window test below.
-        tracks = tracks.withColumn("parts", project_parts("parts")).drop("xmin", "ymin", "xmax", "ymax")
-        tracks = tracks.select("*", *extent_columns("parts"))
-
     canvas = Canvas.world(zoom, tile_size)
     window = box_pixel_window(*bbox, zoom, tile_size)
     tx0, ty0, tx1, ty1 = box_tile_window(*bbox, zoom)
@@ -166,8 +160,17 @@ def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tu
     x1 = -HALF_WORLD + (window.gx1 + 1) * 2 * HALF_WORLD / canvas.width + pad
     y1 = HALF_WORLD - window.gy0 * 2 * HALF_WORLD / canvas.height + pad
     y0 = HALF_WORLD - (window.gy1 + 1) * 2 * HALF_WORLD / canvas.height - pad
-    # Tracks with a vertex beyond the world edge can wrap nowhere; keep the test to the extent.
-    tracks = tracks.where((F.col("xmax") >= x0) & (F.col("xmin") <= x1) & (F.col("ymax") >= y0) & (F.col("ymin") <= y1))
+    near = (F.col("xmax") >= x0) & (F.col("xmin") <= x1) & (F.col("ymax") >= y0) & (F.col("ymin") <= y1)
+    # Stored extents (as written by preprocess) let the scan skip files before any decoding.
+    stored_extent = kind == "geoparquet" and all(c in columns for c in ("xmin", "ymin", "xmax", "ymax"))
+    tracks, crs = read_tracks(spark, src, keep=[category] if use_cat else [], render_input=True,
+                              where=near if stored_extent else None)
+    if crs != MERCATOR_CRS:
+        # Project, then recompute the extent in metres for the window test below.
+        tracks = tracks.withColumn("parts", project_parts("parts")).drop("xmin", "ymin", "xmax", "ymax")
+        tracks = tracks.select("*", *extent_columns("parts"))
+
+    tracks = tracks.where(near)
 
     done_path = os.path.join(run_dir, "done")
     done = spark.read.parquet(done_path) if _exists(spark, done_path) else None

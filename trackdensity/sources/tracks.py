@@ -19,7 +19,7 @@ import logging
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackdensity.sources.wkb import decode_wkb
@@ -43,7 +43,9 @@ def _first_parquet_file(path: str) -> str | None:
     if os.path.isfile(path):
         return path
     files = sorted(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
-    return files[0] if files else None
+    # Spark ignores paths starting with "_" or "." (side tables, staging); so does this probe.
+    visible = [f for f in files if not any(p.startswith(("_", ".")) for p in os.path.relpath(f, path).split(os.sep))]
+    return visible[0] if visible else None
 
 
 def geo_metadata(path: str) -> dict | None:
@@ -69,13 +71,21 @@ def geo_crs(meta: dict) -> tuple[str, int | None]:
     return col, None
 
 
-def read_geoparquet(spark: SparkSession, path: str, keep: list[str] | None = None) -> tuple[DataFrame, int | None]:
-    """Scan a GeoParquet file or folder; return the decoded tracks and the footer's EPSG code."""
+def read_geoparquet(spark: SparkSession, path: str, keep: list[str] | None = None,
+                    where: Column | None = None) -> tuple[DataFrame, int | None]:
+    """Scan a GeoParquet file or folder; return the decoded tracks and the footer's EPSG code.
+
+    ``where`` filters the stored rows before decoding, so a test on stored columns (such
+    as the extent columns written by ``preprocess``) reaches the Parquet scan and skips
+    files and row groups by their statistics.
+    """
     meta = geo_metadata(path)
     if meta is None:
         raise ValueError(f"{path} has no geo footer")
     column, crs = geo_crs(meta)
     df = spark.read.parquet(path)
+    if where is not None:
+        df = df.where(where)
     return decode_wkb(df, column, keep=keep), crs
 
 
@@ -93,11 +103,12 @@ def source_kind(path: str) -> str:
 
 
 def read_tracks(spark: SparkSession, path: str, keep: list[str] | None = None,
-                render_input: bool = False) -> tuple[DataFrame, int | None]:
+                render_input: bool = False, where: Column | None = None) -> tuple[DataFrame, int | None]:
     """Load any track source into decoded form; returns (tracks, EPSG code).
 
     The exporter's bounding box is dropped and the extent recomputed from the vertices.
     With ``render_input`` a CRS other than EPSG:3857 logs a warning, as renders expect metres.
+    ``where`` (GeoParquet only) filters stored columns before decoding.
     """
     kind = source_kind(path)
     if kind == "gpkg":
@@ -105,7 +116,7 @@ def read_tracks(spark: SparkSession, path: str, keep: list[str] | None = None,
 
         df, crs = read_gpkg(spark, path, keep=keep)
     elif kind == "geoparquet":
-        df, crs = read_geoparquet(spark, path, keep=keep)
+        df, crs = read_geoparquet(spark, path, keep=keep, where=where)
     else:
         raw = normalize_columns(read_raw_tracks(spark, path))
         df, crs = decode_wkb(raw, "geometry", keep=keep), RAW_CRS
