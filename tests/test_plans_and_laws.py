@@ -109,3 +109,10 @@ def test_resume_render_keeps_done_tiles(spark, sf0001):
     kept = kept.select("run_id", "z", "gx", "gy", "VesselGroup", "value")
     assert kept.exceptAll(out).count() == 0
     assert out.groupBy("run_id", "z", "gx", "gy", "VesselGroup").count().where("count > 1").count() == 0
+
+
+def test_vessel_transits_add_up(spark, sf0001):
+    v = tracks.vessel_transits(spark, sf0001)
+    assert v.agg(F.sum("visits")).first()[0] == tracks.rasterize_counts(spark, sf0001).agg(F.sum("value")).first()[0]
+    n = spark.read.parquet(os.path.join(sf0001, "mercator_tracks.parquet")).count()
+    assert v.agg(F.sum("rows")).first()[0] == n

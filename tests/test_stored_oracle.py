@@ -18,7 +18,7 @@ PAIRS = [
     (stored.tile_bounds, stored.TILE_BOUNDS_SQL), (stored.align_categories, stored.ALIGN_CATEGORIES_SQL),
     (stored.sample_tiles, stored.SAMPLE_TILES_SQL), (stored.resume_audit, stored.RESUME_AUDIT_SQL),
     (stored.build_pyramid, stored.BUILD_PYRAMID_SQL), (stored.write_pixels, stored.READ_PIXELS_SQL),
-    (tracks.dedupe_tracks, tracks.DEDUPE_TRACKS_SQL),
+    (tracks.dedupe_tracks, tracks.DEDUPE_TRACKS_SQL), (stored.level_tile_stats, stored.LEVEL_TILE_STATS_SQL),
 ]
 
 

@@ -7,7 +7,6 @@ tests compare the two.  The SQL reads the tables as views under their own names.
 
 from __future__ import annotations
 
-import os
 
 import numpy as np
 import pyarrow as pa
@@ -635,5 +634,21 @@ def write_pixels(spark: SparkSession, data_dir: str, folder: str | None = None,
     return read_pixel_store(spark, folder).select("run_id", "z", "gx", "gy", "VesselGroup", "value")
 
 
-def sql_path(name: str) -> str:
-    return os.path.join(os.path.dirname(__file__), name)
+
+def level_tile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, pyramid level and tile: total count, busiest pixel and positive pixels (categories summed)."""
+    cells, runs = _tables(spark, data_dir)
+    base = collapsed_pixels(cells, runs, base_only=True)
+    lv = pyr.pyramid_single_pass(base, ["run_id"]).join(
+        runs.select("run_id", F.col("tile_size").cast("bigint").alias("T")), "run_id")
+    return lv.groupBy("run_id", "z", F.floor(F.col("gx") / F.col("T")).cast("int").alias("tx"),
+                      F.floor(F.col("gy") / F.col("T")).cast("int").alias("ty")).agg(
+        F.sum("value").alias("total"), F.max("value").alias("max_value"), F.count(F.lit(1)).alias("pixels"))
+
+
+LEVEL_TILE_STATS_SQL = STORED_PIXELS_CTE + """,
+lv AS (SELECT run_id, z, gx, gy, SUM(value) AS value FROM levels GROUP BY ALL)
+SELECT lv.run_id, lv.z, (gx // r.tile_size)::INTEGER AS tx, (gy // r.tile_size)::INTEGER AS ty,
+       SUM(value) AS total, MAX(value) AS max_value, COUNT(*) AS pixels
+FROM lv JOIN render_runs r USING (run_id) GROUP BY ALL
+"""

@@ -344,3 +344,20 @@ def box_tile_list(spark: SparkSession, data_dir: str, zoom: int) -> DataFrame:
     boxes = read_table(spark, data_dir, "map_boxes")
     return tile_cover(boxes, F.lit(zoom), ["box_id"])
 
+
+
+def vessel_transits(spark: SparkSession, data_dir: str, zoom: int = 7, tile_size: int = 1024) -> DataFrame:
+    """Per vessel: track rows, distinct tiles met and pixel visits at ``zoom``, to find vessels that dominate a map.
+
+    Visits are counted per row and summed per vessel with a partial aggregate, so a vessel
+    holding a large share of all rows is combined inside each task before the shuffle.
+    """
+    d = with_row_id(mercator_tracks(spark, data_dir, ["MMSI"]))
+    rows = d.groupBy("MMSI").agg(F.count(F.lit(1)).alias("rows"))
+    tiles = track_tiles(d, zoom, ["row_id", "MMSI"]).select("MMSI", "tx", "ty").distinct().groupBy("MMSI").agg(
+        F.count(F.lit(1)).alias("tiles"))
+    visits = rz.line_visits(d, Canvas.world(zoom, tile_size), keep=["MMSI"]).groupBy("MMSI").agg(
+        F.count(F.lit(1)).alias("visits"))
+    out = rows.join(tiles, "MMSI", "left").join(visits, "MMSI", "left")
+    return out.select("MMSI", "rows", F.coalesce("tiles", F.lit(0)).alias("tiles"),
+                      F.coalesce("visits", F.lit(0)).alias("visits"))
