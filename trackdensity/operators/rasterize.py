@@ -90,10 +90,15 @@ def line_visits(tracks: DataFrame, canvas: Canvas, window: Window | None = None,
         "ihi", F.least(F.col("n"), xmax, ymax))
     segs = segs.where(F.col("ilo") <= F.col("ihi"))
     chunks = _spread_chunks(segs, "ilo", "ihi", ["x0", "y0", "dx", "dy"])
-    steps = chunks.select(*keep, "x0", "y0", "dx", "dy", "n",
+    # Per-segment step constants, computed once per chunk rather than once per visit.
+    chunks = chunks.select(*keep, "x0", "y0", "n", "_clo", "_chi",
+                           _sign(F.col("dx")).alias("sx"), _sign(F.col("dy")).alias("sy"),
+                           (F.abs("dx") * 2).alias("ax2"), (F.abs("dy") * 2).alias("ay2"),
+                           F.greatest(F.col("n") * 2, F.lit(1)).alias("n2"))
+    steps = chunks.select(*keep, "x0", "y0", "n", "sx", "sy", "ax2", "ay2", "n2",
                           F.explode(F.sequence("_clo", "_chi")).alias("i"))
-    gx = F.col("x0") + _sign(F.col("dx")) * F.expr("(2 * i * abs(dx) + n) div greatest(2 * n, 1)")
-    gy = F.col("y0") + _sign(F.col("dy")) * F.expr("(2 * i * abs(dy) + n) div greatest(2 * n, 1)")
+    gx = F.col("x0") + F.col("sx") * F.expr("(i * ax2 + n) div n2")
+    gy = F.col("y0") + F.col("sy") * F.expr("(i * ay2 + n) div n2")
     visits = steps.select(*keep, gx.alias("gx"), gy.alias("gy"))
     return visits.where(window.contains(F.col("gx"), F.col("gy")))
 
