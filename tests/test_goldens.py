@@ -97,3 +97,18 @@ def test_tile_bounds_value(spark):
     assert round(r.bottom, 3) == 4696291.018
     assert round(r.right, 3) == -8140237.764
     assert round(r.top, 3) == 5009377.086
+
+
+def test_tile_keys_parse_and_format(spark):
+    from trackdensity.functions.tiles import parse_tile_store, png_path, tile_key
+
+    paths = ["zarr/tile_7_37_48.zarr", "zarr/tile_7_37_48.zarr/", "/data/run/zarr/tile_007_0037_48.zarr",
+             "zarr/tile_x_1_2.zarr", "zarr/tile_7_37_48.zarr//", "zarr/tile_7_37.zarr", "tile_99999999999_1_1.zarr"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    p = df.select("path", *parse_tile_store(F.col("path")))
+    rows = {r.path: r for r in p.select("*", tile_key(F.col("z"), F.col("tx"), F.col("ty")).alias("k"),
+                                        png_path(F.col("z"), F.col("tx"), F.col("ty")).alias("png")).collect()}
+    for good in paths[:3]:
+        assert (rows[good].z, rows[good].tx, rows[good].ty, rows[good].k, rows[good].png) == (7, 37, 48, "tile_7_37_48", "7/37/48.png")
+    for bad in paths[3:]:
+        assert (rows[bad].z, rows[bad].tx, rows[bad].ty, rows[bad].k, rows[bad].png) == (None, None, None, None, None)
