@@ -19,6 +19,8 @@ PAIRS = [
     (stored.sample_tiles, stored.SAMPLE_TILES_SQL), (stored.resume_audit, stored.RESUME_AUDIT_SQL),
     (stored.build_pyramid, stored.BUILD_PYRAMID_SQL), (stored.write_pixels, stored.READ_PIXELS_SQL),
     (tracks.dedupe_tracks, tracks.DEDUPE_TRACKS_SQL), (stored.level_tile_stats, stored.LEVEL_TILE_STATS_SQL),
+    (stored.build_palette, stored.BUILD_PALETTE_SQL), (stored.colorize, stored.COLORIZE_SQL),
+    (stored.category_domain, stored.CATEGORY_DOMAIN_SQL), (stored.tile_keys, stored.TILE_KEYS_SQL),
 ]
 
 

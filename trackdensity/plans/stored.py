@@ -193,6 +193,29 @@ def build_palette(spark: SparkSession, data_dir: str) -> DataFrame:
     return palette_entries(read_table(spark, data_dir, "palettes"))
 
 
+# 256 RGBA entries per palette: stops spread evenly on [0, 1], blended linearly, channels truncated.
+PALETTE_ENTRIES_CTE = """
+pe AS (SELECT p.palette, g.i AS entry, p.colors, len(p.colors) AS k, p.alpha_lo, p.alpha_hi,
+              p.range_lo + (p.range_hi - p.range_lo) * g.i / 255.0 AS t
+       FROM palettes p, generate_series(0, 255) AS g(i)),
+pj AS (SELECT *, LEAST(GREATEST(floor(t * (k - 1)), 0), GREATEST(k - 2, 0))::INTEGER AS j FROM pe),
+pc AS (SELECT *, t * (k - 1) - j AS f, regexp_replace(colors[j + 1], '^#', '') AS lo,
+              regexp_replace(colors[LEAST(j + 2, k)], '^#', '') AS hi FROM pj),
+palette_entries AS (
+  SELECT palette, entry::INTEGER AS entry,
+    floor(CASE WHEN k = 1 THEN ('0x' || substr(lo, 1, 2))::INTEGER ELSE ('0x' || substr(lo, 1, 2))::INTEGER
+      + (('0x' || substr(hi, 1, 2))::INTEGER - ('0x' || substr(lo, 1, 2))::INTEGER) * f END + 1e-9)::INTEGER AS r,
+    floor(CASE WHEN k = 1 THEN ('0x' || substr(lo, 3, 2))::INTEGER ELSE ('0x' || substr(lo, 3, 2))::INTEGER
+      + (('0x' || substr(hi, 3, 2))::INTEGER - ('0x' || substr(lo, 3, 2))::INTEGER) * f END + 1e-9)::INTEGER AS g,
+    floor(CASE WHEN k = 1 THEN ('0x' || substr(lo, 5, 2))::INTEGER ELSE ('0x' || substr(lo, 5, 2))::INTEGER
+      + (('0x' || substr(hi, 5, 2))::INTEGER - ('0x' || substr(lo, 5, 2))::INTEGER) * f END + 1e-9)::INTEGER AS b,
+    floor(255.0 * (alpha_lo + (alpha_hi - alpha_lo) * entry / 255.0) + 1e-9)::INTEGER AS a
+  FROM pc)
+"""
+
+BUILD_PALETTE_SQL = "WITH " + PALETTE_ENTRIES_CTE + "SELECT palette, entry, r, g, b, a FROM palette_entries"
+
+
 def _palette(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One palette's 256 entries: bounded by construction, so safe to broadcast."""
     pal = read_table(spark, data_dir, "palettes").where(F.col("palette") == name)
@@ -208,6 +231,15 @@ def colorize(spark: SparkSession, data_dir: str, palette: str = DEFAULT_PALETTE)
     return out.select("run_id", "z", "gx", "gy", "r", "g", "b", "a")
 
 
+COLORIZE_SQL = STORED_PIXELS_CTE + ", " + PALETTE_ENTRIES_CTE + """,
+s AS (SELECT run_id, COALESCE(quantile_cont(value, 0.98), 1.0) AS m FROM flat WHERE z = base GROUP BY ALL),
+n AS (SELECT run_id, z, gx, gy, LEAST(floor(LEAST(1.0, GREATEST(0.0, ln(1 + value) / ln(1 + m))) * 256), 255)::INTEGER AS entry
+      FROM flat JOIN s USING (run_id) WHERE z = base)
+SELECT n.run_id, n.z, n.gx, n.gy, e.r, e.g, e.b, e.a
+FROM n JOIN palette_entries e ON e.entry = n.entry AND e.palette = 'deep_sea'
+"""
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of positive base pixel values per run (rank error <= n / 10000)."""
     cells, runs = _tables(spark, data_dir)
@@ -397,6 +429,19 @@ def category_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return tile.unionByName(parent).unionByName(run)
 
 
+CATEGORY_DOMAIN_SQL = """
+WITH p AS (SELECT DISTINCT run_id, z, tx, ty, VesselGroup FROM tile_cells WHERE counts > 0),
+sc AS (
+  SELECT run_id, 'tile' AS scope, z, tx, ty, VesselGroup FROM p
+  UNION ALL SELECT run_id, 'parent', z - 1, tx // 2, ty // 2, VesselGroup FROM p WHERE z > 0
+  UNION ALL SELECT run_id, 'run', NULL::INTEGER, NULL::INTEGER, NULL::INTEGER, VesselGroup FROM p)
+SELECT run_id, scope, z, tx, ty,
+       COALESCE(list(DISTINCT VesselGroup ORDER BY VesselGroup) FILTER (WHERE VesselGroup IS NOT NULL), []) AS categories,
+       bool_or(VesselGroup IS NULL) AS has_null
+FROM sc GROUP BY ALL
+"""
+
+
 def parent_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's stored tiles grouped under their parent one zoom up, with quadrant numbers."""
     tiles = read_table(spark, data_dir, "tile_cells").select("run_id", "z", "tx", "ty").distinct()
@@ -545,6 +590,23 @@ def tile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                     png_path(F.col("z"), F.col("tx"), F.col("ty")).alias("png_path"))
 
 
+TILE_KEYS_SQL = """
+WITH k AS (SELECT run_id, path, regexp_extract(regexp_replace(path, '/$', ''), '([^/]*)$', 1) AS last FROM done_tiles),
+p AS (SELECT run_id, path,
+  CASE WHEN regexp_matches(last, '^tile_[0-9]+_[0-9]+_[0-9]+\\.zarr$') THEN TRY_CAST(split_part(split_part(last, '.', 1), '_', 2) AS INTEGER) END AS z,
+  CASE WHEN regexp_matches(last, '^tile_[0-9]+_[0-9]+_[0-9]+\\.zarr$') THEN TRY_CAST(split_part(split_part(last, '.', 1), '_', 3) AS INTEGER) END AS tx,
+  CASE WHEN regexp_matches(last, '^tile_[0-9]+_[0-9]+_[0-9]+\\.zarr$') THEN TRY_CAST(split_part(split_part(last, '.', 1), '_', 4) AS INTEGER) END AS ty
+  FROM k)
+SELECT run_id, path,
+  CASE WHEN z IS NOT NULL AND tx IS NOT NULL AND ty IS NOT NULL THEN z END AS z,
+  CASE WHEN z IS NOT NULL AND tx IS NOT NULL AND ty IS NOT NULL THEN tx END AS tx,
+  CASE WHEN z IS NOT NULL AND tx IS NOT NULL AND ty IS NOT NULL THEN ty END AS ty,
+  CASE WHEN z IS NOT NULL AND tx IS NOT NULL AND ty IS NOT NULL THEN 'tile_' || z || '_' || tx || '_' || ty END AS tile_key,
+  CASE WHEN z IS NOT NULL AND tx IS NOT NULL AND ty IS NOT NULL THEN z || '/' || tx || '/' || ty || '.png' END AS png_path
+FROM p
+"""
+
+
 def tile_cover_boxes(spark: SparkSession, data_dir: str, max_zoom: int = 8) -> DataFrame:
     """Tiles covering every named lon/lat box at zooms 0..max_zoom."""
     boxes = read_table(spark, data_dir, "map_boxes").select(
