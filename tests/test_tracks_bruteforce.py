@@ -85,9 +85,12 @@ def _mercator_rows(data_dir):
     return [(r["TrackId"], r["MMSI"], r["VesselGroup"], r["geometry"]) for r in t]
 
 
-@pytest.fixture(scope="module")
-def small(sf0001):
-    return sf0001
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(request):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"{request.param} tables not present")
+    return path
 
 
 def test_rasterize_counts_on_table(spark, small):
@@ -218,3 +221,86 @@ def test_validate_and_dedupe(spark, small):
     d = TR.dedupe_tracks(spark, small).collect()
     assert sum(r.copies for r in d) == raw.num_rows
     assert len(d) == len(set(raw.column("TrackId").to_pylist()))
+
+
+def _decoded_mercator(data_dir):
+    out = []
+    for tid, mmsi, vg, g in _mercator_rows(data_dir):
+        kind, parts = (None, None) if g is None else brute.parse(g)
+        out.append((tid, mmsi, vg, kind, parts))
+    return out
+
+
+def test_to_pixel_and_to_lonlat(spark, small):
+    n = 1024 << 7
+    want_px, want_ll = Counter(), Counter()
+    for tid, _, _, kind, parts in _decoded_mercator(small):
+        for p, part in enumerate(parts or []):
+            for s, (x, y) in enumerate(part):
+                gx = brute.bin_value(x, -brute.H, 2 * brute.H, n, False)
+                gy = brute.bin_value(y, -brute.H, 2 * brute.H, n, True)
+                if 0 <= gx < n and 0 <= gy < n:
+                    want_px[(tid, p, s, gx, gy, gx // 1024, gy // 1024)] += 1
+                lat = math.degrees(math.atan(math.sinh(y / brute.R)))
+                want_ll[(tid, p, s, round(math.degrees(x / brute.R), 9), round(lat, 9))] += 1
+    got = Counter((r.TrackId, r.part, r.seq, r.gx, r.gy, r.tx, r.ty) for r in TR.to_pixel(spark, small).collect())
+    assert got == want_px
+    got = Counter((r.TrackId, r.part, r.seq, round(r.lon, 9), round(r.lat, 9)) for r in TR.to_lonlat(spark, small).collect())
+    assert got == want_ll
+
+
+def test_extents_partitions_and_overlaps(spark, small):
+    rows = _decoded_mercator(small)
+    ext = {}
+    for _, _, vg, kind, parts in rows:
+        e = ext.setdefault(vg, [0, None])
+        e[0] += 1
+        pts = [p for part in (parts or []) for p in part]
+        if pts:
+            xs, ys = [p[0] for p in pts], [p[1] for p in pts]
+            b = (min(xs), min(ys), max(xs), max(ys))
+            e[1] = b if e[1] is None else (min(e[1][0], b[0]), min(e[1][1], b[1]), max(e[1][2], b[2]), max(e[1][3], b[3]))
+    got = {r.VesselGroup: (r.n_rows, None if r.xmin is None else (r.xmin, r.ymin, r.xmax, r.ymax))
+           for r in TR.partition_extents(spark, small).collect()}
+    assert got == {k: (v[0], v[1]) for k, v in ext.items()}
+    keys = sorted(k for k in ext if k is not None)[:3]
+    want = Counter((tid, vg) for tid, _, vg, _, _ in rows if vg in keys)
+    assert Counter((r.TrackId, r.VesselGroup) for r in TR.take_partitions(spark, small).collect()) == want
+    boxes = pq.read_table(os.path.join(small, "map_boxes.parquet")).to_pylist()
+    want = set()
+    for b in boxes:
+        if None in (b["west"], b["south"], b["east"], b["north"]) or any(
+                isinstance(b[k], float) and math.isnan(b[k]) for k in ("west", "south", "east", "north")):
+            continue
+        spans = [(b["west"], 180.0), (-180.0, b["east"])] if b["west"] > b["east"] else [(b["west"], b["east"])]
+        for w, e in spans:
+            bx0, bx1 = brute.R * math.radians(w), brute.R * math.radians(e)
+            la = [max(-85.05112878, min(85.05112878, v)) for v in (b["south"], b["north"])]
+            by0, by1 = (brute.R * math.log(math.tan(math.pi / 4 + math.radians(v) / 2)) for v in la)
+            for vg, (_, box) in ext.items():
+                if box and box[0] <= bx1 and box[2] >= bx0 and box[1] <= by1 and box[3] >= by0:
+                    want.add((b["box_id"], vg))
+    assert {(r.box_id, r.VesselGroup) for r in TR.overlapping_partitions(spark, small).collect()} == want
+
+
+def test_columns_and_sources(spark, small):
+    raw = pq.read_table(os.path.join(small, "vessel_tracks.parquet"))
+    merc = pq.read_table(os.path.join(small, "mercator_tracks.parquet"))
+    nc = TR.normalize_columns_job(spark, small)
+    assert nc.columns == ["source", "TrackId", "MMSI", "VesselGroup", "TrackStartTime", "TrackEndTime", "geometry"]
+    got = Counter((r.source, r.TrackId, r.geometry) for r in nc.collect())
+    want = Counter([("vessel_tracks", r["TrackId"], r["Shape"]) for r in raw.to_pylist()]
+                   + [("mercator_tracks", r["TrackId"], r["geometry"]) for r in merc.to_pylist()])
+    assert got == want
+    wc = TR.with_category(spark, small).collect()
+    assert Counter((r.setting, r.TrackId, r.category) for r in wc) == Counter(
+        [("VesselGroup", r["TrackId"], r["VesselGroup"]) for r in merc.to_pylist()]
+        + [("ShipClass", r["TrackId"], None) for r in merc.to_pylist()])
+    rt = TR.read_tracks_job(spark, small).collect()
+    assert Counter(r.crs for r in rt) == Counter({4269: raw.num_rows, 3857: merc.num_rows})
+    gp = TR.read_geoparquet_job(spark, small).collect()
+    want = Counter()
+    for tid, _, _, kind, parts in _decoded_mercator(small):
+        want[(tid, None if parts is None else len(parts), None if parts is None else sum(len(p) for p in parts))] += 1
+    assert Counter((r.TrackId, r.n_parts, r.n_vertices) for r in gp) == want
+    assert {r.crs for r in gp} == {3857}
