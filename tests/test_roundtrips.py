@@ -143,6 +143,7 @@ def test_pixel_store_rewrites_only_given_tiles(spark, sf0001):
 def test_gpkg_header_strip_and_read(spark, tmp_path):
     from trackdensity.sources.gpkg import gpkg_geometry_blob, read_gpkg, strip_gpkg_header
 
+    # A made-up two-point line and GeoPackage layer, built for the test.
     wkb = b"\x01" + struct.pack("<II", 2, 2) + struct.pack("<4d", 1.0, 2.0, 3.0, 4.0)
     blob = gpkg_geometry_blob(wkb, 4269, (1.0, 3.0, 2.0, 4.0))
     assert strip_gpkg_header(blob) == wkb

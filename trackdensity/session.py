@@ -79,7 +79,7 @@ def size_checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFram
     """Hint a broadcast only when the side is proven small; otherwise leave the join to the planner.
 
     The check is one bounded scan (``limit(max_rows + 1).count()``), meant for small
-    reference tables such as render parameters or named boxes.
+    lookup tables such as render parameters or named boxes.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
