@@ -29,7 +29,7 @@ from trackdensity.operators import scale as sc
 from trackdensity.operators.geometry import extent_columns
 from trackdensity.session import size_checked_broadcast, target_partitions, work_folder
 from trackdensity.sources.cells import cell_pixels, collapsed_pixels
-from trackdensity.sources.geoparquet import write_extents, write_geoparquet
+from trackdensity.sources.geoparquet import write_geoparquet
 from trackdensity.sources.images import geotiff_tile_writer, png_tile_writer
 from trackdensity.sources.pixelstore import read_pixel_store, write_pixel_store
 from trackdensity.sources.tables import read_table, table_path
@@ -94,8 +94,7 @@ def preprocess(spark: SparkSession, src: str, dst: str) -> DataFrame:
     in ``dst/_extents``.  Returns the written table, read back.
     """
     raw = read_raw_tracks(spark, src)
-    files = write_geoparquet(preprocess_frame(raw), dst, crs=MERCATOR_CRS)
-    write_extents(files, dst)
+    write_geoparquet(preprocess_frame(raw), dst, crs=MERCATOR_CRS)
     _write_text(spark, os.path.join(dst, "_SUCCESS"), "")
     return spark.read.parquet(dst)
 
@@ -113,7 +112,7 @@ def write_geoparquet_roundtrip(spark: SparkSession, data_dir: str, folder: str |
     src = read_table(spark, data_dir, "mercator_tracks")
     d = decode_wkb(src.withColumn("_wkb", F.col("geometry")), "_wkb", keep=ATTRS + ["geometry"])
     d = d.select(*ATTRS, "geometry", "xmin", "ymin", "xmax", "ymax")
-    write_extents(write_geoparquet(d, folder, crs=MERCATOR_CRS), folder)
+    write_geoparquet(d, folder, crs=MERCATOR_CRS)
     return spark.read.parquet(folder).select(*ATTRS, "geometry")
 
 
