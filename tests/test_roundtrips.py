@@ -67,6 +67,8 @@ def test_png_tiles_match_colorize(spark, sf0001):
     tiles = jobs.png_tiles(spark, sf0001, folder).collect()
     colours = stored.colorize(spark, sf0001).join(
         spark.read.parquet(os.path.join(sf0001, "render_runs.parquet")).select("run_id", "tile_size"), "run_id").collect()
+    pal = stored.build_palette(spark, sf0001).where("palette = 'deep_sea' AND entry = 0").first()
+    bg = (pal.r, pal.g, pal.b)
     by_tile = {}
     for c in colours:
         t = c.tile_size
@@ -79,6 +81,8 @@ def test_png_tiles_match_colorize(spark, sf0001):
         for c in by_tile[(t.run_id, t.tx, t.ty)][:50]:
             size = t.width
             assert tuple(img[c.gy % size, c.gx % size]) == (c.r, c.g, c.b, c.a)
+        empty = img[img[:, :, 3] == 0]
+        assert len(empty) == 0 or {tuple(p) for p in empty[:1000]} == {(*bg, 0)}
 
 
 def read_tiff(path):

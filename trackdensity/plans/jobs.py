@@ -291,20 +291,21 @@ def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None)
 
 # --- post-process and images --------------------------------------------------------------------
 
-def with_background(entries: DataFrame) -> DataFrame:
-    """Palette entries (with ``palette``) plus each palette's entry-0 colour as bg_r, bg_g, bg_b."""
-    bg = entries.where(F.col("entry") == 0).select("palette", F.col("r").alias("bg_r"), F.col("g").alias("bg_g"),
-                                                   F.col("b").alias("bg_b"))
-    return entries.join(bg, "palette").drop("palette")
-
-
 def _palette_entries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     pal = read_table(spark, data_dir, "palettes").where(F.col("palette") == name)
-    return with_background(palette_entries(pal))
+    return palette_entries(pal).drop("palette")
+
+
+def background_colour(entries: DataFrame) -> tuple[int, int, int]:
+    """Entry 0's RGB: a single parameter row of the 256-entry palette, read on the driver."""
+    row = entries.where(F.col("entry") == 0).select("r", "g", "b").first()
+    if row is None:
+        raise ValueError("palette has no entry 0")
+    return int(row.r), int(row.g), int(row.b)
 
 
 def _colour_pixels(px: DataFrame, scales: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
-    """Pixel RGBA on the log scale of its level; entries carry the background colour along."""
+    """Pixel RGBA on the log scale of its level (palette lookup through a 256-row broadcast)."""
     idx = px.join(scales, keys).withColumn(
         "entry", sc.color_index(sc.normalize_log(F.col("value"), F.col("scale_max"))))
     return idx.join(F.broadcast(entries), "entry")  # 256 rows by construction
@@ -324,14 +325,19 @@ TIFF_SCHEMA = T.StructType([
 ])
 
 
-def write_pngs(coloured: DataFrame, root: str) -> DataFrame:
-    """One PNG per tile of coloured pixels (run_id, z, gx, gy, tile_size, r, g, b, a, bg_*)."""
+def write_pngs(coloured: DataFrame, root: str, background: tuple[int, int, int]) -> DataFrame:
+    """One PNG per tile of coloured pixels (run_id, z, gx, gy, tile_size, r, g, b, a).
+
+    Each pixel travels to its tile's task as two integers: its position in the tile and
+    its packed RGBA.
+    """
     t = F.col("tile_size").cast("bigint")
+    rgba = (F.col("r").cast("bigint") + F.col("g") * 256 + F.col("b") * 65536 + F.col("a").cast("bigint") * 16777216)
     tiles = coloured.select(
         "run_id", "z", F.floor(F.col("gx") / t).cast("int").alias("tx"), F.floor(F.col("gy") / t).cast("int").alias("ty"),
-        "tile_size", (F.col("gx") % t).cast("int").alias("col"), (F.col("gy") % t).cast("int").alias("row"),
-        "r", "g", "b", "a", "bg_r", "bg_g", "bg_b")
-    return tiles.groupBy("run_id", "z", "tx", "ty").applyInArrow(png_tile_writer(root), PNG_SCHEMA)
+        F.col("tile_size").cast("int").alias("tile_size"),
+        ((F.col("gy") % t) * t + F.col("gx") % t).cast("int").alias("pix"), rgba.alias("rgba"))
+    return tiles.groupBy("run_id", "z", "tx", "ty").applyInArrow(png_tile_writer(root, background), PNG_SCHEMA)
 
 
 def png_tiles(spark: SparkSession, data_dir: str, folder: str | None = None, palette: str = DEFAULT_PALETTE) -> DataFrame:
@@ -341,7 +347,8 @@ def png_tiles(spark: SparkSession, data_dir: str, folder: str | None = None, pal
     base = collapsed_pixels(cells, runs, base_only=True)
     scales = sc.with_default_scale(sc.robust_max(base, ["run_id"]), runs.select("run_id"), ["run_id"])
     px = base.join(runs.select("run_id", "tile_size"), "run_id")
-    out = write_pngs(_colour_pixels(px, scales, _palette_entries(spark, data_dir, palette), ["run_id"]), folder)
+    entries = _palette_entries(spark, data_dir, palette)
+    out = write_pngs(_colour_pixels(px, scales, entries, ["run_id"]), folder, background_colour(entries))
     out.write.mode("errorifexists").parquet(os.path.join(folder, "_tiles"))
     return spark.read.parquet(os.path.join(folder, "_tiles"))
 
@@ -377,7 +384,8 @@ def post_process(spark: SparkSession, base: DataFrame, tile_sizes: DataFrame, le
     levels = pyr.build_pyramid_stored(base, ["run_id"], levels_dir)
     scales = sc.with_default_scale(sc.robust_max(levels, ["run_id", "z"]), levels_of, ["run_id", "z"])
     px = levels.join(tile_sizes, "run_id")
-    pngs = write_pngs(_colour_pixels(px, scales, entries, ["run_id", "z"]), os.path.join(out_dir, "images"))
+    pngs = write_pngs(_colour_pixels(px, scales, entries, ["run_id", "z"]), os.path.join(out_dir, "images"),
+                      background_colour(entries))
     t = F.col("tile_size").cast("bigint")
     stats = px.groupBy("run_id", "z", F.floor(F.col("gx") / t).cast("int").alias("tx"),
                        F.floor(F.col("gy") / t).cast("int").alias("ty")).agg(
@@ -443,7 +451,7 @@ def density_maps(spark: SparkSession, raw_path: str, palettes_path: str, out_dir
     sizes = store.select("run_id", "tile_size").distinct()
     levels_of = sizes.select("run_id", F.explode(F.sequence(F.lit(0), F.lit(zoom))).alias("z"))
     pal = spark.read.parquet(palettes_path).where(F.col("palette") == palette)
-    return post_process(spark, base, sizes, levels_of, post_dir, with_background(palette_entries(pal)))
+    return post_process(spark, base, sizes, levels_of, post_dir, palette_entries(pal).drop("palette"))
 
 
 def density_maps_end_to_end(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
