@@ -56,8 +56,10 @@ def write_pixel_store(px: DataFrame, folder: str, block_tiles: int = 8) -> None:
     spark = px.sparkSession
     rows = with_tile_columns(px, block_tiles).select(
         "run_id", "z", "block", "tx", "ty", "gx", "gy", "VesselGroup", "value", "tile_size")
+    stage_dir = None
     if _has_data(spark, folder):
-        staged = os.path.join(work_folder(spark, "pixel-stage"), "blocks")
+        stage_dir = work_folder(spark, "pixel-stage")
+        staged = os.path.join(stage_dir, "blocks")
         rows.write.mode("errorifexists").parquet(staged)
         new = spark.read.parquet(staged)
         old = read_pixel_store(spark, folder)
@@ -72,6 +74,14 @@ def write_pixel_store(px: DataFrame, folder: str, block_tiles: int = 8) -> None:
     laid = rows.repartition(target_partitions(spark), "run_id", "z", "tx", "ty")
     (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(folder))
+    if stage_dir is not None:
+        _remove_own_folder(spark, stage_dir)
+
+
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this module created in the same call (never a caller's path)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def store_schema(value_type: T.DataType = T.LongType()) -> T.StructType:
