@@ -21,6 +21,7 @@ PAIRS = [
     (tracks.dedupe_tracks, tracks.DEDUPE_TRACKS_SQL), (stored.level_tile_stats, stored.LEVEL_TILE_STATS_SQL),
     (stored.build_palette, stored.BUILD_PALETTE_SQL), (stored.colorize, stored.COLORIZE_SQL),
     (stored.category_domain, stored.CATEGORY_DOMAIN_SQL), (stored.tile_keys, stored.TILE_KEYS_SQL),
+    (stored.pending_tiles, stored.PENDING_TILES_SQL), (stored.level_summary, stored.LEVEL_SUMMARY_SQL),
 ]
 
 

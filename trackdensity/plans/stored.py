@@ -45,6 +45,25 @@ levels AS (
 """
 
 
+def _box_range_ctes(src: str) -> str:
+    """SQL CTEs ``b`` with the tile column and row ranges of the lon/lat boxes in ``src``.
+
+    ``src`` has key columns, z, n = 2^z, west, south, east, north.  Latitude is clamped;
+    a far (east or south) edge on a tile edge adds no tile; indices are clamped to 0..n-1.
+    """
+    lat = "LEAST(GREATEST({}, -85.05112878), 85.05112878)"
+    return f"""
+b0 AS (SELECT *, (west + 180.0) / 360.0 * n AS uw, (east + 180.0) / 360.0 * n AS ue,
+              radians({lat.format("north")}) AS pn, radians({lat.format("south")}) AS ps FROM {src}),
+b1 AS (SELECT *, (1.0 - ln(tan(pn) + 1.0 / cos(pn)) / pi()) / 2.0 * n AS vn,
+              (1.0 - ln(tan(ps) + 1.0 / cos(ps)) / pi()) / 2.0 * n AS vs FROM b0),
+b2 AS (SELECT *, LEAST(GREATEST(floor(uw), 0), n - 1)::BIGINT AS cw,
+              LEAST(GREATEST(CASE WHEN floor(ue) = ue THEN ceil(ue) - 1 ELSE floor(ue) END, 0), n - 1)::BIGINT AS ce,
+              LEAST(GREATEST(floor(vn), 0), n - 1)::BIGINT AS ty0,
+              LEAST(GREATEST(CASE WHEN floor(vs) = vs THEN ceil(vs) - 1 ELSE floor(vs) END, 0), n - 1)::BIGINT AS rs FROM b1),
+b AS (SELECT *, GREATEST(rs, ty0) AS ty1 FROM b2)"""
+
+
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "tile_cells"), read_table(spark, data_dir, "render_runs")
 
@@ -580,6 +599,20 @@ def level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.try_divide(occupied.cast("double"), F.col("total").cast("double")).alias("occupancy"))
 
 
+LEVEL_SUMMARY_SQL = STORED_PIXELS_CTE + """,
+lv AS (SELECT DISTINCT run_id, z, gx // t AS tx, gy // t AS ty FROM (
+  SELECT l.run_id, l.z, l.gx, l.gy, r.tile_size AS t FROM levels l JOIN render_runs r USING (run_id))),
+occ AS (SELECT run_id, z, COUNT(*) AS occupied FROM lv GROUP BY ALL),
+dom AS (SELECT run_id, k AS z, (2 ** k)::BIGINT AS n, west, east, south, north
+        FROM render_runs, generate_series(0, zoom) AS g(k)),""" + _box_range_ctes("dom") + """,
+tot AS (SELECT run_id, z, SUM(CASE WHEN west > east THEN (n - cw) + (ce + 1) ELSE GREATEST(ce, cw) - cw + 1 END
+                              * (ty1 - ty0 + 1))::BIGINT AS total FROM b GROUP BY ALL)
+SELECT d.run_id, d.z::INTEGER AS z, COALESCE(occupied, 0)::BIGINT AS occupied, COALESCE(total, 0)::BIGINT AS total,
+       COALESCE(occupied, 0)::DOUBLE / total AS occupancy
+FROM (SELECT DISTINCT run_id, z FROM dom) d LEFT JOIN tot USING (run_id, z) LEFT JOIN occ USING (run_id, z)
+"""
+
+
 # --- finished-tile listings and tile lists -------------------------------------------------
 
 def tile_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -627,6 +660,25 @@ def run_box_tiles(runs: DataFrame) -> DataFrame:
     return tile_cover(runs.select("run_id", "zoom", "west", "south", "east", "north"), F.col("zoom"), ["run_id"])
 
 
+PENDING_TILES_SQL = "WITH r AS (SELECT run_id, zoom AS z, (2 ** zoom)::BIGINT AS n, west, east, south, north " \
+    "FROM render_runs)," + _box_range_ctes("r") + """,
+spans AS (SELECT run_id, z, cw AS tx0, n - 1 AS tx1, ty0, ty1 FROM b WHERE west > east
+          UNION ALL SELECT run_id, z, 0, ce, ty0, ty1 FROM b WHERE west > east
+          UNION ALL SELECT run_id, z, cw, GREATEST(ce, cw), ty0, ty1 FROM b WHERE NOT (west > east)),
+tiles AS (SELECT run_id, z, tx, ty FROM spans, generate_series(tx0, tx1) AS gx(tx), generate_series(ty0, ty1) AS gy(ty)),
+k AS (SELECT run_id, regexp_extract(regexp_replace(path, '/$', ''), '([^/]*)$', 1) AS last FROM done_tiles),
+listed AS (SELECT DISTINCT run_id,
+    TRY_CAST(split_part(split_part(last, '.', 1), '_', 2) AS INTEGER) AS z,
+    TRY_CAST(split_part(split_part(last, '.', 1), '_', 3) AS INTEGER) AS tx,
+    TRY_CAST(split_part(split_part(last, '.', 1), '_', 4) AS INTEGER) AS ty
+  FROM k WHERE regexp_matches(last, '^tile_[0-9]+_[0-9]+_[0-9]+\\.zarr$')),
+done AS (SELECT l.* FROM listed l WHERE EXISTS (SELECT 1 FROM tile_cells c WHERE c.run_id = l.run_id AND c.z = l.z
+                                                AND c.tx = l.tx AND c.ty = l.ty))
+SELECT run_id, z::INTEGER AS z, tx::INTEGER AS tx, ty::INTEGER AS ty FROM tiles t
+WHERE NOT EXISTS (SELECT 1 FROM done d WHERE d.run_id = t.run_id AND d.z = t.z AND d.tx = t.tx AND d.ty = t.ty)
+"""
+
+
 def pending_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tiles of each run's box that still have to be rendered: not listed done with stored cells."""
     cells, runs = _tables(spark, data_dir)
