@@ -116,3 +116,15 @@ def test_vessel_transits_add_up(spark, sf0001):
     assert v.agg(F.sum("visits")).first()[0] == tracks.rasterize_counts(spark, sf0001).agg(F.sum("value")).first()[0]
     n = spark.read.parquet(os.path.join(sf0001, "mercator_tracks.parquet")).count()
     assert v.agg(F.sum("rows")).first()[0] == n
+
+
+def test_density_maps_restart_and_totals(spark, sf0001):
+    folder = work_folder(spark, "test-density-maps")
+    first = sorted(tuple(r) for r in jobs.density_maps_end_to_end(spark, sf0001, folder).collect())
+    again = sorted(tuple(r) for r in jobs.density_maps_end_to_end(spark, sf0001, folder).collect())
+    assert first == again and first
+    totals = {}
+    for r in first:
+        totals[r[1]] = totals.get(r[1], 0) + r[7]
+        assert os.path.exists(os.path.join(folder, "post", "images", str(r[0]), r[4]))
+    assert len(set(totals.values())) == 1
