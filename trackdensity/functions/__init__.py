@@ -1,0 +1 @@
+"""Column expressions: projection, pixel grids, tiles, tile keys and palettes."""

@@ -1,0 +1 @@
+"""DataFrame operators: geometry, rasterising, tile joins, pyramid and scales."""
