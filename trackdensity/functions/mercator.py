@@ -54,10 +54,6 @@ def project_parts(parts: Column | str) -> Column:
     return F.transform(_c(parts), lambda part: F.transform(part, project_point))
 
 
-def unproject_point(v: Column) -> Column:
-    return F.struct(x_to_lon(v["x"]).alias("x"), y_to_lat(v["y"]).alias("y"))
-
-
 # Python twins of the expressions above, for planning-time constants such as box corners.
 def lon_to_x_value(lon: float) -> float:
     return EARTH_RADIUS * math.radians(lon)

@@ -491,13 +491,6 @@ FROM t JOIN render_runs USING (run_id), k
 """
 
 
-def _band_order(categories):
-    """Non-null categories sorted by code point, then null when present."""
-    return F.concat(F.sort_array(F.filter(categories, lambda c: c.isNotNull())),
-                    F.when(F.exists(categories, lambda c: c.isNull()), F.array(F.lit(None).cast("string")))
-                    .otherwise(F.array().cast("array<string>")))
-
-
 def align_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sibling tiles share their parent's sorted category axis; absent categories give 0."""
     d = distinct_cells(read_table(spark, data_dir, "tile_cells"))

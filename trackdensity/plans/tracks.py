@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from trackdensity.functions.grid import Canvas
 from trackdensity.functions.mercator import (HALF_WORLD, lat_to_y_value, lon_to_x_value, project_parts,
                                              x_to_lon, y_to_lat)
-from trackdensity.functions.tiles import tile_cover
 from trackdensity.operators import rasterize as rz
 from trackdensity.operators.geometry import (LINE_TYPES, count_dateline_jumps, explode_vertices, is_line,
                                              parts_meet_box)
@@ -339,12 +338,6 @@ def rasterize_density(spark: SparkSession, data_dir: str, zoom: int = 7, tile_si
     return rz.rasterize_density(d, Canvas.world(zoom, tile_size), width, zoom=zoom)
 
 
-def box_tile_list(spark: SparkSession, data_dir: str, zoom: int) -> DataFrame:
-    """Tiles covering every named box at one zoom (helper for regional work)."""
-    boxes = read_table(spark, data_dir, "map_boxes")
-    return tile_cover(boxes, F.lit(zoom), ["box_id"])
-
-
 
 def vessel_transits(spark: SparkSession, data_dir: str, zoom: int = 7, tile_size: int = 1024) -> DataFrame:
     """Per vessel: track rows, distinct tiles met and pixel visits at ``zoom``, to find vessels that dominate a map.
