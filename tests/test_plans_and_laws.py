@@ -128,3 +128,14 @@ def test_density_maps_restart_and_totals(spark, sf0001):
         totals[r[1]] = totals.get(r[1], 0) + r[7]
         assert os.path.exists(os.path.join(folder, "post", "images", str(r[0]), r[4]))
     assert len(set(totals.values())) == 1
+
+
+def test_post_process_options(spark, sf0001):
+    folder = work_folder(spark, "test-post-options")
+    tiles = jobs.post_process_run(spark, sf0001, folder, keep_levels=False, cogs=True).collect()
+    assert tiles and {r.z for r in tiles} >= {0}
+    assert sorted(os.listdir(os.path.join(folder, "levels"))) == ["step=0"]
+    bands = spark.read.parquet(os.path.join(folder, "_bands")).collect()
+    assert bands and all(os.path.exists(os.path.join(folder, "images", str(b.run_id), b.path)) for b in bands)
+    for r in tiles:
+        assert os.path.exists(os.path.join(folder, "images", str(r.run_id), r.path))
