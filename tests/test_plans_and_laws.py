@@ -139,3 +139,27 @@ def test_post_process_options(spark, sf0001):
     assert bands and all(os.path.exists(os.path.join(folder, "images", str(b.run_id), b.path)) for b in bands)
     for r in tiles:
         assert os.path.exists(os.path.join(folder, "images", str(r.run_id), r.path))
+
+
+def test_resume_render_draws_pending_tiles_like_a_fresh_run(spark, sf0001):
+    from trackdensity.functions.grid import Canvas
+    from trackdensity.operators.rasterize import rasterize_counts
+
+    out = jobs.resume_render(spark, sf0001, work_folder(spark, "test-resume-fresh"))
+    runs = spark.read.parquet(os.path.join(sf0001, "render_runs.parquet")).collect()
+    pending = stored.pending_tiles(spark, sf0001)
+    merc = tracks.mercator_tracks(spark, sf0001, ["VesselGroup"])
+    for run in runs:
+        t = run.tile_size
+        cat = "VesselGroup" if run.category_column else None
+        fresh = rasterize_counts(merc, Canvas.world(run.zoom, t), category=cat).withColumn(
+            "tx", F.floor(F.col("gx") / t).cast("int")).withColumn("ty", F.floor(F.col("gy") / t).cast("int"))
+        mine = pending.where(F.col("run_id") == run.run_id).select("tx", "ty")
+        fresh = fresh.join(mine, ["tx", "ty"], "left_semi")
+        if cat is None:
+            fresh = fresh.withColumn("VesselGroup", F.lit(None).cast("string"))
+        fresh = fresh.select("gx", "gy", "VesselGroup", "value")
+        got = out.where(F.col("run_id") == run.run_id).withColumn("tx", F.floor(F.col("gx") / t).cast("int")).withColumn(
+            "ty", F.floor(F.col("gy") / t).cast("int")).join(mine, ["tx", "ty"], "left_semi").select(
+            "gx", "gy", "VesselGroup", "value")
+        assert got.exceptAll(fresh).count() == 0 and fresh.exceptAll(got).count() == 0
