@@ -184,3 +184,13 @@ def test_render_of_preprocessed_equals_render_of_raw(spark, sf0001):
     assert crs == 3857
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(xmax" in plan
+
+
+def test_file_extents_match_recorded_extents(spark, sf0001):
+    folder = work_folder(spark, "test-file-extents")
+    jobs.preprocess(spark, os.path.join(sf0001, "vessel_tracks.parquet"), folder)
+    got = {os.path.basename(r.file): (r.n_rows, r.xmin, r.ymin, r.xmax, r.ymax)
+           for r in tracks.file_extents(spark, folder).collect()}
+    want = {os.path.basename(r.path): (r.n_rows, r.xmin, r.ymin, r.xmax, r.ymax)
+            for r in spark.read.parquet(os.path.join(folder, "_extents")).collect()}
+    assert got == want

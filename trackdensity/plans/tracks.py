@@ -354,3 +354,21 @@ def vessel_transits(spark: SparkSession, data_dir: str, zoom: int = 7, tile_size
     out = rows.join(tiles, "MMSI", "left").join(visits, "MMSI", "left")
     return out.select("MMSI", "rows", F.coalesce("tiles", F.lit(0)).alias("tiles"),
                       F.coalesce("visits", F.lit(0)).alias("visits"))
+
+
+def file_extents(spark: SparkSession, path: str) -> DataFrame:
+    """Row count and vertex extent of every file of a GeoParquet track folder (the file is the partition).
+
+    Uses the scan's hidden ``_metadata.file_path`` column, so no footer is read on the driver
+    beyond the one that names the geometry column.
+    """
+    from trackdensity.sources.tracks import geo_crs, geo_metadata
+
+    meta = geo_metadata(path)
+    if meta is None:
+        raise ValueError(f"{path} has no geo footer")
+    column, _ = geo_crs(meta)
+    df = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("file"), column)
+    d = decode_wkb(df, column, keep=["file"])
+    return d.groupBy("file").agg(F.count(F.lit(1)).alias("n_rows"), F.min("xmin").alias("xmin"),
+                                 F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"))
