@@ -269,7 +269,14 @@ def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None)
         t = int(s.tile_size)
         canvas = Canvas.world(int(s.z), t)
         window = Window(int(s.tx0) * t, int(s.ty0) * t, (int(s.tx1) + 1) * t - 1, (int(s.ty1) + 1) * t - 1)
-        visits = rz.line_visits(tracks, canvas, window, ["VesselGroup"])
+        # Only tracks whose extent reaches the window (padded by a pixel) can draw into it.
+        tw = 2 * HALF_WORLD / (1 << int(s.z))
+        pad = tw / t
+        near = ((F.col("xmax") >= -HALF_WORLD + int(s.tx0) * tw - pad)
+                & (F.col("xmin") <= -HALF_WORLD + (int(s.tx1) + 1) * tw + pad)
+                & (F.col("ymax") >= HALF_WORLD - (int(s.ty1) + 1) * tw - pad)
+                & (F.col("ymin") <= HALF_WORLD - int(s.ty0) * tw + pad))
+        visits = rz.line_visits(tracks.where(near), canvas, window, ["VesselGroup"])
         visits = visits.withColumn("VesselGroup", F.col("VesselGroup") if s.has_cat else F.lit(None).cast("string"))
         visits = visits.select("gx", "gy", "VesselGroup", F.lit(int(s.z)).alias("z"),
                                F.floor(F.col("gx") / t).cast("int").alias("tx"), F.floor(F.col("gy") / t).cast("int").alias("ty"))
