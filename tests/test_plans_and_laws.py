@@ -163,3 +163,12 @@ def test_resume_render_draws_pending_tiles_like_a_fresh_run(spark, sf0001):
             "ty", F.floor(F.col("gy") / t).cast("int")).join(mine, ["tx", "ty"], "left_semi").select(
             "gx", "gy", "VesselGroup", "value")
         assert got.exceptAll(fresh).count() == 0 and fresh.exceptAll(got).count() == 0
+
+
+def test_resume_rejects_changed_parameters(spark, sf0001):
+    run = spark.read.parquet(os.path.join(sf0001, "render_runs.parquet")).first()
+    with pytest.raises(ValueError):
+        jobs.resume_render(spark, sf0001, work_folder(spark, "test-resume-bad"), requested={run.run_id: {"zoom": run.zoom + 1}})
+    ok = jobs.resume_render(spark, sf0001, work_folder(spark, "test-resume-ok"),
+                            requested={run.run_id: {"zoom": run.zoom, "tile_size": run.tile_size}})
+    assert ok.count() > 0

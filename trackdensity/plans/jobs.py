@@ -236,10 +236,32 @@ def regional_render(spark: SparkSession, data_dir: str, box_id: int = 103, run_d
 
 # --- resume stored runs -----------------------------------------------------------------------
 
-def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+RESUME_KEYS = ("zoom", "tile_size", "line_width", "category_column", "west", "south", "east", "north")
+
+
+def check_resume_parameters(runs: DataFrame, requested: dict[int, dict]) -> None:
+    """Raise when a requested resume differs from the run's recorded parameters.
+
+    ``requested`` maps run_id to the parameters the caller wants to resume with (any of
+    ``RESUME_KEYS``); only those runs' rows are read.
+    """
+    if not requested:
+        return
+    recorded = {r.run_id: r.asDict() for r in runs.where(F.col("run_id").isin(list(requested))).collect()}
+    for run_id, params in requested.items():
+        if run_id not in recorded:
+            raise ValueError(f"run {run_id} has no recorded parameters")
+        diff = {k: (v, recorded[run_id][k]) for k, v in params.items() if k in RESUME_KEYS and recorded[run_id][k] != v}
+        if diff:
+            raise ValueError(f"run {run_id} resume parameters differ from the recorded ones: {diff}")
+
+
+def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None,
+                  requested: dict[int, dict] | None = None) -> DataFrame:
     """Finish every stored run: keep its done tiles, render the rest of its box, return the whole raster.
 
-    Runs sharing (zoom, tile size, category use) share one rasterisation, restricted to the
+    ``requested`` (run_id -> parameters) makes the job refuse to resume a run whose
+    recorded parameters differ.  Runs sharing (zoom, tile size, category use) share one rasterisation, restricted to the
     union window of their boxes; its visits meet each run's pending tiles through an
     equi-join on (z, tx, ty), so finished tiles are never drawn again.  New pixels are
     written before their done markers.
@@ -250,6 +272,7 @@ def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None)
 
     folder = folder or work_folder(spark, "resume")
     cells, runs = read_table(spark, data_dir, "tile_cells"), read_table(spark, data_dir, "render_runs")
+    check_resume_parameters(runs, requested or {})
     runs = runs.withColumn("has_cat", F.col("category_column").isNotNull())
     done = _done_tiles(spark, data_dir, runs, cells)
     t_of = runs.select("run_id", F.col("tile_size").cast("bigint").alias("_T"))
