@@ -23,6 +23,7 @@ ANCHOR = 16
 SEGMENT = 1 << 16  # passages are cut from so many bytes at a time, so that arrays stay in cache
 FLUSH_BYTES = 8 << 20
 BUCKET_BYTES = 3 << 20
+SORTED_BYTES = 1 << 18
 POSITION = np.uint64((1 << 18) - 1)
 FRAGMENTS = "bucket long, ids binary, starts binary, counts binary, anchors binary, text binary"
 U = np.uint64
@@ -75,7 +76,7 @@ def anchored(data: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray
 def pasted(data: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The stretches of ``data`` from each ``first`` on, one after the other."""
     ends = np.cumsum(length)
-    return data[np.repeat(first - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)]
+    return data[np.repeat((first - ends + length).astype(np.int32), length) + np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)]
 
 
 class Batch:
@@ -144,7 +145,7 @@ class Batch:
     @staticmethod
     def row(bucket: int, ids: np.ndarray, starts: np.ndarray, rest: tuple[np.ndarray, ...] | None) -> pa.RecordBatch:
         """Numbers travel as differences, which compress well."""
-        press = zstandard.ZstdCompressor(level=3).compress
+        press = zstandard.ZstdCompressor(level=2).compress
         columns = [press(np.diff(ids, prepend=0).tobytes()), press(np.diff(starts, prepend=0).tobytes())]
         columns += [press(c.astype(np.uint8).tobytes()) for c in rest] if rest else [None] * 3
         return pa.RecordBatch.from_arrays(
@@ -161,9 +162,15 @@ def sorted_prefixes(words: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray
         if not len(tied):
             break
         group, key = np.cumsum(new)[tied], words[np.minimum(at[tied] + offset, len(words) - 1)]
+        differ = np.flatnonzero((group[1:] == group[:-1]) & (key[1:] != key[:-1]))
+        # Most ties are true repeats, with nothing left to sort.
+        unsettled = np.zeros(group[-1] + 1, bool)
+        unsettled[group[differ]] = True
+        some = unsettled[group]
+        tied, group, key = tied[some], group[some], key[some]
         order = np.lexsort((key, group))
-        at[tied], key, group = at[tied[order]], key[order], group[order]
-        new[tied] |= np.r_[True, key[1:] != key[:-1]]
+        at[tied], key = at[tied[order]], key[order]
+        new[tied] |= np.r_[True, key[1:] != key[:-1]][:len(tied)]
     return at
 
 
@@ -219,40 +226,48 @@ def common_prefix(words: np.ndarray, order: np.ndarray, depth: int) -> np.ndarra
 
 
 def repeats(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray, text: np.ndarray,
-            least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Documents and places of the passages in a bucket that also start in a document with a smaller id."""
+            least: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents and places of the passages in a bucket that also start in a document with a smaller id.
+
+    Fragments whose anchor no other document has are left out.  The others get suffix arrays of
+    about ``SORTED_BYTES`` each; fragments with equal anchors stay together.
+    """
     lengths = counts + least - 1
     offsets = np.cumsum(lengths) - lengths
-    words = words_at(np.r_[text, np.zeros(8, np.uint8)])
-    key = mixed(words, offsets + anchors, np.minimum(offsets + anchors + 8, len(words) - 1))
+    runs = np.ndarray((len(text) - ANCHOR + 1,), f"V{ANCHOR}", text, strides=(1,))
+    key = mixed(runs[offsets + anchors].view(np.uint64), slice(0, None, 2), slice(1, None, 2))
     order = np.argsort(key)
     group = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0])
-    mixed_ids = np.minimum.reduceat(ids[order], group) != np.maximum.reduceat(ids[order], group)
-    shared = np.zeros(len(ids), bool)
-    shared[order] = np.repeat(mixed_ids, np.diff(np.r_[group, len(order)]))
-    if not shared.any():
-        return ids[:0], starts[:0]
-    data = pasted(text, offsets[shared], lengths[shared])
-    ids, starts, counts, lengths = ids[shared], starts[shared], counts[shared], lengths[shared]
-    offsets = np.cumsum(lengths) - lengths
-    passages = pasted(np.arange(len(data)), offsets, counts)
+    sizes = np.diff(np.r_[group, len(order)])
+    shared = np.minimum.reduceat(ids[order], group) != np.maximum.reduceat(ids[order], group)
+    order = order[np.repeat(shared, sizes)]
+    ends = np.cumsum(sizes[shared])
+    volume = np.cumsum(lengths[order])[ends - 1] // SORTED_BYTES if len(ends) else ends
+    for part in np.split(order, ends[:-1][np.diff(volume) > 0]) if len(ends) else []:
+        yield repeats_among(ids[part], starts[part], counts[part], pasted(text, offsets[part], lengths[part]), least)
+
+
+def repeats_among(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, data: np.ndarray,
+                  least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for some fragments, whose text ``data`` holds one after the other."""
+    offsets = np.cumsum(counts + least - 1) - (counts + least - 1)
     wanted = np.zeros(len(data), bool)
-    wanted[passages] = True
+    wanted[pasted(np.arange(len(data)), offsets, counts)] = True
     words = words_at(np.r_[data, np.zeros(8, np.uint8)])
     order = suffix_array(data, words, wanted, least)
-    fragment = np.searchsorted(offsets, order, side="right") - 1
+    fragments = np.repeat(np.arange(len(ids)), counts + least - 1)
+    fragment = fragments[order]
     begin = np.flatnonzero(~common_prefix(words, order, least))
     earliest = np.repeat(np.minimum.reduceat(ids[fragment], begin), np.diff(np.r_[begin, len(order)]))
-    later = ids[fragment] > earliest
-    fragment = fragment[later]
-    return ids[fragment], starts[fragment] + order[later] - offsets[fragment]
+    later = np.zeros(len(data), bool)
+    later[order[ids[fragment] > earliest]] = True
+    found = np.flatnonzero(later)
+    return ids[fragments[found]], (starts - offsets)[fragments[found]] + found
 
 
 def merged(ids: np.ndarray, starts: np.ndarray, least: int) -> pa.RecordBatch:
-    """Passages as spans; neighbouring ones are joined."""
-    order = np.lexsort((starts, ids))
-    ids, starts = ids[order], starts[order]
-    first = np.r_[True, (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + 1)][:len(ids)]
+    """Passages as spans; those that follow each other are joined."""
+    first = np.r_[True, (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1] + 1)][:len(ids)]
     last = np.r_[first[1:], True][:len(ids)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[first], starts[first], starts[last] + least)], ["id", "begin", "end"])
 
@@ -293,7 +308,8 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
 
         def done() -> Iterator[pa.RecordBatch]:
             if parts:
-                yield merged(*repeats(*map(np.concatenate, zip(*parts)), least), least)
+                for found in repeats(*map(np.concatenate, zip(*parts)), least):
+                    yield merged(*found, least)
                 parts.clear()
 
         for batch in batches:
