@@ -91,28 +91,33 @@ def votes() -> dict[str, Column]:
         "few_marks": vote(marks, marks < 0.05, marks > 0.25),
         "word_length": vote(length, length.between(3, 10), (length < 2) | (length > 15)),
         "few_repeats": vote(repeats, repeats < 0.05, repeats > 0.2),
-        "few_equal_lines": vote(lines, lines < 0.1, lines > 0.3),
+        "few_equal_lines": vote(lines, lines < 0.1, lines > 0.5),
         "few_capitals": vote(capitals, capitals < 0.15, capitals > 0.4),
         "varied_words": vote(variety, variety > 0.3, (variety < 0.15) & (F.col("n_words") < 2000)),
     }
 
 
-def trust(patterns: np.ndarray, weight: np.ndarray, rounds: int = 50) -> np.ndarray:
+def trust(patterns: np.ndarray, weight: np.ndarray, most_wrong: float = 0.01, least_passed: float = 0.75,
+          rounds: int = 50) -> np.ndarray:
     """Posterior probability that documents with each vote pattern are good.
 
     ``patterns`` has a row per distinct pattern and a vote per rule, ``weight`` its number of
     documents.  Expectation maximisation estimates, for good and for bad documents, how often each
-    rule votes for, abstains and votes against.  It starts from the guess that a document no rule
-    votes against is good.
+    rule votes for them when it votes; an abstention says nothing.  It starts from the guess that a document no rule
+    votes against is good.  Votes alone could as well name the two kinds the other way round, or split
+    the documents by something else; so a rule may vote against good documents at most ``most_wrong``
+    times as often as against bad ones, and, as each rule looks for one fault of many, it votes for
+    bad documents at least ``least_passed`` times as often as for good ones.
     """
-    chosen = patterns[:, :, None] == np.array([-1, 0, 1])
+    chosen = patterns[:, :, None] == np.array([-1, 1])
     good = np.where((patterns < 0).any(1), 0.1, 0.9)
     for _ in range(rounds):
-        logs = []
-        for belief in (good, 1 - good):
-            mass = belief * weight
-            rates = (np.einsum("p,prv->rv", mass, chosen) + 0.1) / (mass.sum() + 0.3)
-            logs.append(np.einsum("prv,rv->p", chosen, np.log(rates)) + np.log((mass.sum() + 1) / (weight.sum() + 2)))
+        mass = np.stack([good * weight, (1 - good) * weight])
+        rates = np.einsum("cp,prv->crv", mass, chosen) + 0.1
+        rates /= rates.sum(2, keepdims=True)
+        rates[0, :, 0] = np.minimum(rates[0, :, 0], rates[1, :, 0] * most_wrong)
+        rates[1, :, 1] = np.maximum(rates[1, :, 1], rates[0, :, 1] * least_passed)
+        logs = np.einsum("prv,crv->cp", chosen, np.log(rates)) + np.log((mass.sum(1) + 1) / (weight.sum() + 2))[:, None]
         good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
     return good
 

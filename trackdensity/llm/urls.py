@@ -37,11 +37,14 @@ def rule_for(host: Column, path: Column, rules: list[tuple[str, str, str]]) -> t
     return name, verdict
 
 
-def trigram_codes(text: Column) -> Column:
-    """Each character with the two before it as one number below ``SIZE ** 3``."""
-    codes = F.transform(F.split(F.lower(text), ""), lambda c: F.instr(F.lit(ALPHABET), c))
-    return F.transform(codes, lambda c, i: c + SIZE * F.coalesce(F.get(codes, i - 1), F.lit(0))
-                       + SIZE * SIZE * F.coalesce(F.get(codes, i - 2), F.lit(0)))
+def trigrams(addresses: DataFrame) -> DataFrame:
+    """A row per character of each ``address``: it and the two before it as one ``code`` below ``SIZE ** 3``."""
+    coded = F.transform(F.split(F.lower("address"), ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    # Generating the array as a row makes it a value that the next step reads, not one it computes for each character.
+    arrays = addresses.select("address", "rejected", F.explode(F.array(F.concat(F.array(F.lit(0), F.lit(0)), coded))).alias("codes"))
+    return arrays.select("address", "rejected", F.explode(F.transform(
+        F.sequence(F.lit(0), F.size("codes") - 3),
+        lambda i: F.get("codes", i) * SIZE * SIZE + F.get("codes", i + 1) * SIZE + F.get("codes", i + 2))).alias("code"))
 
 
 def trigram_ratios(addresses: DataFrame, prior: float = 4.0) -> DataFrame:
@@ -51,8 +54,8 @@ def trigram_ratios(addresses: DataFrame, prior: float = 4.0) -> DataFrame:
     others is blended with that after one, and that with its plain frequency, the shorter
     context counting as much as ``prior`` observations.
     """
-    seen = addresses.select("rejected", F.explode(trigram_codes(F.col("address"))).alias("code")).groupBy("code").agg(
-        F.count_if("rejected").alias("n_bad"), F.count_if(~F.col("rejected")).alias("n_good"))
+    seen = saved(trigrams(addresses).groupBy("code").agg(
+        F.count_if("rejected").alias("n_bad"), F.count_if(~F.col("rejected")).alias("n_good")), "trigrams")
     table = addresses.sparkSession.range(SIZE ** 3).withColumnRenamed("id", "code").join(seen, "code", "left").na.fill(0)
     last, before, context = F.col("code") % SIZE, F.floor(F.col("code") / SIZE) % SIZE, F.floor(F.col("code") / SIZE)
     table = table.select("*", last.alias("c"), before.alias("b"), context.alias("ab"))
@@ -74,13 +77,12 @@ def address_scores(urls: DataFrame, rejected_words: list[str]) -> DataFrame:
         F.concat("host", "path").alias("address"),
         F.arrays_overlap(words, F.array(*map(F.lit, rejected_words))).alias("rejected")).distinct(), "addresses")
     ratios = saved(trigram_ratios(addresses), "ratios")  # SIZE ** 3 rows, whatever the input
-    letters = addresses.select("*", F.explode(trigram_codes(F.col("address"))).alias("code"))
-    return saved(letters.join(F.broadcast(ratios), "code").groupBy("address", "rejected").agg(
+    return saved(trigrams(addresses).join(F.broadcast(ratios), "code").groupBy("address", "rejected").agg(
         F.avg("ratio").alias("score")), "scores")
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES,
-                rejected_words: list[str] = REJECTED_WORDS, accepted_loss: float = 0.01) -> DataFrame:
+                rejected_words: list[str] = REJECTED_WORDS, accepted_loss: float = 0.02) -> DataFrame:
     """Allow or block every page by its address.
 
     The longest fitting rule decides.  Elsewhere two smoothed character models do, one of the
