@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 from itertools import count
 
 import numpy as np
@@ -26,28 +29,49 @@ from trackdensity.llm.tables import read_table, saved
 
 PIECE = "piece_id long, doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 
 
-class WordTokens:
-    """Token ids of whole texts, as little-endian 32-bit bytes, with the ids of known words kept.
+class WordTokens(dict):
+    """Token ids of words, as little-endian 32-bit bytes, worked out once and kept.
 
-    For vocabularies that split at white space and drop it, so that a text's ids are those of
-    its words in order.
+    For byte-level vocabularies that lower case, and drop the white space they split at: there a
+    text's ids are those of its words in order, and those of ``word,`` are those of both parts.
     """
 
-    def __init__(self, path: str):
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+    PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 
-    def __call__(self, texts: list[bytes | None]) -> Iterator[bytes]:
-        for text in texts:
-            words = (text or b"").split()
-            new = list({w for w in words if w not in self.known})
-            if len(self.known) + len(new) > WORDS_KEPT:
-                self.known, new = {}, list(set(words))
-            ids = self.tokenizer.encode_batch_fast([w.decode(errors="replace") for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, ids))
-            yield b"".join(map(self.known.__getitem__, words))
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        # Byte-level vocabularies write printable bytes as themselves and number the others from 256.
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.written = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in printable)}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        plain = self.PLAIN.fullmatch(text)
+        if plain and plain[2]:
+            ids = self[plain[1].encode()] + self[plain[2].encode()]
+        else:
+            if plain:  # one run of letters is one unit, which the model takes without further preparation
+                unit = text.lower().encode().decode("latin-1").translate(self.written)
+                found = [t.id for t in self.tokenizer.model.tokenize(unit)]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = array("I", found).tobytes()
+        self[word] = ids
+        return ids
+
+    def of(self, text: bytes | None) -> bytes:
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        return b"".join(map(self.__getitem__, (text or b"").split()))
+
+
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One for all tasks that a Python worker runs, so that common words are worked out once."""
+    return WordTokens(path)
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int, piece: int) -> DataFrame:
@@ -55,12 +79,11 @@ def pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int, piece
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task keeps to its own core
-        tokens, number = WordTokens(tokenizer_path), count(TaskContext.get().partitionId() << 36)
+        tokens, number = word_tokens(tokenizer_path), count(TaskContext.get().partitionId() << 36)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokens(batch.column(1).to_pylist())):
-                ids += end
+            for doc_id, text in zip(*batch.columns):
+                doc_id, ids = doc_id.as_py(), tokens.of(text.as_py()) + end
                 n = len(ids) // 4
                 full = n // window * window
                 cuts = [*range(0, full, window), *range(full, n, piece), n]
