@@ -27,7 +27,7 @@ from trackdensity.operators import pyramid as pyr
 from trackdensity.operators import rasterize as rz
 from trackdensity.operators import scale as sc
 from trackdensity.operators.geometry import extent_columns
-from trackdensity.session import size_checked_broadcast, target_partitions, work_folder
+from trackdensity.session import target_partitions, work_folder
 from trackdensity.sources.cells import cell_pixels, collapsed_pixels
 from trackdensity.sources.geoparquet import write_geoparquet
 from trackdensity.sources.images import geotiff_tile_writer, png_tile_writer
@@ -132,7 +132,8 @@ def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tu
     A category column (when present in the input) gives per-category counts and overrides
     ``line_width``; otherwise width 0 gives counts and a positive width anti-aliased coverage.
     Re-running with the same parameters resumes: tiles with a done marker are skipped.
-    Different parameters for an existing run are rejected.
+    Different parameters for an existing run are rejected.  A box across the antimeridian
+    (west > east) is drawn side by side.
     """
     params = {"src": src, "zoom": zoom, "bbox": list(bbox), "tile_size": tile_size, "line_width": line_width,
               "category": category, "run_id": run_id}
@@ -144,55 +145,57 @@ def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tu
     else:
         _write_text(spark, ppath, json.dumps(params, sort_keys=True))
 
-    kind = source_kind(src)
+    kind = source_kind(spark, src)
     columns = spark.read.parquet(src).columns if kind != "gpkg" else []
     use_cat = bool(category) and category in columns
     if category and not use_cat:
         log.warning("category column %s not in %s; rendering plain counts", category, src)
     if use_cat and line_width > 0:
         log.warning("category %s disables line width %s: rendering counts", category, line_width)
-    canvas = Canvas.world(zoom, tile_size)
-    window = box_pixel_window(*bbox, zoom, tile_size)
-    tx0, ty0, tx1, ty1 = box_tile_window(*bbox, zoom)
-    pad = 2 * HALF_WORLD / canvas.width * 2  # metres; extents within two pixels of the window may draw
-    x0 = -HALF_WORLD + window.gx0 * 2 * HALF_WORLD / canvas.width - pad
-    x1 = -HALF_WORLD + (window.gx1 + 1) * 2 * HALF_WORLD / canvas.width + pad
-    y1 = HALF_WORLD - window.gy0 * 2 * HALF_WORLD / canvas.height + pad
-    y0 = HALF_WORLD - (window.gy1 + 1) * 2 * HALF_WORLD / canvas.height - pad
-    near = (F.col("xmax") >= x0) & (F.col("xmin") <= x1) & (F.col("ymax") >= y0) & (F.col("ymin") <= y1)
-    # Stored extents (as written by preprocess) let the scan skip files before any decoding.
-    stored_extent = kind == "geoparquet" and all(c in columns for c in ("xmin", "ymin", "xmax", "ymax"))
-    tracks, crs = read_tracks(spark, src, keep=[category] if use_cat else [], render_input=True,
-                              where=near if stored_extent else None)
-    if crs != MERCATOR_CRS:
-        # Project, then recompute the extent in metres for the window test below.
-        tracks = tracks.withColumn("parts", project_parts("parts")).drop("xmin", "ymin", "xmax", "ymax")
-        tracks = tracks.select("*", *extent_columns("parts"))
-
-    tracks = tracks.where(near)
-
-    done_path = os.path.join(run_dir, "done")
-    done = spark.read.parquet(done_path) if _exists(spark, done_path) else None
-    cat_col = F.col(category) if use_cat else F.lit(None).cast("string")
-    if use_cat or line_width == 0:
-        keep = [category] if use_cat else []
-        visits = rz.line_visits(tracks, canvas, window, keep).withColumn("VesselGroup", cat_col)
-        visits = _skip_done(visits, done, tile_size)
-        pixels = visits.groupBy("gx", "gy", "VesselGroup").agg(F.count(F.lit(1)).alias("value"))
-    else:
-        hits = rz.coverage_hits(tracks, canvas, line_width, window)
-        hits = _skip_done(hits, done, tile_size)
-        pixels = hits.groupBy("gx", "gy").agg(F.max("coverage").alias("value")).withColumn(
-            "VesselGroup", F.lit(None).cast("string"))
-    pixels = pixels.select(F.lit(run_id).cast("bigint").alias("run_id"), F.lit(zoom).alias("z"), "gx", "gy",
-                           "VesselGroup", "value", F.lit(tile_size).alias("tile_size"))
+    west, south, east, north = bbox
     store = os.path.join(run_dir, "pixels")
-    write_pixel_store(pixels, store)
-    # Done markers only after the pixels are committed; empty tiles are marked too.
-    tiles = _window_tiles(spark, zoom, tx0, ty0, tx1, ty1)
-    if done is not None:
-        tiles = tiles.join(done.select("z", "tx", "ty"), ["z", "tx", "ty"], "left_anti")
-    tiles.write.mode("append").parquet(done_path)
+    for side in [bbox] if west <= east else [(west, south, 180.0, north), (-180.0, south, east, north)]:
+        canvas = Canvas.world(zoom, tile_size)
+        window = box_pixel_window(*side, zoom, tile_size)
+        tx0, ty0, tx1, ty1 = box_tile_window(*side, zoom)
+        pad = 2 * HALF_WORLD / canvas.width * 2  # metres; extents within two pixels of the window may draw
+        x0 = -HALF_WORLD + window.gx0 * 2 * HALF_WORLD / canvas.width - pad
+        x1 = -HALF_WORLD + (window.gx1 + 1) * 2 * HALF_WORLD / canvas.width + pad
+        y1 = HALF_WORLD - window.gy0 * 2 * HALF_WORLD / canvas.height + pad
+        y0 = HALF_WORLD - (window.gy1 + 1) * 2 * HALF_WORLD / canvas.height - pad
+        near = (F.col("xmax") >= x0) & (F.col("xmin") <= x1) & (F.col("ymax") >= y0) & (F.col("ymin") <= y1)
+        # Stored extents (as written by preprocess) let the scan skip files before any decoding.
+        stored_extent = kind == "geoparquet" and all(c in columns for c in ("xmin", "ymin", "xmax", "ymax"))
+        tracks, crs = read_tracks(spark, src, keep=[category] if use_cat else [], render_input=True,
+                                  where=near if stored_extent else None)
+        if crs != MERCATOR_CRS:
+            # Project, then recompute the extent in metres for the window test below.
+            tracks = tracks.withColumn("parts", project_parts("parts")).drop("xmin", "ymin", "xmax", "ymax")
+            tracks = tracks.select("*", *extent_columns("parts"))
+
+        tracks = tracks.where(near)
+
+        done_path = os.path.join(run_dir, "done")
+        done = spark.read.parquet(done_path) if _exists(spark, done_path) else None
+        cat_col = F.col(category) if use_cat else F.lit(None).cast("string")
+        if use_cat or line_width == 0:
+            keep = [category] if use_cat else []
+            visits = rz.line_visits(tracks, canvas, window, keep).withColumn("VesselGroup", cat_col)
+            visits = _skip_done(visits, done, tile_size)
+            pixels = visits.groupBy("gx", "gy", "VesselGroup").agg(F.count(F.lit(1)).alias("value"))
+        else:
+            hits = rz.coverage_hits(tracks, canvas, line_width, window)
+            hits = _skip_done(hits, done, tile_size)
+            pixels = hits.groupBy("gx", "gy").agg(F.max("coverage").alias("value")).withColumn(
+                "VesselGroup", F.lit(None).cast("string"))
+        pixels = pixels.select(F.lit(run_id).cast("bigint").alias("run_id"), F.lit(zoom).alias("z"), "gx", "gy",
+                               "VesselGroup", "value", F.lit(tile_size).alias("tile_size"))
+        write_pixel_store(pixels, store)
+        # Done markers only after the pixels are committed; empty tiles are marked too.
+        tiles = _window_tiles(spark, zoom, tx0, ty0, tx1, ty1)
+        if done is not None:
+            tiles = tiles.join(done.select("z", "tx", "ty"), ["z", "tx", "ty"], "left_anti")
+        tiles.write.mode("append").parquet(done_path)
     value_type = T.LongType() if (use_cat or line_width == 0) else T.DoubleType()
     return read_pixel_store(spark, store, value_type=value_type).where(F.col("run_id") == run_id).select(
         "z", "gx", "gy", "VesselGroup", "value")
@@ -204,7 +207,7 @@ def _skip_done(df: DataFrame, done: DataFrame | None, tile_size: int) -> DataFra
         return df
     keyed = df.withColumn("_tx", F.floor(F.col("gx") / tile_size).cast("int")).withColumn(
         "_ty", F.floor(F.col("gy") / tile_size).cast("int"))
-    d = size_checked_broadcast(done.select(F.col("tx").alias("_tx"), F.col("ty").alias("_ty")).distinct())
+    d = done.select(F.col("tx").alias("_tx"), F.col("ty").alias("_ty")).distinct()
     return keyed.join(d, ["_tx", "_ty"], "left_anti").drop("_tx", "_ty")
 
 

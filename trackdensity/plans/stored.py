@@ -598,7 +598,7 @@ lv AS (SELECT DISTINCT run_id, z, gx // t AS tx, gy // t AS ty FROM (
 occ AS (SELECT run_id, z, COUNT(*) AS occupied FROM lv GROUP BY ALL),
 dom AS (SELECT run_id, k AS z, (2 ** k)::BIGINT AS n, west, east, south, north
         FROM render_runs, generate_series(0, zoom) AS g(k)),""" + _box_range_ctes("dom") + """,
-tot AS (SELECT run_id, z, SUM(CASE WHEN west > east THEN (n - cw) + (ce + 1) ELSE GREATEST(ce, cw) - cw + 1 END
+tot AS (SELECT run_id, z, SUM(CASE WHEN west > east THEN LEAST(n, (n - cw) + (ce + 1)) ELSE GREATEST(ce, cw) - cw + 1 END
                               * (ty1 - ty0 + 1))::BIGINT AS total FROM b GROUP BY ALL)
 SELECT d.run_id, d.z::INTEGER AS z, COALESCE(occupied, 0)::BIGINT AS occupied, COALESCE(total, 0)::BIGINT AS total,
        COALESCE(occupied, 0)::DOUBLE / total AS occupancy
@@ -656,7 +656,7 @@ def run_box_tiles(runs: DataFrame) -> DataFrame:
 PENDING_TILES_SQL = "WITH r AS (SELECT run_id, zoom AS z, (2 ** zoom)::BIGINT AS n, west, east, south, north " \
     "FROM render_runs)," + _box_range_ctes("r") + """,
 spans AS (SELECT run_id, z, cw AS tx0, n - 1 AS tx1, ty0, ty1 FROM b WHERE west > east
-          UNION ALL SELECT run_id, z, 0, ce, ty0, ty1 FROM b WHERE west > east
+          UNION ALL SELECT run_id, z, 0, LEAST(ce, cw - 1), ty0, ty1 FROM b WHERE west > east AND cw > 0
           UNION ALL SELECT run_id, z, cw, GREATEST(ce, cw), ty0, ty1 FROM b WHERE NOT (west > east)),
 tiles AS (SELECT run_id, z, tx, ty FROM spans, generate_series(tx0, tx1) AS gx(tx), generate_series(ty0, ty1) AS gy(ty)),
 k AS (SELECT run_id, regexp_extract(regexp_replace(path, '/$', ''), '([^/]*)$', 1) AS last FROM done_tiles),

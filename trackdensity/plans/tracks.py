@@ -364,7 +364,7 @@ def file_extents(spark: SparkSession, path: str) -> DataFrame:
     """
     from trackdensity.sources.tracks import geo_crs, geo_metadata
 
-    meta = geo_metadata(path)
+    meta = geo_metadata(spark, path)
     if meta is None:
         raise ValueError(f"{path} has no geo footer")
     column, _ = geo_crs(meta)

@@ -11,8 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, app: str = "trackdensity", **conf: str) -> SparkSession:
@@ -75,17 +74,10 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "trackdensity-work", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def size_checked_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; otherwise leave the join to the planner.
+def target_partitions(spark: SparkSession) -> int:
+    """Number of partitions for short rows that generate many more (line steps, tiles) after the exchange.
 
-    The check is one bounded scan (``limit(max_rows + 1).count()``), meant for small
-    lookup tables such as render parameters or named boxes.
+    The session's own shuffle setting, so that it follows the size of the data.  It is given
+    explicitly because the planner would merge such partitions by their size before they grow.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def target_partitions(spark: SparkSession) -> int:
-    """Number of partitions used to spread generated rows (line steps, tiles) over the cluster."""
-    return max(int(spark.sparkContext.defaultParallelism), 1) * 2
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

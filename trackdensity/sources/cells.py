@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackdensity.session import target_partitions
 
 
 def cell_pixels(cells: DataFrame, runs: DataFrame, base_only: bool = False) -> DataFrame:
@@ -55,8 +54,7 @@ def collapsed_pixels(cells: DataFrame, runs: DataFrame, base_only: bool = False)
         (F.col("ty").cast("bigint") * F.col("_T") + F.col("_T") - 1 - F.col("y")).alias("gy"),
         "VesselGroup", "counts",
     )
-    spark = cells.sparkSession
-    px = px.repartition(target_partitions(spark), "run_id", "z", "gx", "gy")
+    px = px.repartition("run_id", "z", "gx", "gy")
     dedup = px.groupBy("run_id", "z", "gx", "gy", "VesselGroup").agg(F.max("counts").cast("bigint").alias("v"))
     summed = dedup.groupBy("run_id", "z", "gx", "gy").agg(F.sum("v").alias("value"))
     return summed.where(F.col("value") > 0)

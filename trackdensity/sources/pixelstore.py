@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackdensity.session import target_partitions, work_folder
+from trackdensity.session import work_folder
 
 PARTITIONS = ["run_id", "z", "block"]
 
@@ -71,7 +71,7 @@ def write_pixel_store(px: DataFrame, folder: str, block_tiles: int = 8) -> None:
         rows = spark.read.parquet(merged_path)
     # One task per group of whole tiles: a tile holds at most tile_size^2 pixels per category,
     # so tasks stay bounded and each writes one file per block it touches.
-    laid = rows.repartition(target_partitions(spark), "run_id", "z", "tx", "ty")
+    laid = rows.repartition("run_id", "z", "tx", "ty")
     (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(folder))
     if stage_dir is not None:

@@ -13,12 +13,9 @@ columns; see :mod:`trackdensity.sources.wkb`.
 
 from __future__ import annotations
 
-import glob
 import json
 import logging
-import os
 
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,22 +36,23 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df
 
 
-def _first_parquet_file(path: str) -> str | None:
-    if os.path.isfile(path):
-        return path
-    files = sorted(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
-    # Spark ignores paths starting with "_" or "." (side tables, staging); so does this probe.
-    visible = [f for f in files if not any(p.startswith(("_", ".")) for p in os.path.relpath(f, path).split(os.sep))]
-    return visible[0] if visible else None
+def geo_metadata(spark: SparkSession, path: str) -> dict | None:
+    """The GeoParquet ``geo`` footer of the first file under ``path``, or None.
 
-
-def geo_metadata(path: str) -> dict | None:
-    """The GeoParquet ``geo`` footer of the first file under ``path``, or None."""
-    first = _first_parquet_file(path)
-    if first is None:
+    Files are listed and opened by Spark, so any storage that Spark reads will do.
+    """
+    files = sorted(spark.read.parquet(path).inputFiles())
+    if not files:
         return None
-    md = pq.ParquetFile(first).schema_arrow.metadata or {}
-    raw = md.get(b"geo")
+    jvm = spark._jvm
+    first = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(files[0]))
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+        jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(first, conf))
+    try:
+        raw = reader.getFileMetaData().getKeyValueMetaData().get("geo")
+    finally:
+        reader.close()
     return json.loads(raw) if raw else None
 
 
@@ -79,7 +77,7 @@ def read_geoparquet(spark: SparkSession, path: str, keep: list[str] | None = Non
     as the extent columns written by ``preprocess``) reaches the Parquet scan and skips
     files and row groups by their statistics.
     """
-    meta = geo_metadata(path)
+    meta = geo_metadata(spark, path)
     if meta is None:
         raise ValueError(f"{path} has no geo footer")
     column, crs = geo_crs(meta)
@@ -96,10 +94,15 @@ def read_raw_tracks(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return spark.read.schema(schema or RAW_TRACKS_SCHEMA).parquet(path)
 
 
-def source_kind(path: str) -> str:
+def source_kind(spark: SparkSession, path: str) -> str:
+    """``gpkg``, ``geoparquet`` or ``wkb_parquet``; a Parquet table of neither kind is an error."""
     if path.lower().endswith(".gpkg"):
         return "gpkg"
-    return "geoparquet" if geo_metadata(path) is not None else "wkb_parquet"
+    if geo_metadata(spark, path) is not None:
+        return "geoparquet"
+    if "Shape" not in spark.read.parquet(path).columns:
+        raise ValueError(f"{path} has neither a geo footer nor a Shape column")
+    return "wkb_parquet"
 
 
 def read_tracks(spark: SparkSession, path: str, keep: list[str] | None = None,
@@ -110,7 +113,7 @@ def read_tracks(spark: SparkSession, path: str, keep: list[str] | None = None,
     With ``render_input`` a CRS other than EPSG:3857 logs a warning, as renders expect metres.
     ``where`` (GeoParquet only) filters stored columns before decoding.
     """
-    kind = source_kind(path)
+    kind = source_kind(spark, path)
     if kind == "gpkg":
         from trackdensity.sources.gpkg import read_gpkg
 
