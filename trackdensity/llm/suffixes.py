@@ -21,7 +21,7 @@ from trackdensity.llm.tables import read_table, saved, share_of_rows
 
 ANCHOR = 16
 SEGMENT = 1 << 16  # passages are cut from so many bytes at a time, so that arrays stay in cache
-FLUSH_BYTES = 8 << 20
+FLUSH_BYTES = 4 << 20
 BUCKET_BYTES = 3 << 20
 SORTED_BYTES = 1 << 18
 POSITION = np.uint64((1 << 18) - 1)
