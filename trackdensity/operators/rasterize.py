@@ -38,7 +38,7 @@ def _sign(c: Column) -> Column:
     return F.when(c > 0, F.lit(1)).when(c < 0, F.lit(-1)).otherwise(F.lit(0)).cast("bigint")
 
 
-def _step_range(a0: Column, da: Column, n: Column, w0: int, w1: int) -> tuple[Column, Column]:
+def _step_range(a0: Column, da: Column, n: Column, w0: int | Column, w1: int | Column) -> tuple[Column, Column]:
     """Steps i whose coordinate a0 + sign(da) * q(i) can fall in [w0, w1].
 
     q(i) = (2 i |da| + n) div 2n is non-decreasing, so the steps form one interval; it is
@@ -66,10 +66,29 @@ def _spread_chunks(df: DataFrame, lo: str, hi: str, key: list[str]) -> DataFrame
     return c.repartition(target_partitions(spark), *[F.col(k) for k in key], "_c")
 
 
+def _chunks_by_tile(chunks: DataFrame, tiles: DataFrame, size: int) -> DataFrame:
+    """Chunks cut to the steps that can fall in ``tiles`` (tx, ty), one row per chunk and tile."""
+    def tiles_met(start: str, delta: str) -> Column:
+        ends = [F.col(start) + _sign(F.col(delta)) * F.expr(f"(2 * {i} * abs({delta}) + n) div greatest(2 * n, 1)")
+                for i in ("_clo", "_chi")]
+        return F.sequence(F.floor(F.least(*ends) / size), F.floor(F.greatest(*ends) / size))
+
+    met = chunks.withColumn("_tx", F.explode(tiles_met("x0", "dx"))).withColumn("_ty", F.explode(tiles_met("y0", "dy")))
+    wanted = tiles.select(F.col("tx").cast("bigint").alias("_tx"), F.col("ty").cast("bigint").alias("_ty")).distinct()
+    met = met.join(wanted, ["_tx", "_ty"])
+    ranges = [_step_range(F.col(start), F.col(delta), F.col("n"), F.col(tile) * size, F.col(tile) * size + (size - 1))
+              for start, delta, tile in (("x0", "dx", "_tx"), ("y0", "dy", "_ty"))]
+    met = met.withColumns({"_clo": F.greatest("_clo", *(lo for lo, _ in ranges)),
+                           "_chi": F.least("_chi", *(hi for _, hi in ranges))})
+    return met.where(F.col("_clo") <= F.col("_chi"))
+
+
 def line_visits(tracks: DataFrame, canvas: Canvas, window: Window | None = None,
-                keep: list[str] | None = None) -> DataFrame:
+                keep: list[str] | None = None, tiles: DataFrame | None = None, tile_size: int = 1024) -> DataFrame:
     """One row per pixel visit of aliased lines: keep columns, ``gx``, ``gy``.
 
+    ``tiles`` (tx, ty), if given, are the only tiles drawn; no steps are generated for others.
+
     ``tracks`` holds decoded ``parts`` in the canvas's units and ``geom_type``; only
     LineString and MultiLineString rows draw, and only parts of two or more vertices.
     """
@@ -90,16 +109,23 @@ def line_visits(tracks: DataFrame, canvas: Canvas, window: Window | None = None,
         "ihi", F.least(F.col("n"), xmax, ymax))
     segs = segs.where(F.col("ilo") <= F.col("ihi"))
     chunks = _spread_chunks(segs, "ilo", "ihi", ["x0", "y0", "dx", "dy"])
+    own_tile = []
+    if tiles is not None:
+        chunks = _chunks_by_tile(chunks, tiles, tile_size)
+        own_tile = ["_tx", "_ty"]
     # Per-segment step constants, computed once per chunk rather than once per visit.
-    chunks = chunks.select(*keep, "x0", "y0", "n", "_clo", "_chi",
+    chunks = chunks.select(*keep, *own_tile, "x0", "y0", "n", "_clo", "_chi",
                            _sign(F.col("dx")).alias("sx"), _sign(F.col("dy")).alias("sy"),
                            (F.abs("dx") * 2).alias("ax2"), (F.abs("dy") * 2).alias("ay2"),
                            F.greatest(F.col("n") * 2, F.lit(1)).alias("n2"))
-    steps = chunks.select(*keep, "x0", "y0", "n", "sx", "sy", "ax2", "ay2", "n2",
+    steps = chunks.select(*keep, *own_tile, "x0", "y0", "n", "sx", "sy", "ax2", "ay2", "n2",
                           F.explode(F.sequence("_clo", "_chi")).alias("i"))
     gx = F.col("x0") + F.col("sx") * F.expr("(i * ax2 + n) div n2")
     gy = F.col("y0") + F.col("sy") * F.expr("(i * ay2 + n) div n2")
-    visits = steps.select(*keep, gx.alias("gx"), gy.alias("gy"))
+    visits = steps.select(*keep, *own_tile, gx.alias("gx"), gy.alias("gy"))
+    if own_tile:  # a step range is one step too wide at either end
+        visits = visits.where((F.floor(F.col("gx") / tile_size) == F.col("_tx"))
+                              & (F.floor(F.col("gy") / tile_size) == F.col("_ty"))).drop(*own_tile)
     return visits.where(window.contains(F.col("gx"), F.col("gy")))
 
 

@@ -14,91 +14,61 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trackdensity.functions.grid import Canvas, Window, box_pixel_window, box_tile_window
+from trackdensity.functions.grid import Canvas, Window, box_tile_window
 from trackdensity.functions.mercator import HALF_WORLD, project_parts
 from trackdensity.functions.palette import palette_entries
 from trackdensity.operators import pyramid as pyr
 from trackdensity.operators import rasterize as rz
 from trackdensity.operators import scale as sc
 from trackdensity.operators.geometry import extent_columns
-from trackdensity.session import target_partitions, work_folder
+from trackdensity.session import work_folder
 from trackdensity.sources.cells import cell_pixels, collapsed_pixels
 from trackdensity.sources.geoparquet import write_geoparquet
 from trackdensity.sources.images import geotiff_tile_writer, png_tile_writer
 from trackdensity.sources.pixelstore import read_pixel_store, write_pixel_store
+from trackdensity.sources.storage import exists, full_uri, read_text, remove_own, write_once, write_text
 from trackdensity.sources.tables import read_table, table_path
-from trackdensity.sources.tracks import (MERCATOR_CRS, normalize_columns, read_raw_tracks, read_tracks,
-                                         source_kind)
-from trackdensity.sources.wkb import decode_wkb, encode_wkb
+from trackdensity.sources.tracks import MERCATOR_CRS, projected_tracks, read_tracks, source_kind, with_row_id
+from trackdensity.sources.wkb import decode_wkb
 
 log = logging.getLogger(__name__)
 
 ATTRS = ["TrackId", "MMSI", "VesselGroup", "TrackStartTime", "TrackEndTime"]
 SHIPPED_BOX = (-174.0, 11.0, -60.0, 51.5)  # west, south, east, north of the shipped render extent
 DEFAULT_PALETTE = "deep_sea"
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode()))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    stream = fs.open(p)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+DONE_SCHEMA = "square_x int, square_y int, z int, tx int, ty int"
 
 
 # --- preprocess -------------------------------------------------------------------------------
 
-def preprocess_frame(raw: DataFrame) -> DataFrame:
-    """Raw WKB rows -> projected rows: 2-D little-endian WKB in metres plus its extent.
-
-    Parts and vertex order are kept; null stays null, an empty line stays empty and a
-    Point stays a Point.  Attributes pass through unchanged.
-    """
-    raw = normalize_columns(raw)
-    d = decode_wkb(raw, "geometry", keep=ATTRS)
-    d = d.select(*ATTRS, "geom_type", project_parts("parts").alias("parts"))
-    d = d.select(*ATTRS, "geom_type", "parts", *extent_columns("parts"))
-    enc = encode_wkb(d, parts="parts", kind="geom_type", out="geometry")
-    return enc.select(*ATTRS, "geometry", "xmin", "ymin", "xmax", "ymax")
-
-
-def preprocess(spark: SparkSession, src: str, dst: str) -> DataFrame:
-    """Raw track export (WKB Parquet, EPSG:4269) -> GeoParquet in EPSG:3857 under ``dst``.
+def preprocess(spark: SparkSession, src: str, dst: str, partitions: int | None = None) -> DataFrame:
+    """Tracks of any source kind -> GeoParquet in EPSG:3857 under ``dst``, with all attributes.
 
     Rows are clustered by location in the written files and each file's extent is kept
-    in ``dst/_extents``.  Returns the written table, read back.
+    in ``dst/_extents``.  ``partitions`` limits a trial run to the first so many source
+    files.  Returns the written table, read back.
     """
-    raw = read_raw_tracks(spark, src)
-    write_geoparquet(preprocess_frame(raw), dst, crs=MERCATOR_CRS)
-    _write_text(spark, os.path.join(dst, "_SUCCESS"), "")
+    write_geoparquet(projected_tracks(spark, src, partitions), dst, crs=MERCATOR_CRS)
     return spark.read.parquet(dst)
 
 
+def preprocess_all_sources(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The raw export and the projected tracks as one projected track table that names each row's source."""
+    folder = folder or work_folder(spark, "all-sources")
+    raw, projected = (projected_tracks(spark, table_path(data_dir, name)).withColumn("source", F.lit(name))
+                      for name in ("vessel_tracks", "mercator_tracks"))
+    write_geoparquet(raw.unionByName(projected, allowMissingColumns=True), folder, crs=MERCATOR_CRS)
+    return spark.read.parquet(folder).select("source", *ATTRS, "geometry", "n_vertices", "xmin", "ymin", "xmax", "ymax")
+
+
 def preprocess_tracks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The raw export preprocessed into projected, location-clustered GeoParquet (read back)."""
     folder = folder or work_folder(spark, "preprocess")
@@ -118,97 +88,110 @@ def write_geoparquet_roundtrip(spark: SparkSession, data_dir: str, folder: str |
 
 # --- render -----------------------------------------------------------------------------------
 
-def _window_tiles(spark: SparkSession, zoom: int, tx0: int, ty0: int, tx1: int, ty1: int) -> DataFrame:
-    cols = spark.range(tx0, tx1 + 1, numPartitions=max(1, min(target_partitions(spark), tx1 - tx0 + 1)))
-    t = cols.select(F.col("id").cast("int").alias("tx"), F.explode(F.sequence(F.lit(ty0), F.lit(ty1))).alias("ty"))
-    return t.select(F.lit(zoom).alias("z"), "tx", F.col("ty").cast("int").alias("ty"))
+def _drawing_squares(bbox: tuple, zoom: int, side: int) -> dict[tuple[int, int], list[tuple[int, int, int, int]]]:
+    """Tile windows (tx0, ty0, tx1, ty1) that cover a box, by the square of side x side tiles they lie in.
+
+    A box across the antimeridian (west > east) has columns at both ends of the map.
+    """
+    west, south, east, north = bbox
+    last = (1 << zoom) - 1
+    if west <= east:
+        tx0, ty0, tx1, ty1 = box_tile_window(west, south, east, north, zoom)
+        columns = [(tx0, tx1)]
+    else:
+        tx0, ty0, _, ty1 = box_tile_window(west, south, 180.0, north, zoom)
+        tx1 = box_tile_window(-180.0, south, east, north, zoom)[2]
+        columns = [(0, last)] if tx1 >= tx0 else [(0, tx1), (tx0, last)]
+    squares: dict[tuple[int, int], list[tuple[int, int, int, int]]] = {}
+    for left, right in columns:
+        for i in range(left // side, right // side + 1):
+            for j in range(ty0 // side, ty1 // side + 1):
+                squares.setdefault((i, j), []).append(
+                    (max(left, i * side), max(ty0, j * side), min(right, i * side + side - 1), min(ty1, j * side + side - 1)))
+    return squares
+
+
+def _reaching(window: Window, canvas: Canvas) -> Column:
+    """Tracks whose extent in metres comes within two pixels of a pixel window."""
+    pixel = 2 * HALF_WORLD / canvas.width
+    return ((F.col("xmax") >= -HALF_WORLD + (window.gx0 - 2) * pixel)
+            & (F.col("xmin") <= -HALF_WORLD + (window.gx1 + 3) * pixel)
+            & (F.col("ymin") <= HALF_WORLD - (window.gy0 - 2) * pixel)
+            & (F.col("ymax") >= HALF_WORLD - (window.gy1 + 3) * pixel))
 
 
 def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tuple = SHIPPED_BOX,
            tile_size: int = 1024, line_width: float = 1.0, category: str | None = "VesselGroup",
-           run_id: int = 0) -> DataFrame:
+           run_id: int = 0, density: bool = False, square_tiles: int = 256) -> DataFrame:
     """Render the tiles covering ``bbox`` at ``zoom`` into ``run_dir`` and return the run's pixels.
 
     A category column (when present in the input) gives per-category counts and overrides
-    ``line_width``; otherwise width 0 gives counts and a positive width anti-aliased coverage.
-    Re-running with the same parameters resumes: tiles with a done marker are skipped.
-    Different parameters for an existing run are rejected.  A box across the antimeridian
-    (west > east) is drawn side by side.
+    ``line_width``; otherwise width 0 gives counts and a positive width anti-aliased coverage:
+    the largest of any track, or with ``density`` the sum over tracks.
+
+    Tiles are drawn in squares of ``square_tiles`` a side, a multiple of 8.  A square's pixels are
+    stored before its done markers, and a run with the same parameters goes on with the squares
+    not yet marked.  Different parameters for an existing run are rejected.
     """
     params = {"src": src, "zoom": zoom, "bbox": list(bbox), "tile_size": tile_size, "line_width": line_width,
-              "category": category, "run_id": run_id}
+              "category": category, "run_id": run_id, "density": density, "square_tiles": square_tiles}
     ppath = os.path.join(run_dir, "params.json")
-    if _exists(spark, ppath):
-        recorded = json.loads(_read_text(spark, ppath))
+    if exists(spark, ppath):
+        recorded = json.loads(read_text(spark, ppath))
         if recorded != params:
             raise ValueError(f"run {run_dir} was recorded with different parameters: {recorded}")
     else:
-        _write_text(spark, ppath, json.dumps(params, sort_keys=True))
+        write_text(spark, ppath, json.dumps(params, sort_keys=True))
 
     kind = source_kind(spark, src)
-    columns = spark.read.parquet(src).columns if kind != "gpkg" else []
+    columns = read_tracks(spark, src)[0].columns if kind == "gpkg" else spark.read.parquet(src).columns
     use_cat = bool(category) and category in columns
     if category and not use_cat:
         log.warning("category column %s not in %s; rendering plain counts", category, src)
     if use_cat and line_width > 0:
         log.warning("category %s disables line width %s: rendering counts", category, line_width)
-    west, south, east, north = bbox
-    store = os.path.join(run_dir, "pixels")
-    for side in [bbox] if west <= east else [(west, south, 180.0, north), (-180.0, south, east, north)]:
-        canvas = Canvas.world(zoom, tile_size)
-        window = box_pixel_window(*side, zoom, tile_size)
-        tx0, ty0, tx1, ty1 = box_tile_window(*side, zoom)
-        pad = 2 * HALF_WORLD / canvas.width * 2  # metres; extents within two pixels of the window may draw
-        x0 = -HALF_WORLD + window.gx0 * 2 * HALF_WORLD / canvas.width - pad
-        x1 = -HALF_WORLD + (window.gx1 + 1) * 2 * HALF_WORLD / canvas.width + pad
-        y1 = HALF_WORLD - window.gy0 * 2 * HALF_WORLD / canvas.height + pad
-        y0 = HALF_WORLD - (window.gy1 + 1) * 2 * HALF_WORLD / canvas.height - pad
-        near = (F.col("xmax") >= x0) & (F.col("xmin") <= x1) & (F.col("ymax") >= y0) & (F.col("ymin") <= y1)
-        # Stored extents (as written by preprocess) let the scan skip files before any decoding.
-        stored_extent = kind == "geoparquet" and all(c in columns for c in ("xmin", "ymin", "xmax", "ymax"))
+    counts = use_cat or line_width == 0
+    # Stored extents (as written by preprocess) let the scan skip files before any decoding.
+    stored_extent = kind == "geoparquet" and all(c in columns for c in ("xmin", "ymin", "xmax", "ymax"))
+    canvas = Canvas.world(zoom, tile_size)
+
+    def pixels_of(tiles: tuple[int, int, int, int]) -> DataFrame:
+        tx0, ty0, tx1, ty1 = tiles
+        window = Window(tx0 * tile_size, ty0 * tile_size, (tx1 + 1) * tile_size - 1, (ty1 + 1) * tile_size - 1)
+        near = _reaching(window, canvas)
         tracks, crs = read_tracks(spark, src, keep=[category] if use_cat else [], render_input=True,
                                   where=near if stored_extent else None)
         if crs != MERCATOR_CRS:
             # Project, then recompute the extent in metres for the window test below.
             tracks = tracks.withColumn("parts", project_parts("parts")).drop("xmin", "ymin", "xmax", "ymax")
             tracks = tracks.select("*", *extent_columns("parts"))
-
         tracks = tracks.where(near)
-
-        done_path = os.path.join(run_dir, "done")
-        done = spark.read.parquet(done_path) if _exists(spark, done_path) else None
-        cat_col = F.col(category) if use_cat else F.lit(None).cast("string")
-        if use_cat or line_width == 0:
-            keep = [category] if use_cat else []
-            visits = rz.line_visits(tracks, canvas, window, keep).withColumn("VesselGroup", cat_col)
-            visits = _skip_done(visits, done, tile_size)
-            pixels = visits.groupBy("gx", "gy", "VesselGroup").agg(F.count(F.lit(1)).alias("value"))
+        if counts:
+            drawn = rz.rasterize_counts(tracks, canvas, window, category if use_cat else None)
+        elif density:
+            drawn = rz.rasterize_density(with_row_id(tracks), canvas, line_width, window)
         else:
-            hits = rz.coverage_hits(tracks, canvas, line_width, window)
-            hits = _skip_done(hits, done, tile_size)
-            pixels = hits.groupBy("gx", "gy").agg(F.max("coverage").alias("value")).withColumn(
-                "VesselGroup", F.lit(None).cast("string"))
-        pixels = pixels.select(F.lit(run_id).cast("bigint").alias("run_id"), F.lit(zoom).alias("z"), "gx", "gy",
-                               "VesselGroup", "value", F.lit(tile_size).alias("tile_size"))
-        write_pixel_store(pixels, store)
-        # Done markers only after the pixels are committed; empty tiles are marked too.
-        tiles = _window_tiles(spark, zoom, tx0, ty0, tx1, ty1)
-        if done is not None:
-            tiles = tiles.join(done.select("z", "tx", "ty"), ["z", "tx", "ty"], "left_anti")
-        tiles.write.mode("append").parquet(done_path)
-    value_type = T.LongType() if (use_cat or line_width == 0) else T.DoubleType()
-    return read_pixel_store(spark, store, value_type=value_type).where(F.col("run_id") == run_id).select(
-        "z", "gx", "gy", "VesselGroup", "value")
-
-
-def _skip_done(df: DataFrame, done: DataFrame | None, tile_size: int) -> DataFrame:
-    """Drop rows of tiles already marked done (before any aggregation, so their work is not redone)."""
-    if done is None:
-        return df
-    keyed = df.withColumn("_tx", F.floor(F.col("gx") / tile_size).cast("int")).withColumn(
-        "_ty", F.floor(F.col("gy") / tile_size).cast("int"))
-    d = done.select(F.col("tx").alias("_tx"), F.col("ty").alias("_ty")).distinct()
-    return keyed.join(d, ["_tx", "_ty"], "left_anti").drop("_tx", "_ty")
+            drawn = rz.rasterize_coverage(tracks, canvas, line_width, window)
+        group = F.col(f"`{category}`") if use_cat else F.lit(None)
+        return drawn.select("gx", "gy", group.cast("string").alias("VesselGroup"), "value")
+
+    store, done_path = os.path.join(run_dir, "pixels"), os.path.join(run_dir, "done")
+    finished = set()
+    if exists(spark, done_path):
+        done = spark.read.schema(DONE_SCHEMA).parquet(done_path)
+        finished = {(r.square_x, r.square_y) for r in done.select("square_x", "square_y").distinct().collect()}
+    for (i, j), windows in sorted(_drawing_squares(bbox, zoom, square_tiles).items()):
+        if (i, j) in finished:
+            continue
+        pixels = reduce(DataFrame.unionByName, map(pixels_of, windows)).select(
+            F.lit(run_id).cast("bigint").alias("run_id"), F.lit(zoom).alias("z"), "*", F.lit(tile_size).alias("tile_size"))
+        write_pixel_store(pixels, store, whole_blocks=True)
+        rows = [(i, j, tx0, tx1, ty0, ty1) for tx0, ty0, tx1, ty1 in windows]
+        tiles = spark.createDataFrame(rows, "square_x int, square_y int, tx0 int, tx1 int, ty0 int, ty1 int")
+        tiles = tiles.withColumn("tx", F.explode(F.sequence("tx0", "tx1"))).withColumn("ty", F.explode(F.sequence("ty0", "ty1")))
+        tiles.select("square_x", "square_y", F.lit(zoom).alias("z"), "tx", "ty").coalesce(1).write.mode("append").parquet(done_path)
+    return read_pixel_store(spark, store, value_type=T.LongType() if counts else T.DoubleType()).where(
+        F.col("run_id") == run_id).select("z", "gx", "gy", "VesselGroup", "value")
 
 
 def render_tiles(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -226,6 +209,14 @@ def render_coverage_tiles(spark: SparkSession, data_dir: str, run_dir: str | Non
     return out.select("z", "gx", "gy", "value")
 
 
+def render_density_tiles(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Mass-following density at zoom 10 over the shipped box: coverage at width 1/sqrt(2), summed over tracks."""
+    run_dir = run_dir or work_folder(spark, "render-density")
+    out = render(spark, table_path(data_dir, "mercator_tracks"), run_dir, zoom=10, bbox=SHIPPED_BOX,
+                 tile_size=1024, line_width=1 / math.sqrt(2), category=None, density=True)
+    return out.select("z", "gx", "gy", "value")
+
+
 def regional_render(spark: SparkSession, data_dir: str, box_id: int = 103, run_dir: str | None = None) -> DataFrame:
     """One named box rendered at zoom 10 with 256-pixel tiles straight from the raw lon/lat export."""
     from trackdensity.plans.tracks import named_box
@@ -264,9 +255,9 @@ def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None,
     """Finish every stored run: keep its done tiles, render the rest of its box, return the whole raster.
 
     ``requested`` (run_id -> parameters) makes the job refuse to resume a run whose
-    recorded parameters differ.  Runs sharing (zoom, tile size, category use) share one rasterisation, restricted to the
-    union window of their boxes; its visits meet each run's pending tiles through an
-    equi-join on (z, tx, ty), so finished tiles are never drawn again.  New pixels are
+    recorded parameters differ; so does a second call on a ``folder`` begun with others.
+    Runs sharing (zoom, tile size, category use) share one rasterisation of the tiles that any
+    of them still needs; its pixels then go to each run that needs their tile.  New pixels are
     written before their done markers.
     """
     from trackdensity.plans.stored import _done_tiles, run_box_tiles
@@ -276,6 +267,12 @@ def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None,
     folder = folder or work_folder(spark, "resume")
     cells, runs = read_table(spark, data_dir, "tile_cells"), read_table(spark, data_dir, "render_runs")
     check_resume_parameters(runs, requested or {})
+    recorded = json.dumps({r.run_id: [r[k] for k in RESUME_KEYS] for r in runs.orderBy("run_id").collect()})
+    ppath = os.path.join(folder, "params.json")
+    if not exists(spark, ppath):
+        write_text(spark, ppath, recorded)
+    elif read_text(spark, ppath) != recorded:
+        raise ValueError(f"{folder} was begun with other run parameters")
     runs = runs.withColumn("has_cat", F.col("category_column").isNotNull())
     done = _done_tiles(spark, data_dir, runs, cells)
     t_of = runs.select("run_id", F.col("tile_size").cast("bigint").alias("_T"))
@@ -295,36 +292,27 @@ def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None,
         t = int(s.tile_size)
         canvas = Canvas.world(int(s.z), t)
         window = Window(int(s.tx0) * t, int(s.ty0) * t, (int(s.tx1) + 1) * t - 1, (int(s.ty1) + 1) * t - 1)
-        # Only tracks whose extent reaches the window (padded by a pixel) can draw into it.
-        tw = 2 * HALF_WORLD / (1 << int(s.z))
-        pad = tw / t
-        near = ((F.col("xmax") >= -HALF_WORLD + int(s.tx0) * tw - pad)
-                & (F.col("xmin") <= -HALF_WORLD + (int(s.tx1) + 1) * tw + pad)
-                & (F.col("ymax") >= HALF_WORLD - (int(s.ty1) + 1) * tw - pad)
-                & (F.col("ymin") <= HALF_WORLD - int(s.ty0) * tw + pad))
-        visits = rz.line_visits(tracks.where(near), canvas, window, ["VesselGroup"])
-        visits = visits.withColumn("VesselGroup", F.col("VesselGroup") if s.has_cat else F.lit(None).cast("string"))
-        visits = visits.select("gx", "gy", "VesselGroup", F.lit(int(s.z)).alias("z"),
-                               F.floor(F.col("gx") / t).cast("int").alias("tx"), F.floor(F.col("gy") / t).cast("int").alias("ty"))
         these = pending.join(runs.where((F.col("zoom") == int(s.z)) & (F.col("tile_size") == t)
                                         & (F.col("has_cat") == bool(s.has_cat))).select("run_id"), "run_id", "left_semi")
-        joined = visits.join(these, ["z", "tx", "ty"])
-        parts.append(joined.groupBy("run_id", "z", "gx", "gy", "VesselGroup").agg(F.count(F.lit(1)).alias("value")))
+        visits = rz.line_visits(tracks.where(_reaching(window, canvas)), canvas, window, ["VesselGroup"], these, t)
+        visits = visits.withColumn("VesselGroup", F.col("VesselGroup") if s.has_cat else F.lit(None).cast("string"))
+        pixels = visits.groupBy("gx", "gy", "VesselGroup").agg(F.count(F.lit(1)).alias("value"))
+        parts.append(pixels.withColumns({"tx": F.floor(F.col("gx") / t).cast("int"), "ty": F.floor(F.col("gy") / t).cast("int")})
+                     .join(these, ["tx", "ty"]))
     schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("z", T.IntegerType()),
                            T.StructField("gx", T.LongType()), T.StructField("gy", T.LongType()),
                            T.StructField("VesselGroup", T.StringType()), T.StructField("value", T.LongType())])
     new = spark.createDataFrame([], schema)
     for p in parts:
         new = new.unionByName(p.select(*schema.fieldNames()))
-    new_path = os.path.join(folder, "pixels")
-    new.write.mode("errorifexists").parquet(new_path)
-    pending.write.mode("errorifexists").parquet(os.path.join(folder, "done"))
-    return kept.unionByName(spark.read.parquet(new_path).select(*schema.fieldNames()))
+    new = write_once(new, os.path.join(folder, "pixels"))
+    write_once(pending, os.path.join(folder, "done"))
+    return kept.unionByName(new)
 
 
 # --- post-process and images --------------------------------------------------------------------
 
-def _palette_entries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def named_palette(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     pal = read_table(spark, data_dir, "palettes").where(F.col("palette") == name)
     return palette_entries(pal).drop("palette")
 
@@ -370,7 +358,8 @@ def write_pngs(coloured: DataFrame, root: str, background: tuple[int, int, int])
         "run_id", "z", F.floor(F.col("gx") / t).cast("int").alias("tx"), F.floor(F.col("gy") / t).cast("int").alias("ty"),
         F.col("tile_size").cast("int").alias("tile_size"),
         ((F.col("gy") % t) * t + F.col("gx") % t).cast("int").alias("pix"), rgba.alias("rgba"))
-    return tiles.groupBy("run_id", "z", "tx", "ty").applyInArrow(png_tile_writer(root, background), PNG_SCHEMA)
+    return tiles.groupBy("run_id", "z", "tx", "ty").applyInArrow(
+        png_tile_writer(full_uri(coloured.sparkSession, root), background), PNG_SCHEMA)
 
 
 def png_tiles(spark: SparkSession, data_dir: str, folder: str | None = None, palette: str = DEFAULT_PALETTE) -> DataFrame:
@@ -380,10 +369,9 @@ def png_tiles(spark: SparkSession, data_dir: str, folder: str | None = None, pal
     base = collapsed_pixels(cells, runs, base_only=True)
     scales = sc.with_default_scale(sc.robust_max(base, ["run_id"]), runs.select("run_id"), ["run_id"])
     px = base.join(runs.select("run_id", "tile_size"), "run_id")
-    entries = _palette_entries(spark, data_dir, palette)
+    entries = named_palette(spark, data_dir, palette)
     out = write_pngs(_colour_pixels(px, scales, entries, ["run_id"]), folder, background_colour(entries))
-    out.write.mode("errorifexists").parquet(os.path.join(folder, "_tiles"))
-    return spark.read.parquet(os.path.join(folder, "_tiles"))
+    return write_once(out, os.path.join(folder, "_tiles"))
 
 
 def write_geotiffs(pixels: DataFrame, root: str) -> DataFrame:
@@ -393,7 +381,8 @@ def write_geotiffs(pixels: DataFrame, root: str) -> DataFrame:
         "run_id", "z", F.floor(F.col("gx") / t).cast("int").alias("tx"), F.floor(F.col("gy") / t).cast("int").alias("ty"),
         "tile_size", (F.col("gx") % t).cast("int").alias("col"), (F.col("gy") % t).cast("int").alias("row"),
         F.col("VesselGroup").alias("category"), "value")
-    return tiles.groupBy("run_id", "z", "tx", "ty").applyInArrow(geotiff_tile_writer(root), TIFF_SCHEMA)
+    return tiles.groupBy("run_id", "z", "tx", "ty").applyInArrow(
+        geotiff_tile_writer(full_uri(pixels.sparkSession, root)), TIFF_SCHEMA)
 
 
 def export_geotiffs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -402,8 +391,7 @@ def export_geotiffs(spark: SparkSession, data_dir: str, folder: str | None = Non
     cells, runs = read_table(spark, data_dir, "tile_cells"), read_table(spark, data_dir, "render_runs")
     px = cell_pixels(cells, runs, base_only=True).join(runs.select("run_id", "tile_size"), "run_id")
     out = write_geotiffs(px, folder)
-    out.write.mode("errorifexists").parquet(os.path.join(folder, "_bands"))
-    return spark.read.parquet(os.path.join(folder, "_bands"))
+    return write_once(out, os.path.join(folder, "_bands"))
 
 
 def post_process(spark: SparkSession, base: DataFrame, tile_sizes: DataFrame, levels_of: DataFrame, out_dir: str,
@@ -411,10 +399,17 @@ def post_process(spark: SparkSession, base: DataFrame, tile_sizes: DataFrame, le
     """Pyramid, per-level p98 scale and PNGs for base pixels (run_id, z, gx, gy, value).
 
     ``tile_sizes`` gives each run's tile size, ``levels_of`` every (run_id, z) level that
-    must get a scale.  Every level is written under ``out_dir/levels`` as it is built.
+    must get a scale.  Every level is written under ``out_dir/levels`` as it is built; without
+    ``keep_levels`` only the base stays there.  ``cogs`` are category pixels to export as
+    GeoTIFFs.  A stopped call can be repeated: what it had finished is kept.
     """
-    levels_dir = os.path.join(out_dir, "levels")
-    levels = pyr.build_pyramid_stored(base, ["run_id"], levels_dir)
+    tiles_path, bands_path = os.path.join(out_dir, "_tiles"), os.path.join(out_dir, "_bands")
+    if cogs is not None:
+        write_once(write_geotiffs(cogs, os.path.join(out_dir, "images")), bands_path)
+    if exists(spark, tiles_path):
+        return spark.read.parquet(tiles_path)
+    passing = None if keep_levels else work_folder(spark, "levels")
+    levels = pyr.build_pyramid_stored(base, ["run_id"], os.path.join(out_dir, "levels"), derived_folder=passing)
     scales = sc.with_default_scale(sc.robust_max(levels, ["run_id", "z"]), levels_of, ["run_id", "z"])
     px = levels.join(tile_sizes, "run_id")
     pngs = write_pngs(_colour_pixels(px, scales, entries, ["run_id", "z"]), os.path.join(out_dir, "images"),
@@ -425,23 +420,50 @@ def post_process(spark: SparkSession, base: DataFrame, tile_sizes: DataFrame, le
         F.count(F.lit(1)).alias("occupied"), F.sum("value").alias("total"))
     out = pngs.select("run_id", "z", "tx", "ty", "path").join(stats, ["run_id", "z", "tx", "ty"]).join(
         scales.select("run_id", "z", "scale_max"), ["run_id", "z"])
-    tiles_path = os.path.join(out_dir, "_tiles")
-    out.select("run_id", "z", "tx", "ty", "path", "scale_max", "occupied", "total").write.mode("overwrite").parquet(tiles_path)
-    if cogs is not None:
-        write_geotiffs(cogs, os.path.join(out_dir, "images")).write.mode("overwrite").parquet(os.path.join(out_dir, "_bands"))
-    if not keep_levels:
-        _drop_derived_levels(spark, levels_dir)
-    return spark.read.parquet(tiles_path)
+    tiles = write_once(out.select("run_id", "z", "tx", "ty", "path", "scale_max", "occupied", "total"), tiles_path)
+    if passing is not None and exists(spark, passing):
+        remove_own(spark, passing)
+    return tiles
+
 
+def post_process_folders(spark: SparkSession, run_dirs: list[str], entries: DataFrame, out_dir: str,
+                         base_zoom: int | None = None, geotiffs: bool = True, keep_levels: bool = False) -> DataFrame:
+    """Post-process the runs that :func:`render` left in ``run_dirs``; list every raster and image that stays.
 
-def _drop_derived_levels(spark: SparkSession, levels_dir: str) -> None:
-    """Delete the coarser levels this call wrote (step >= 1), keeping the base level."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(levels_dir)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("step=") and name != "step=0":
-            fs.delete(st.getPath(), True)
+    Zoom and tile size come from each folder's recorded parameters.  A ``base_zoom`` below a
+    run's own zoom starts from that coarser level.  Returns run_id, kind (raster, tiff or
+    png), z, tx, ty, path under ``out_dir/images/<run_id>``, the tile's total and a PNG's scale_max.
+    """
+    by_category, settings = [], []
+    for run_dir in run_dirs:
+        params = json.loads(read_text(spark, os.path.join(run_dir, "params.json")))
+        zoom = params["zoom"] if base_zoom is None else base_zoom
+        if zoom > params["zoom"]:
+            raise ValueError(f"{run_dir} was rendered at zoom {params['zoom']}, below {zoom}")
+        px = read_pixel_store(spark, os.path.join(run_dir, "pixels"), z=params["zoom"])
+        px = px.select("run_id", F.lit(zoom).alias("z"), "VesselGroup", "value", "tile_size",
+                       *(F.shiftright(c, params["zoom"] - zoom).alias(c) for c in ("gx", "gy")))
+        if zoom < params["zoom"]:
+            px = px.groupBy("run_id", "z", "gx", "gy", "VesselGroup", "tile_size").agg(F.sum("value").alias("value"))
+        by_category.append(px)
+        settings.append((params["run_id"], zoom, params["tile_size"]))
+    pixels = reduce(DataFrame.unionByName, by_category)
+    runs = spark.createDataFrame(settings, "run_id long, zoom int, tile_size int")
+    base = pixels.groupBy("run_id", "z", "gx", "gy").agg(F.sum("value").alias("value"))
+    levels_of = runs.select("run_id", F.explode(F.sequence(F.lit(0), "zoom")).alias("z"))
+    tiles = post_process(spark, base, runs.select("run_id", "tile_size"), levels_of, out_dir, entries, keep_levels,
+                         pixels if geotiffs else None)
+    none = F.lit(None)
+    rasters = tiles if keep_levels else tiles.join(runs.select("run_id", F.col("zoom").alias("z")), ["run_id", "z"], "left_semi")
+    key = ["run_id", "z", "tx", "ty"]
+    out = tiles.where("total > 0").select(*key, F.lit("png").alias("kind"), "path", "total", "scale_max").unionByName(
+        rasters.where("total > 0").select(*key, F.lit("raster").alias("kind"), none.cast("string").alias("path"), "total",
+                                          none.cast("double").alias("scale_max")))
+    if geotiffs:
+        bands = spark.read.parquet(os.path.join(out_dir, "_bands")).groupBy(*key, "path").agg(F.sum("total").alias("total"))
+        out = out.unionByName(bands.where("total > 0").select(*key, F.lit("tiff").alias("kind"), "path", "total",
+                                                              none.cast("double").alias("scale_max")))
+    return out.select("run_id", "kind", "z", "tx", "ty", "path", "total", "scale_max")
 
 
 def post_process_run(spark: SparkSession, data_dir: str, folder: str | None = None, keep_levels: bool = True,
@@ -455,7 +477,7 @@ def post_process_run(spark: SparkSession, data_dir: str, folder: str | None = No
     if cogs:
         tiffs = cell_pixels(cells, runs, base_only=True).join(runs.select("run_id", "tile_size"), "run_id")
     return post_process(spark, base, runs.select("run_id", "tile_size"), levels_of, folder,
-                        _palette_entries(spark, data_dir, palette), keep_levels, tiffs)
+                        named_palette(spark, data_dir, palette), keep_levels, tiffs)
 
 
 # --- the chained pipeline -------------------------------------------------------------------------
@@ -465,26 +487,18 @@ def density_maps(spark: SparkSession, raw_path: str, palettes_path: str, out_dir
                  palette: str = DEFAULT_PALETTE) -> DataFrame:
     """Raw export -> projected tracks -> base rasters -> pyramid and coloured tiles, under ``out_dir``.
 
-    Each stage leaves a ``_SUCCESS`` marker; re-running after a stop skips finished stages,
-    and the render stage resumes tile by tile from its done markers.
+    Re-running after a stop skips what is finished: the track table, squares of tiles of the
+    render, and levels of the pyramid.
     """
-    tracks_dir = os.path.join(out_dir, "tracks")
-    if not _exists(spark, os.path.join(tracks_dir, "_SUCCESS")):
+    tracks_dir, run_dir, post_dir = (os.path.join(out_dir, name) for name in ("tracks", "run", "post"))
+    if not exists(spark, tracks_dir):
         preprocess(spark, raw_path, tracks_dir)
-    run_dir = os.path.join(out_dir, "run")
-    if not _exists(spark, os.path.join(run_dir, "_SUCCESS")):
-        render(spark, tracks_dir, run_dir, zoom=zoom, bbox=bbox, tile_size=tile_size, line_width=1.0,
-               category=category)
-        _write_text(spark, os.path.join(run_dir, "_SUCCESS"), "")
-    post_dir = os.path.join(out_dir, "post")
-    if _exists(spark, os.path.join(post_dir, "_tiles", "_SUCCESS")):
-        return spark.read.parquet(os.path.join(post_dir, "_tiles"))
-    store = read_pixel_store(spark, os.path.join(run_dir, "pixels"))
-    base = store.groupBy("run_id", "z", "gx", "gy").agg(F.sum("value").alias("value"))
-    sizes = store.select("run_id", "tile_size").distinct()
-    levels_of = sizes.select("run_id", F.explode(F.sequence(F.lit(0), F.lit(zoom))).alias("z"))
+    store = render(spark, tracks_dir, run_dir, zoom=zoom, bbox=bbox, tile_size=tile_size, line_width=1.0, category=category)
+    base = store.groupBy(F.lit(0).cast("bigint").alias("run_id"), "z", "gx", "gy").agg(F.sum("value").alias("value"))
+    runs = spark.createDataFrame([(0, tile_size)], "run_id long, tile_size int")
+    levels_of = runs.select("run_id", F.explode(F.sequence(F.lit(0), F.lit(zoom))).alias("z"))
     pal = spark.read.parquet(palettes_path).where(F.col("palette") == palette)
-    return post_process(spark, base, sizes, levels_of, post_dir, palette_entries(pal).drop("palette"))
+    return post_process(spark, base, runs, levels_of, post_dir, palette_entries(pal).drop("palette"))
 
 
 def density_maps_end_to_end(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -538,24 +538,21 @@ DENSE_SCHEMA = T.StructType([
 def _dense_tile(table: pa.Table) -> pa.Table:
     """One tile's cells -> one north-up dense array per category band (runs on an executor)."""
     t = int(table.column("tile_size")[0].as_py())
-    cats = table.column("VesselGroup").to_pylist()
-    ys = table.column("y").to_numpy()
-    xs = table.column("x").to_numpy()
+    cats = table.column("VesselGroup").combine_chunks().dictionary_encode(null_encoding="encode")
+    names, codes = cats.dictionary.to_pylist(), cats.indices.to_numpy()
     vals = table.column("counts").to_numpy().astype(np.int64)
-    positive = sorted({c for c, v in zip(cats, vals) if v > 0 and c is not None})
-    if any(c is None and v > 0 for c, v in zip(cats, vals)):
-        positive.append(None)
+    pixel = (t - 1 - table.column("y").to_numpy().astype(np.int64)) * t + table.column("x").to_numpy()
+    used = sorted(np.unique(codes[vals > 0]), key=lambda i: (names[i] is None, names[i] or ""))
     key = [table.column(k)[0].as_py() for k in ("run_id", "z", "tx", "ty")]
     out = {k: [] for k in ("run_id", "z", "tx", "ty", "band", "category", "values")}
-    cat_arr = np.array(cats, dtype=object)
-    for band, cat in enumerate(positive, start=1):
-        sel = np.array([c is None for c in cats]) if cat is None else (cat_arr == cat)
+    for band, code in enumerate(used, start=1):
+        of_band = codes == code
         dense = np.zeros(t * t, dtype=np.int64)
-        dense[(t - 1 - ys[sel]) * t + xs[sel]] = vals[sel]
+        dense[pixel[of_band]] = vals[of_band]
         for k, v in zip(("run_id", "z", "tx", "ty"), key):
             out[k].append(v)
         out["band"].append(band)
-        out["category"].append(cat)
+        out["category"].append(names[code])
         out["values"].append(dense)
     return pa.table({
         "run_id": pa.array(out["run_id"], pa.int64()), "z": pa.array(out["z"], pa.int32()),

@@ -223,7 +223,7 @@ def take_partitions(spark: SparkSession, data_dir: str, n: int = 3, key: str = "
     return df.join(F.broadcast(first), key, "left_semi").select("TrackId", key)
 
 
-def _box_rects(boxes: DataFrame) -> DataFrame:
+def box_rectangles(boxes: DataFrame) -> DataFrame:
     """Projected metre rectangles of lon/lat boxes; a box across the antimeridian gives two."""
     from trackdensity.functions.mercator import lat_to_y, lon_to_x
 
@@ -238,7 +238,7 @@ def _box_rects(boxes: DataFrame) -> DataFrame:
                     lon_to_x(F.col("_s.e")).alias("bx1"), lat_to_y("north").alias("by1"))
 
 
-def _coarse_cells(df: DataFrame, x0: str, y0: str, x1: str, y1: str, zoom: int = 4) -> DataFrame:
+def coarse_cells(df: DataFrame, x0: str, y0: str, x1: str, y1: str, zoom: int = 4) -> DataFrame:
     """Coarse tiles (widened by one) touched by metre rectangles: an equi-join key for rectangle overlap."""
     n = 1 << zoom
 
@@ -254,9 +254,9 @@ def _coarse_cells(df: DataFrame, x0: str, y0: str, x1: str, y1: str, zoom: int =
 def overlapping_partitions(spark: SparkSession, data_dir: str, key: str = "VesselGroup") -> DataFrame:
     """Which partitions each named box needs, from partition extents alone (edges touching count)."""
     ext = partition_extents(spark, data_dir, key).where(F.col("xmin").isNotNull())
-    rects = _box_rects(read_table(spark, data_dir, "map_boxes"))
-    e = _coarse_cells(ext, "xmin", "ymin", "xmax", "ymax")
-    r = _coarse_cells(rects, "bx0", "by0", "bx1", "by1")
+    rects = box_rectangles(read_table(spark, data_dir, "map_boxes"))
+    e = coarse_cells(ext, "xmin", "ymin", "xmax", "ymax")
+    r = coarse_cells(rects, "bx0", "by0", "bx1", "by1")
     j = e.join(r, ["cx", "cy"])
     hit = (F.col("xmin") <= F.col("bx1")) & (F.col("xmax") >= F.col("bx0")) & (F.col("ymin") <= F.col("by1")) \
         & (F.col("ymax") >= F.col("by0"))
@@ -294,8 +294,7 @@ def tracks_per_tile(spark: SparkSession, data_dir: str, zoom: int = 7) -> DataFr
 def approx_vessels_per_tile(spark: SparkSession, data_dir: str, zoom: int = 10, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct vessels per zoom-10 tile over the raw export (HyperLogLog++ sketches)."""
     d = raw_tracks(spark, data_dir, ["MMSI"]).select("MMSI", "geom_type", project_parts("parts").alias("parts"))
-    d = with_row_id(d)
-    pairs = track_tiles(d, zoom, ["row_id", "MMSI"])
+    pairs = track_tiles(d, zoom, ["MMSI"])
     return pairs.groupBy("tx", "ty").agg(F.approx_count_distinct("MMSI", rsd).alias("vessels"))
 
 

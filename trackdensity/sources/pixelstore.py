@@ -19,16 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackdensity.session import work_folder
+from trackdensity.sources.storage import remove_own
 
 PARTITIONS = ["run_id", "z", "block"]
 
 
-def _has_data(spark: SparkSession, folder: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
-
-
 def _has_files(spark: SparkSession, folder: str) -> bool:
     """True when the folder holds at least one data file below it."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
@@ -51,37 +46,36 @@ def with_tile_columns(px: DataFrame, block_tiles: int) -> DataFrame:
                                                    F.floor(F.col("ty") / block_tiles)))
 
 
-def write_pixel_store(px: DataFrame, folder: str, block_tiles: int = 8) -> None:
-    """Write (run_id, z, gx, gy, VesselGroup, value, tile_size) rows, replacing only the tiles present."""
+def write_pixel_store(px: DataFrame, folder: str, block_tiles: int = 8, whole_blocks: bool = False) -> None:
+    """Write (run_id, z, gx, gy, VesselGroup, value, tile_size) rows, replacing only the tiles present.
+
+    With ``whole_blocks`` the caller vouches that ``px`` has all pixels of every block it
+    touches, which then needs no look at what is stored.
+    """
     spark = px.sparkSession
-    rows = with_tile_columns(px, block_tiles).select(
-        "run_id", "z", "block", "tx", "ty", "gx", "gy", "VesselGroup", "value", "tile_size")
+    columns = ["run_id", "z", "gx", "gy", "VesselGroup", "value", "tile_size"]
+    rows = px.select(*columns)
     stage_dir = None
-    if _has_data(spark, folder):
+    if not whole_blocks and _has_files(spark, folder):
         stage_dir = work_folder(spark, "pixel-stage")
-        staged = os.path.join(stage_dir, "blocks")
-        rows.write.mode("errorifexists").parquet(staged)
+        staged, merged = os.path.join(stage_dir, "blocks"), os.path.join(stage_dir, "merged")
+        with_tile_columns(rows, block_tiles).write.parquet(staged)
         new = spark.read.parquet(staged)
         old = read_pixel_store(spark, folder)
         touched = new.select(*PARTITIONS).distinct()
         rewritten = new.select("run_id", "z", "tx", "ty").distinct()
         kept = old.join(touched, PARTITIONS, "left_semi").join(rewritten, ["run_id", "z", "tx", "ty"], "left_anti")
-        merged_path = os.path.join(os.path.dirname(staged), "merged")
-        new.unionByName(kept.select(*new.columns)).write.mode("errorifexists").parquet(merged_path)
-        rows = spark.read.parquet(merged_path)
+        new.select(*columns).unionByName(kept.select(*columns)).write.parquet(merged)
+        rows = spark.read.parquet(merged)
     # One task per group of whole tiles: a tile holds at most tile_size^2 pixels per category,
-    # so tasks stay bounded and each writes one file per block it touches.
-    laid = rows.repartition("run_id", "z", "tx", "ty")
-    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*PARTITIONS).parquet(folder))
+    # so tasks stay bounded and each writes one file per block it touches.  Tile and block are
+    # worked out after the exchange, which carries only the pixels.
+    tile = [F.floor(F.col(c) / F.col("tile_size")) for c in ("gx", "gy")]
+    laid = with_tile_columns(rows.repartition("run_id", "z", *tile), block_tiles)
+    (laid.select(*PARTITIONS, "tx", "ty", "gx", "gy", "VesselGroup", "value", "tile_size")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(folder))
     if stage_dir is not None:
-        _remove_own_folder(spark, stage_dir)
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this module created in the same call (never a caller's path)."""
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark._jsc.hadoopConfiguration()).delete(p, True)
+        remove_own(spark, stage_dir)
 
 
 def store_schema(value_type: T.DataType = T.LongType()) -> T.StructType:

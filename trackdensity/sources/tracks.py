@@ -19,7 +19,9 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackdensity.sources.wkb import decode_wkb
+from trackdensity.functions.mercator import project_parts
+from trackdensity.operators.geometry import extent_columns
+from trackdensity.sources.wkb import DECODED_FIELDS, decode_wkb, encode_wkb
 
 log = logging.getLogger(__name__)
 
@@ -87,11 +89,9 @@ def read_geoparquet(spark: SparkSession, path: str, keep: list[str] | None = Non
     return decode_wkb(df, column, keep=keep), crs
 
 
-def read_raw_tracks(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """The raw WKB export, read with its declared schema."""
-    from trackdensity.sources.tables import RAW_TRACKS_SCHEMA
-
-    return spark.read.schema(schema or RAW_TRACKS_SCHEMA).parquet(path)
+def read_raw_tracks(spark: SparkSession, path: str) -> DataFrame:
+    """The raw WKB export with every column that it has."""
+    return spark.read.parquet(path)
 
 
 def source_kind(spark: SparkSession, path: str) -> str:
@@ -128,6 +128,53 @@ def read_tracks(spark: SparkSession, path: str, keep: list[str] | None = None,
     return df, crs
 
 
+def projected_tracks(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Tracks of any source kind in EPSG:3857 with all their attributes; see :func:`project_rows`.
+
+    ``partitions`` limits a trial run to the first so many files of a Parquet source.
+    """
+    kind = source_kind(spark, path)
+    if kind == "gpkg":
+        from trackdensity.sources.gpkg import read_gpkg
+
+        decoded, crs = read_gpkg(spark, path)
+        known = {f.name for f in DECODED_FIELDS}
+        return _projected(decoded, [c for c in decoded.columns if c not in known], crs)
+    rows = spark.read.parquet(path)
+    if partitions is not None:
+        rows = spark.read.schema(rows.schema).parquet(*sorted(rows.inputFiles())[:partitions])
+    column, crs = geo_crs(geo_metadata(spark, path)) if kind == "geoparquet" else ("Shape", RAW_CRS)
+    return project_rows(rows, column, crs)
+
+
+def project_rows(rows: DataFrame, column: str = "Shape", crs: int | None = RAW_CRS) -> DataFrame:
+    """Rows with WKB in ``column`` -> all attributes, ``geometry`` (2-D little-endian WKB in metres),
+    ``n_vertices`` and the extent.
+
+    Parts and vertex order are kept; null stays null, an empty line stays empty and a Point
+    stays a Point.  Attributes pass through unchanged; columns named like the computed ones,
+    and the exporter's bounding box, give way to them.
+    """
+    computed = {column, "geometry", "Shape_bbox", "n_vertices", "xmin", "ymin", "xmax", "ymax"}
+    attributes = [c for c in rows.columns if c not in computed]
+    # One struct holds the attributes, so that none can clash with a decoded field.
+    held = [F.struct(*(F.col(f"`{c}`") for c in attributes)).alias("attributes")] if attributes else []
+    decoded = decode_wkb(rows.select(*held, F.col(f"`{column}`").alias("_wkb")), "_wkb")
+    out = _projected(decoded, ["attributes"] if attributes else [], crs)
+    return out.select(*(F.col("attributes").getField(c).alias(c) for c in attributes),
+                      *(c for c in out.columns if c != "attributes"))
+
+
+def _projected(decoded: DataFrame, keep: list[str], crs: int | None) -> DataFrame:
+    if crs not in (MERCATOR_CRS, RAW_CRS, 4326):
+        raise ValueError(f"cannot project from EPSG:{crs}; longitude and latitude or EPSG:3857 are needed")
+    if crs != MERCATOR_CRS:
+        decoded = decoded.withColumn("parts", project_parts("parts"))
+        decoded = decoded.select(*keep, "geom_type", "parts", "n_vertices", *extent_columns("parts"))
+    out = encode_wkb(decoded.select(*keep, "n_vertices", "xmin", "ymin", "xmax", "ymax", "geom_type", "parts"))
+    return out.select(*keep, "geometry", "n_vertices", "xmin", "ymin", "xmax", "ymax")
+
+
 def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
     """Tag each input row, so repeated rows stay distinct through later aggregates."""
     return df.withColumn(name, F.monotonically_increasing_id())
