@@ -47,7 +47,8 @@ def test_sampled_scale_within_bounds(spark, sf0001):
 
     cells = spark.read.parquet(os.path.join(sf0001, "tile_cells.parquet"))
     runs = spark.read.parquet(os.path.join(sf0001, "render_runs.parquet"))
-    lv = pyr.pyramid_single_pass(collapsed_pixels(cells, runs, base_only=True), ["run_id"])
+    lv = pyr.build_pyramid_stored(collapsed_pixels(cells, runs, base_only=True), ["run_id"],
+                                  work_folder(spark, "test-levels"))
     bounds = {(r.run_id, r.z): (r.p90, r.mx) for r in lv.groupBy("run_id", "z").agg(
         F.percentile("value", 0.9).alias("p90"), F.max("value").alias("mx")).collect()}
     got = stored.sampled_robust_max(spark, sf0001).collect()

@@ -123,7 +123,8 @@ BUILD_PYRAMID_SQL = STORED_PIXELS_CTE + "SELECT run_id, z, gx, gy, VesselGroup,
 def level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total count and positive pixels per run, level and category: equal totals prove the pyramid."""
     cells, runs = _tables(spark, data_dir)
-    lv = pyr.pyramid_single_pass(cell_pixels(cells, runs, base_only=True), ["run_id", "VesselGroup"])
+    lv = pyr.build_pyramid_stored(cell_pixels(cells, runs, base_only=True), ["run_id", "VesselGroup"],
+                                  work_folder(spark, "levels"))
     return lv.groupBy("run_id", "z", "VesselGroup").agg(
         F.sum("value").alias("total"), F.count(F.lit(1)).alias("pixels"))
 
@@ -137,7 +138,7 @@ def global_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest band-summed pixel value and the total of every pyramid level of each run."""
     cells, runs = _tables(spark, data_dir)
     base = collapsed_pixels(cells, runs, base_only=True)
-    lv = pyr.pyramid_single_pass(base, ["run_id"])
+    lv = pyr.build_pyramid_stored(base, ["run_id"], work_folder(spark, "levels"))
     stats = lv.groupBy("run_id", "z").agg(F.max("value").alias("m"), F.sum("value").alias("t"))
     out = _run_levels(runs).join(stats, ["run_id", "z"], "left")
     return out.select("run_id", "z", F.coalesce(F.col("m").cast("double"), F.lit(1.0)).alias("max_value"),
@@ -296,7 +297,7 @@ def sampled_robust_max(spark: SparkSession, data_dir: str, n_tiles: int = 200, m
     """
     cells, runs = _tables(spark, data_dir)
     base = collapsed_pixels(cells, runs, base_only=True)
-    lv = pyr.pyramid_single_pass(base, ["run_id"]).join(
+    lv = pyr.build_pyramid_stored(base, ["run_id"], work_folder(spark, "levels")).join(
         runs.select("run_id", F.col("tile_size").cast("bigint").alias("T")), "run_id")
     lv = lv.withColumn("tx", F.floor(F.col("gx") / F.col("T")).cast("int")).withColumn(
         "ty", F.floor(F.col("gy") / F.col("T")).cast("int"))
@@ -576,7 +577,7 @@ def level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied and total tiles per pyramid level of each run, within the run's box."""
     cells, runs = _tables(spark, data_dir)
     base = collapsed_pixels(cells, runs, base_only=True)
-    lv = pyr.pyramid_single_pass(base, ["run_id"]).join(
+    lv = pyr.build_pyramid_stored(base, ["run_id"], work_folder(spark, "levels")).join(
         runs.select("run_id", F.col("tile_size").cast("bigint").alias("T")), "run_id")
     occ = lv.select("run_id", "z", F.floor(F.col("gx") / F.col("T")).alias("tx"),
                     F.floor(F.col("gy") / F.col("T")).alias("ty")).distinct().groupBy("run_id", "z").agg(
@@ -743,7 +744,7 @@ def level_tile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run, pyramid level and tile: total count, busiest pixel and positive pixels (categories summed)."""
     cells, runs = _tables(spark, data_dir)
     base = collapsed_pixels(cells, runs, base_only=True)
-    lv = pyr.pyramid_single_pass(base, ["run_id"]).join(
+    lv = pyr.build_pyramid_stored(base, ["run_id"], work_folder(spark, "levels")).join(
         runs.select("run_id", F.col("tile_size").cast("bigint").alias("T")), "run_id")
     return lv.groupBy("run_id", "z", F.floor(F.col("gx") / F.col("T")).cast("int").alias("tx"),
                       F.floor(F.col("gy") / F.col("T")).cast("int").alias("ty")).agg(
