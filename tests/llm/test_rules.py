@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -29,3 +30,13 @@ def test_keeps_prose_and_rejects_junk(documents, prose):
     assert all(found[k]["kept"] for k in clean) and not any(found[k]["kept"] for k in [*junk, *short])
     assert all(found[k]["base_failed"] for k in short) and not any(found[k]["base_failed"] for k in [*clean, *junk])
     assert judge_quality(documents([])).count() == 0
+
+
+def test_few_distinct_words_count_against_a_text_of_any_length(documents, prose):
+    draw = random.Random(2)
+    words = sorted({w for t in prose.values() for w in t.split()})
+    shuffled = {300 + k: " ".join(draw.choices(words[:100], k=n)) for k, n in enumerate([1500, 1999, 2000, 2500, 9000])}
+    varied = {400 + k: " ".join(draw.choices(words, k=n)) for k, n in enumerate([1500, 2500, 9000])}
+    found = {r["doc_id"]: r for r in judge_quality(documents({**prose, **shuffled, **varied})).collect()}
+    assert not any(found[k]["base_failed"] or found[k]["kept"] for k in shuffled)
+    assert all(found[k]["kept"] for k in [*prose, *varied])

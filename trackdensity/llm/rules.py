@@ -20,6 +20,7 @@ from trackdensity.llm.tables import read_table, saved
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_lines", "n_letters", "n_upper", "n_marks", "n_distinct"]
+VARIETY_WINDOW = 1000  # a longer text repeats more of its words, so distinct words are counted per so many
 SYMBOLS = b"#*$%&|<>"
 MARKS = b"!?"
 LETTERS = string.ascii_letters.encode()
@@ -47,13 +48,23 @@ def repeated_words(numbers: np.ndarray, window: int = 8) -> int:
     return int((np.cumsum(inside[:-1]) > 0).sum())
 
 
+def distinct_words(numbers: np.ndarray, window: int = VARIETY_WINDOW) -> int:
+    """Distinct words per ``window`` words, averaged over the whole text; the last window ends with the text."""
+    last = max(0, len(numbers) - window)
+    starts = [*range(0, last, window), last]
+    return round(sum(len(np.unique(numbers[k:k + window])) for k in starts) / len(starts))
+
+
 def share(chars: bytes, text: bytes) -> int:
     """How many bytes of ``text`` are among ``chars``."""
     return len(text) - len(text.translate(None, chars))
 
 
 def counts(text: bytes | None) -> tuple[int, ...]:
-    """The numbers named in ``COUNTS`` for one text; letters and capitals count A to Z only."""
+    """The numbers named in ``COUNTS`` for one text.
+
+    Letters and capitals count A to Z only; ``n_distinct`` is the average per ``VARIETY_WINDOW`` words.
+    """
     text = text or b""
     words = text.split()
     numbers: dict[bytes, int] = {}
@@ -61,7 +72,7 @@ def counts(text: bytes | None) -> tuple[int, ...]:
     lines = [line for line in text.split(b"\n") if line.strip()]
     joined = b"".join(words)
     return (len(words), len(joined) - share(CONTINUATION, joined), share(SYMBOLS, text), len(lines) - len(set(lines)),
-            repeated_words(named), len(lines), share(LETTERS, text), share(CAPITALS, text), share(MARKS, text), len(numbers))
+            repeated_words(named), len(lines), share(LETTERS, text), share(CAPITALS, text), share(MARKS, text), distinct_words(named))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -85,7 +96,8 @@ def votes() -> dict[str, Column]:
     per = lambda a, b: F.col(a) / F.nullif(F.col(b), F.lit(0))
     symbols, marks, length = per("n_symbols", "n_words"), per("n_marks", "n_words"), per("word_chars", "n_words")
     repeats, lines = per("n_repeat_words", "n_words"), per("n_dup_lines", "n_lines")
-    capitals, variety = per("n_upper", "n_letters"), per("n_distinct", "n_words")
+    capitals = per("n_upper", "n_letters")
+    variety = F.col("n_distinct") / F.nullif(F.least("n_words", F.lit(VARIETY_WINDOW)), F.lit(0))
     return {
         "few_symbols": vote(symbols, symbols < 0.05, symbols > 0.2),
         "few_marks": vote(marks, marks < 0.05, marks > 0.25),
@@ -93,7 +105,7 @@ def votes() -> dict[str, Column]:
         "few_repeats": vote(repeats, repeats < 0.05, repeats > 0.2),
         "few_equal_lines": vote(lines, lines < 0.1, lines > 0.5),
         "few_capitals": vote(capitals, capitals < 0.15, capitals > 0.4),
-        "varied_words": vote(variety, variety > 0.3, (variety < 0.15) & (F.col("n_words") < 2000)),
+        "varied_words": vote(variety, variety > 0.3, variety < 0.15),
     }
 
 
