@@ -45,3 +45,15 @@ def test_languages_of_held_out_documents(spark, prose):
     assert all(0 <= r["score"] <= 1 for r in found.values())
     unknown = identify(docs.withColumn("lang", docs.lang.substr(1, 0)).replace("", None, "lang")).collect()
     assert {r["lang_pred"] for r in unknown} == {"und"} and identify(docs.limit(0)).count() == 0
+
+
+def test_rare_languages_and_those_of_long_texts_are_learned(spark, prose):
+    endings = {"aa": "tion", "bb": "keit"}  # made-up languages that differ in their word endings
+    rows = [(k * 1000 + n, " ".join(w + end for w in text.split()[:20]), lang)
+            for k, text in prose.items() for n in range(100) for lang, end in endings.items()]
+    rows += [(100_000 + k, " ".join(w + "mente" for w in prose[k].split()), "rare") for k in range(1, 11)]
+    rows += [(200_000 + k, " ".join(w + "ovych" for w in prose[k].split()) * 120, "long") for k in range(1, 11)]
+    assert min(len(text) for _, text, lang in rows if lang == "long") > 20_000
+    found = {r["doc_id"]: r["lang_pred"] for r in identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                                                           most_labelled=20).collect()}
+    assert all(found[i] == lang for i, _, lang in rows if i > 100_000)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackdensity.llm.tables import held_out, read_table, share_of_rows
+from trackdensity.llm.tables import held_out, read_table
 
 HASH_BITS = 15
 PART = 1 << 16
@@ -29,8 +29,8 @@ def codewords(classes: int, seed: int = 3) -> np.ndarray:
         splits = np.arange(2 ** max(0, classes - 1) - 1)[:, None] >> np.arange(classes - 1) & 1
         return np.concatenate([np.ones((1, len(splits)), int), 2 * splits.T - 1])
     draws = np.random.default_rng(seed).choice([-1, 1], (200, classes, int(10 * np.log2(classes)) + 5))
-    apart = np.array([min((a != b).sum() for i, a in enumerate(d) for b in d[:i]) for d in draws])
-    return draws[apart.argmax()]
+    alike = [(d @ d.T)[np.triu_indices(classes, 1)].max() for d in draws]
+    return draws[np.argmin(alike)]
 
 
 def ngrams(part: np.ndarray) -> np.ndarray:
@@ -91,21 +91,32 @@ class OutputCodes:
         return self.names[loss.argmin()], float(1 / belief.sum())
 
 
-def identify(docs: DataFrame, folds: int = 3, fold: int = 1, most_labelled: int = 3000, most_chars: int = 50_000,
+def examples(labelled: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows of each ``lang``, chosen by a hash of ``doc_id``: all if there are fewer, and always one at least."""
+    rows = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 40)))
+    limits = rows.groupBy("lang").agg(F.greatest(F.min("draw"), (F.lit(most) / F.count("*") * (1 << 40)).cast("long")).alias("limit"))
+    return rows.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("limit")).drop("draw", "limit")
+
+
+def identify(docs: DataFrame, folds: int = 3, fold: int = 1, most_labelled: int = 750, most_chars: int = 10_000,
              clear: float = 0.7) -> DataFrame:
     """Predict the language of every document from its text.
 
-    Learns from ``lang`` of about ``most_labelled`` documents of up to ``most_chars`` characters
-    outside the held-out fold.  Returns ``doc_id, held_out, lang_pred, score`` (0 to 1) and
+    Learns every ``lang`` that has a text outside the held-out fold, however rare, from the first
+    ``most_chars`` characters of about ``most_labelled`` documents each.  Returns ``doc_id, held_out, lang_pred, score`` (0 to 1) and
     ``ambiguous``, set where the score is under ``clear``.
 
     A null text, or one without a letter, is ``und`` with score 0, as is every text if no language
     is known.  Repeated rows get equal results.
     """
-    usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"), folds, fold))
-    rows = share_of_rows(usable.select("doc_id", "lang", "text"), most_labelled).where(
-        F.length("text") <= most_chars).select("lang", F.col("text").cast("binary")).collect()
-    model = OutputCodes({name: [bytes(r["text"]) for r in rows if r["lang"] == name] for name in {r["lang"] for r in rows}})
+    usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.col("text") != "")
+                        & ~held_out(F.col("doc_id"), folds, fold))
+    rows = examples(usable.select("doc_id", "lang", "text"), most_labelled).select(
+        "lang", F.substring("text", 1, most_chars).cast("binary").alias("text")).collect()
+    texts: dict[str, list[bytes]] = {}
+    for r in rows:
+        texts.setdefault(r["lang"], []).append(bytes(r["text"]))
+    model = OutputCodes(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
