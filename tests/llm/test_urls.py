@@ -1,11 +1,11 @@
-from trackdensity.llm.urls import filter_urls
+from trackdensity.llm.urls import filter_urls, marked_addresses
 
 SCHEMA = "page_id long, url string, html string, host string, score string"
 
 
-def judged(spark, urls):
+def judged(spark, urls, **settings):
     rows = [(k, u, None, "x", "y") for k, u in enumerate(urls)]
-    return {r["page_id"]: r for r in filter_urls(spark.createDataFrame(rows, SCHEMA)).collect()}
+    return {r["page_id"]: r for r in filter_urls(spark.createDataFrame(rows, SCHEMA), **settings).collect()}
 
 
 def test_longest_rule_wins_and_odd_addresses(spark):
@@ -29,3 +29,24 @@ def test_models_reject_what_resembles_marked_hosts(spark):
     found = judged(spark, good + bad + unmarked)
     assert [found[k]["verdict"] for k in range(len(good))] == ["allow"] * len(good)
     assert {found[k]["verdict"] for k in range(len(good), len(found))} == {"block"}
+
+
+def test_more_kinds_of_junk_and_clean_farms(spark):
+    clean = ["garden", "history", "oak-farm", "weather", "farm", "adult-education"]
+    junk = ["quick-loans", "gambling-den", "viagra-shop", "viagrashop", "quickloans"]  # the last two hold no listed word
+    urls = [f"https://{n}.example.net/en/{k}" for k in range(40) for n in clean]
+    found = judged(spark, urls + [f"https://{n}.example.net/en/{k}" for k in range(10) for n in junk[:3]]
+                   + [f"https://{n}.example.net/en/3" for n in junk[3:]])
+    assert {found[k]["verdict"] for k in range(len(urls))} == {"allow"}
+    assert {found[k]["verdict"] for k in range(len(urls), len(found))} == {"block"}
+
+
+def test_given_examples_mark_domains_and_words(spark):
+    examples = spark.createDataFrame([("zork.example.net", True), ("good.zork.example.net", False), ("blurb", True)], "site string, rejected boolean")
+    hosts = {"a.zork.example.net": "block", "my-blurb.example.net": "block", "good.zork.example.net": "allow", "casino.example.net": "allow"}
+    urls = [(f"https://{h}/{k}", v) for k in range(30) for h, v in hosts.items()]
+    marked = {r["address"]: r["rejected"] for r in marked_addresses(spark.createDataFrame(
+        [(h, "/") for h in hosts], "host string, path string"), examples).collect()}
+    assert marked == {h + "/": v == "block" for h, v in hosts.items()}
+    found = judged(spark, [u for u, _ in urls], examples=examples)
+    assert found[0]["verdict"] == found[1]["verdict"] == "block" and found[3]["verdict"] == "allow"

@@ -12,8 +12,21 @@ SIZE = len(ALPHABET) + 1
 # (host, start of the path, verdict); a rule fits the host and all its subdomains.
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block")]
-# Words in host names of sites that a text corpus does without; they mark the addresses to learn rejection from.
-REJECTED_WORDS = ["ads", "adult", "bets", "casino", "farm", "pills", "poker", "porn", "spam", "xxx"]
+# Words in host names of sites that a text corpus does without, and words that mark a host as accepted beside them.
+REJECTED_SITES = """
+    bet bets betting bingo blackjack bookmaker casino casinos gamble gambling jackpot lotto poker roulette slots sportsbook wager
+    adult camgirls erotic escort escorts hentai milf nude nudes porn porno pornstar sex sexcam xxx
+    cialis levitra pills steroids tramadol viagra xanax
+    cashadvance fastcash loan loans payday
+    ads adserver clickbait popads popunder spam spammer
+    crack cracked keygen replica replicas warez""".split()
+ACCEPTED_SITES = "awareness counselling education government hospital journalism library literacy museum prevention recovery research university".split()
+
+
+def known_sites(spark: SparkSession) -> DataFrame:
+    """The words above as a table of examples: ``site, rejected``."""
+    site = lambda words, rejected: spark.range(1).select(F.explode(F.split(F.lit(" ".join(words)), " ")).alias("site"), F.lit(rejected).alias("rejected"))
+    return site(REJECTED_SITES, True).union(site(ACCEPTED_SITES, False))
 
 
 def host_of(url: Column) -> Column:
@@ -70,24 +83,36 @@ def trigram_ratios(addresses: DataFrame, prior: float = 4.0) -> DataFrame:
     return table.select("code", (log_probability("n_good") - log_probability("n_bad")).alias("ratio"))
 
 
-def address_scores(urls: DataFrame, rejected_words: list[str]) -> DataFrame:
-    """Distinct addresses (host and path) with their mean log-likelihood ratio and whether their host marks them as rejected."""
-    words = F.split("host", r"[^a-z0-9]+")
-    addresses = saved(urls.where("host <> ''").select(
-        F.concat("host", "path").alias("address"),
-        F.arrays_overlap(words, F.array(*map(F.lit, rejected_words))).alias("rejected")).distinct(), "addresses")
+def marked_addresses(urls: DataFrame, examples: DataFrame) -> DataFrame:
+    """Distinct addresses (host and path) and whether the longest example that fits their host is a rejected one.
+
+    An example fits if it is a word of the host, the host itself or a domain above it.
+    """
+    labels = F.split("host", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    sites = urls.where("host <> ''").select(F.concat("host", "path").alias("address"), "host").distinct().select(
+        "address", F.explode(F.array_distinct(F.concat(domains, F.split("host", r"[^a-z0-9]+")))).alias("site"))
+    fits = F.when(F.col("rejected").isNotNull(), F.struct(F.length("site").alias("length"), (~F.col("rejected")).alias("accepted")))
+    return sites.join(examples.select("site", "rejected"), "site", "left").groupBy("address").agg(F.max(fits).alias("best")).select(
+        "address", F.coalesce(~F.col("best.accepted"), F.lit(False)).alias("rejected"))
+
+
+def address_scores(urls: DataFrame, examples: DataFrame) -> DataFrame:
+    """Distinct addresses with their mean log-likelihood ratio and whether the examples mark them as rejected."""
+    addresses = saved(marked_addresses(urls, examples), "addresses")
     ratios = saved(trigram_ratios(addresses), "ratios")  # SIZE ** 3 rows, whatever the input
     return saved(trigrams(addresses).join(F.broadcast(ratios), "code").groupBy("address", "rejected").agg(
         F.avg("ratio").alias("score")), "scores")
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES,
-                rejected_words: list[str] = REJECTED_WORDS, accepted_loss: float = 0.02) -> DataFrame:
+                examples: DataFrame | None = None, accepted_loss: float = 0.02) -> DataFrame:
     """Allow or block every page by its address.
 
     The longest fitting rule decides.  Elsewhere two smoothed character models do, one of the
-    accepted and one of the rejected addresses in the table itself; a host with one of
-    ``rejected_words`` among its words marks an address as rejected.  An address is blocked if its
+    accepted and one of the rejected addresses in the table itself.  ``examples`` (``site, rejected``)
+    has domains or host words in lower case, by default those of ``known_sites``; the longest that fits a
+    host marks its addresses, and those of hosts without one count as accepted.  An address is blocked if its
     log-likelihood ratio per character lies below a threshold: halfway between the lowest accepted
     and the highest rejected scores (each but for ``accepted_loss``), or, if they overlap, at that
     share of the accepted ones.
@@ -97,7 +122,7 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES,
     rejected address is known.  Repeated rows stay repeated.
     """
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    scores = address_scores(urls, rejected_words)
+    scores = address_scores(urls, known_sites(pages.sparkSession) if examples is None else examples)
     good = F.percentile_approx(F.when(~F.col("rejected"), F.col("score")), accepted_loss, 10_000)
     bad = F.percentile_approx(F.when(F.col("rejected"), F.col("score")), 1 - accepted_loss, 10_000)
     threshold = scores.agg(F.when(bad.isNotNull(), F.least(good, (good + bad) / 2)).alias("t")).first()["t"]
