@@ -54,7 +54,7 @@ def subset_sums(anchors: np.ndarray, bits: int) -> np.ndarray:
 
 
 def scores(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
-    """Inner products of all candidates (rows) and anchors (columns)."""
+    """Inner products of all candidates (rows) and anchors (columns), held to the range of a long."""
     out = np.empty((planes.shape[1], sums.shape[2]), sums.dtype)
     for at in range(0, len(out), 128):  # few enough rows to stay in cache
         part = out[at:at + 128]
@@ -64,13 +64,13 @@ def scores(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
             for table, subsets in zip(sums, plane.T):
                 picked = table[subsets]
                 part += picked if place else -picked  # the highest bit of two's complement counts below zero
-    return out
+    return np.clip(out, LOWEST, HIGHEST).astype(np.int64) if out.dtype == object else out
 
 
 def best(found: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Columns and rows of the ``k`` highest allowed scores in each column, ties to the upper row."""
     n = len(found)
-    if found.dtype == object or np.abs(found).max(initial=0) >= 2 ** 50:
+    if max(found.max(initial=0), -1 - found.min(initial=0)) >= 2 ** 50:  # too large to share a number with the row
         found = np.unique(found, return_inverse=True)[1].reshape(found.shape)
     keys = np.where(allowed, found.astype(np.int64) * n + np.arange(n)[::-1, None], LOWEST).T
     top = np.partition(keys, n - k, axis=1)[:, n - k:] if k < n else keys
@@ -119,10 +119,6 @@ def beside_candidates(anchors: DataFrame, candidates: DataFrame, pick, fields: s
     return anchors.crossJoin(candidates.withColumnRenamed("block", "other")).mapInArrow(run, fields)
 
 
-def to_long(found: np.ndarray) -> np.ndarray:
-    return np.clip(found, LOWEST, HIGHEST).astype(np.int64)
-
-
 def hard_negatives(anchors: DataFrame, rows: DataFrame, positives: int = 5, negatives: int = 10, least: int = 30,
                    most: int = 90, scale: int = 256) -> DataFrame:
     """For each anchor and each of its best ``positives`` of the same label, the best ``negatives`` of other labels.
@@ -134,7 +130,8 @@ def hard_negatives(anchors: DataFrame, rows: DataFrame, positives: int = 5, nega
 
     Rows with a null id, label or vector, or a component that is null or not finite, take no part.  A row is no
     positive of an anchor with its own id.  Repeated anchors count once (the smallest label and vector of an
-    id), other repeated rows each.  Shorter vectors count as padded with zeros.  Scores beyond a long are held to its ends.
+    id), other repeated rows each.  Shorter vectors count as padded with zeros.  Scores beyond the range of a long count
+    as its ends.
     """
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = lambda df: df.select(F.col("id").cast("long"), F.col("label").cast("long"), F.col("vector").cast("array<double>")).where(
@@ -145,19 +142,16 @@ def hard_negatives(anchors: DataFrame, rows: DataFrame, positives: int = 5, nega
     def same_label(anchor: tuple, candidate: tuple, found: np.ndarray) -> tuple[np.ndarray, ...]:
         allowed = (candidate[1][:, None] == anchor[1]) & (candidate[0][:, None] != anchor[0])
         column, row = best(found, allowed, positives)
-        return anchor[0][column], candidate[0][row], to_long(found[row, column])
+        return anchor[0][column], candidate[0][row], found[row, column]
 
     def other_label(anchor: tuple, candidate: tuple, found: np.ndarray) -> tuple[np.ndarray, ...]:
         other, out = candidate[1][:, None] != anchor[1], []
         for k in range(max(map(len, anchor[3]))):
-            score = [p[k]["score"] if k < len(p) else None for p in anchor[3]]
-            bounds = np.array([(1, 0) if s is None else (-(-least * s // 100), most * s // 100) for s in score], object)
-            low, high = np.clip(bounds.T, *((LOWEST, HIGHEST) if found.dtype == object else (np.iinfo(found.dtype).min, np.iinfo(found.dtype).max)))
-            allowed = other & (found >= low.astype(found.dtype)) & (found <= high.astype(found.dtype))
-            column, row = best(found, allowed, negatives)
-            chosen = [(anchor[3][c][k]["id"], score[c]) for c in column.tolist()]
-            out.append(np.stack([anchor[0][column], [c[0] for c in chosen], candidate[0][row], [c[1] for c in chosen],
-                                 to_long(found[row, column])]) if chosen else np.empty((5, 0), np.int64))
+            near = [(p[k]["id"], s := p[k]["score"], -(-least * s // 100), most * s // 100) if k < len(p) else (0, 0, 1, 0)
+                    for p in anchor[3]]  # without a k-th positive, an empty range
+            positive, score, low, high = np.array(near, np.int64).T
+            column, row = best(found, other & (found >= low) & (found <= high), negatives)
+            out.append(np.stack([anchor[0][column], positive[column], candidate[0][row], score[column], found[row, column]]))
         return tuple(np.concatenate(out, axis=1))
 
     def ranked(found: DataFrame, keys: list[str], score: str, other: str, k: int) -> DataFrame:

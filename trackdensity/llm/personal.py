@@ -26,7 +26,7 @@ CHAIN = re.compile(r"[0-9]+(?:\.[0-9]+)+")
 NUMBER = re.compile(r"[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ANNOUNCED_PHONE = re.compile(r"(?:[.:]| no\.?:?)? ?(\(?[0-9][ ()0-9/-]+[0-9])")
+ANNOUNCED_PHONE = re.compile(r"(?:[.:]| no\.?:?)? ?(\(?[0-9](?:[ ()/-]{0,2}[0-9])+)")
 ACCOUNT = re.compile(r"[ :]{0,2}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
 ID_NUMBER = re.compile(r"(?:[ :#]| number:? ){0,2}([0-9]{3}-[0-9]{2}-[0-9]{4})(?![0-9])")
 LOGIN = re.compile(r"([^\s/?#@:]+:[^\s/?#@]+)@")
@@ -134,8 +134,8 @@ class Finder:
     def __call__(self, text: str) -> list[tuple[int, int, str, bool]]:
         """``(start, end, kind, announced)`` in characters, by start and then in the order of ``KINDS``.
 
-        Spans of one parser never overlap.  What only a cue announces is left out where it overlaps
-        something that its form tells.
+        Spans of one parser never overlap.  What only a cue announces is left out where
+        something that its form tells covers it.
         """
         free, found = dict.fromkeys(PARSERS, 0), []
         for last, (name, length) in self.anchors.iter(text):
@@ -146,7 +146,7 @@ class Finder:
                 found += [(start, end, kind, not by_form) for start, end in spans]
         if any(f[3] for f in found):
             sure = [f for f in found if not f[3]]
-            found = sure + [f for f in found if f[3] and not any(f[0] < end and start < f[1] for start, end, _, _ in sure)]
+            found = sure + [f for f in found if f[3] and not any(start <= f[0] and f[1] <= end for start, end, _, _ in sure)]
         return sorted(set(found), key=lambda f: (f[0], KINDS.index(f[2]), f[1]))
 
 
