@@ -33,15 +33,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 50 bytes or more that an earlier document has; a document with nothing left goes.
 
-    A character that a cut splits is dropped whole.
+    A character that a cut splits goes whole; the rest of the text and all other columns but
+    ``n_chars`` stay as they are.  Null and empty texts stay.
     """
-    cut = without_repeats(docs, 50).where("n_removed = 0 OR length(kept) > 0")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit("")))
-    changed = cut.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return changed.select(*(F.col(f"`{c}`") for c in docs.columns))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("others")
+    cut = without_repeats(docs.select("doc_id", "text", others), 50, characters=True).where("n_removed = 0 OR length(kept) > 0")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
+    changed = {"text": text, "n_chars": F.when(F.col("n_removed") == 0, F.col("others.n_chars")).otherwise(F.length(text))
+               if "n_chars" in docs.columns else None}
+    return cut.select(*(changed.get(c, F.col(f"others.`{c}`") if c != "text" else text).alias(c) for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

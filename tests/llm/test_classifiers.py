@@ -57,3 +57,9 @@ def test_rare_languages_and_those_of_long_texts_are_learned(spark, prose):
     found = {r["doc_id"]: r["lang_pred"] for r in identify(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
                                                            most_labelled=20).collect()}
     assert all(found[i] == lang for i, _, lang in rows if i > 100_000)
+
+
+def test_one_language_and_texts_without_letters(spark, prose):
+    rows = [(k, text, "aa") for k, text in prose.items()] + [(900, "½ ²", "aa"), (901, "٣ 12", "aa")]
+    found = {r["doc_id"]: r["lang_pred"] for r in identify(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert found.pop(900) == found.pop(901) == "und" and set(found.values()) == {"aa"}

@@ -2,7 +2,8 @@ import random
 import re
 from collections import Counter
 
-from trackdensity.llm.rules import counts, judge_quality
+import numpy as np
+from trackdensity.llm.rules import counts, judge_quality, trust
 
 
 def plain_counts(text):
@@ -40,3 +41,27 @@ def test_few_distinct_words_count_against_a_text_of_any_length(documents, prose)
     found = {r["doc_id"]: r for r in judge_quality(documents({**prose, **shuffled, **varied})).collect()}
     assert not any(found[k]["base_failed"] or found[k]["kept"] for k in shuffled)
     assert all(found[k]["kept"] for k in [*prose, *varied])
+
+
+def test_trust_equals_a_plain_estimate_per_document():
+    draw = random.Random(8)
+    votes = [[draw.choices([1, 0, -1], (8, 1, 1 + 6 * (k % 9 == 0)))[0] for _ in range(4)] for k in range(500)]
+    patterns = sorted(set(map(tuple, votes)))
+    found = dict(zip(patterns, trust(np.array(patterns), np.array([votes.count(list(p)) for p in patterns], float), rounds=20)))
+    good = [0.1 if -1 in v else 0.9 for v in votes]
+    for _ in range(20):
+        belief = []
+        for share in (good, [1 - g for g in good]):
+            expected = 0.05 if share is good else 0.5
+            against = [(sum(s for s, v in zip(share, votes) if v[r] < 0) + expected * 5.1)
+                       / (sum(s for s, v in zip(share, votes) if v[r]) + 5.1) for r in range(4)]
+            belief.append([(sum(share) + 1) / 502 * float(np.prod([1 if not x else a if x < 0 else 1 - a for x, a in zip(v, against)]))
+                           for v in votes])
+        good = [a / (a + b) for a, b in zip(*belief)]
+    assert all(abs(found[tuple(v)] - g) < 1e-9 for v, g in zip(votes, good))
+
+
+def test_a_rule_that_often_stands_alone_is_outvoted():
+    patterns = np.array([[1, 1, 1, 1], [-1, 1, 1, 1], [1, -1, -1, 1], [-1, -1, -1, 1]])
+    good = trust(patterns, np.array([700.0, 200.0, 60.0, 40.0]))
+    assert good[0] > 0.99 and good[1] > 0.9 and good[2] < 0.1 and good[3] < 0.1

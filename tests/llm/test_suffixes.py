@@ -1,6 +1,6 @@
 import numpy as np
 from trackdensity.llm import suffixes
-from trackdensity.llm.suffixes import suffix_array, without_repeats, words_at
+from trackdensity.llm.suffixes import suffix_array, without_repeats, words_at, whole_characters
 
 
 def plain_removal(texts, least):
@@ -59,3 +59,10 @@ def test_null_ids_and_repeated_rows(documents, prose):
     found = without_repeats(documents([(None, prose[1]), (1, prose[1]), (2, prose[1]), (2, prose[1])])).collect()
     assert sorted((r["doc_id"] or 0, len(r["kept"])) for r in found) == [(0, len(prose[1])), (1, len(prose[1])), (2, 0), (2, 0)]
     assert without_repeats(documents([])).count() == 0
+
+
+def test_split_characters_go_whole():
+    text = "aé€𝄞z".encode()
+    for a in range(len(text) + 1):
+        for b in range(a, len(text) + 1):
+            assert whole_characters(text[a:b]).decode() == text[a:b].decode(errors="ignore")

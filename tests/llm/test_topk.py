@@ -35,3 +35,9 @@ def test_fewer_candidates_than_k_and_large_components(spark):
     assert search(spark, big, 5) == [(0, 1, 1, min(limit, a * a - a * 1024)), (0, 2, 2, max(-limit, -a * b))]
     assert search(spark, [(0, [1.0])], 5) == []
     assert search(spark, [], 5) == []
+
+
+def test_components_of_any_finite_size_take_part(spark):
+    rows = [(0, [2.0 ** 42, 1.0]), (1, [3e38, -1.0]), (2, [-2.0 ** 43, 0.5]), (3, [1.0, 1.0])]
+    limit = 2 ** 63 - 1
+    assert search(spark, rows, 5) == [(0, 1, 1, limit), (0, 2, 3, 2 ** 62 + 2 ** 20), (0, 3, 2, -limit)]

@@ -7,7 +7,6 @@ are outvoted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,12 +18,13 @@ from trackdensity.llm.tables import held_out, read_table
 
 HASH_BITS = 15
 PART = 1 << 16
-LETTER = re.compile(r"[^\W\d_]")
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def codewords(classes: int, seed: int = 3) -> np.ndarray:
     """A row of +1 and -1 per class: every way to split up to 5 classes in two, else random splits far apart."""
+    if classes == 1:
+        return np.ones((1, 1), int)
     if classes <= 5:
         splits = np.arange(2 ** max(0, classes - 1) - 1)[:, None] >> np.arange(classes - 1) & 1
         return np.concatenate([np.ones((1, len(splits)), int), 2 * splits.T - 1])
@@ -121,7 +121,7 @@ def identify(docs: DataFrame, folds: int = 3, fold: int = 1, most_labelled: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (t.as_py() or b"" for t in batch.column(1))
-            found = [model(t) if model.names and LETTER.search(t.decode(errors="replace")) else ("und", 0.0) for t in texts]
+            found = [model(t) if model.names and any(map(str.isalpha, t.decode(errors="replace"))) else ("und", 0.0) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 ["doc_id", "lang_pred", "score"])

@@ -47,7 +47,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, exponent: flo
     a source weighs its size to the power ``exponent``, which favours small sources.  Every document is taken a Poisson-distributed number of times with
     that mean, drawn from a hash of its id and text, so a rerun gives the same mix.  The output
     is in random order over all partitions and has the input's columns and ``copy_column``
-    (from 0; left out if None).  ``size`` defaults to the characters of ``text``.
+    (from 0; left out if None), which replaces an input column of that name.  ``size`` defaults to the characters of ``text``.
 
     A null source is a source like any other; sources without a positive weight are dropped;
     a source that holds no text at all is kept as it is.  Repeated rows get equal counts.

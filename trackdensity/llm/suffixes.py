@@ -123,7 +123,9 @@ class Batch:
             earliest = np.full(named.max() + 1, np.iinfo(np.int64).max)
             np.minimum.at(earliest, named, ids[owner])
             later = ids[owner] > earliest[named]
-            yield self.row(0, ids[owner[later]], single[later] + starts[owner[later]], None)
+            if later.any():  # settled here; as spans they need no match, so any bucket can take them
+                spans = joined(ids[owner[later]], single[later] + starts[owner[later]], self.least)
+                yield self.row(spans[0][0] % self.buckets, *spans[:2], None, spans[2])
             # The first document's passages go on, each to a bucket by its own words.
             spread = key[common].repeat(count[common])
             for column in range(0, self.least, 2):
@@ -143,11 +145,13 @@ class Batch:
         self.clear()
 
     @staticmethod
-    def row(bucket: int, ids: np.ndarray, starts: np.ndarray, rest: tuple[np.ndarray, ...] | None) -> pa.RecordBatch:
-        """Numbers travel as differences, which compress well."""
+    def row(bucket: int, ids: np.ndarray, starts: np.ndarray, rest: tuple[np.ndarray, ...] | None,
+            ends: np.ndarray | None = None) -> pa.RecordBatch:
+        """Fragments, or spans if there are ``ends``.  Numbers travel as differences, which compress well."""
         press = zstandard.ZstdCompressor(level=2).compress
-        columns = [press(np.diff(ids, prepend=0).tobytes()), press(np.diff(starts, prepend=0).tobytes())]
-        columns += [press(c.astype(np.uint8).tobytes()) for c in rest] if rest else [None] * 3
+        differences = lambda c: press(np.diff(c, prepend=0).tobytes())
+        columns = [differences(ids), differences(starts)]
+        columns += [press(c.astype(np.uint8).tobytes()) for c in rest] if rest else [differences(ends), None, None]
         return pa.RecordBatch.from_arrays(
             [pa.array([int(bucket)]), *(pa.array([c], pa.binary()) for c in columns)], [c.split()[0] for c in FRAGMENTS.split(", ")])
 
@@ -265,11 +269,15 @@ def repeats_among(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, data:
     return ids[fragments[found]], (starts - offsets)[fragments[found]] + found
 
 
-def merged(ids: np.ndarray, starts: np.ndarray, least: int) -> pa.RecordBatch:
-    """Passages as spans; those that follow each other are joined."""
+def joined(ids: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Passages as spans: document, begin and end; those that follow each other are joined."""
     first = np.r_[True, (ids[1:] != ids[:-1]) | (starts[1:] != starts[:-1] + 1)][:len(ids)]
     last = np.r_[first[1:], True][:len(ids)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[first], starts[first], starts[last] + least)], ["id", "begin", "end"])
+    return ids[first], starts[first], starts[last] + least
+
+
+def span_rows(*spans: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in spans], ["id", "begin", "end"])
 
 
 def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -277,7 +285,7 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
 
     ``docs`` has ``id`` (long) and ``text`` (binary).  Spans of a document may overlap or touch.
     """
-    total = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    total, n_docs = docs.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.count("*")).first()
     buckets = max(1, -(-total // BUCKET_BYTES))
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,8 +297,9 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
                     keys = anchored(np.r_[part, np.zeros(8, np.uint8)], np.array([len(part)]), least)[3]
                     yield pa.RecordBatch.from_arrays([pa.array(np.unique(keys).view(np.int64))], ["key"])
 
-    # Anchors in one of 200 documents or more; a sample is enough, as it only decides how work is dealt out.
-    sample = share_of_rows(docs.withColumnRenamed("id", "doc_id"), 4000)
+    # Anchors found in about 40,000 documents or more, or in one of 200 if that is less, would overfill their bucket.
+    # A sample is enough to find them, as it only decides how work is dealt out.
+    sample = share_of_rows(docs.withColumnRenamed("id", "doc_id"), max(4000, n_docs // 2000))
     most = sample.select("text").mapInArrow(sampled, "key long").groupBy("key").count().where("count >= 20")
     common = np.array([r["key"] for r in most.collect()], np.int64).view(np.uint64)
 
@@ -309,13 +318,13 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
         def done() -> Iterator[pa.RecordBatch]:
             if parts:
                 for found in repeats(*map(np.concatenate, zip(*parts)), least):
-                    yield merged(*found, least)
+                    yield span_rows(*joined(*found, least))
                 parts.clear()
 
         for batch in batches:
             for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 if row["text"] is None:
-                    yield merged(numbers(row["ids"]), numbers(row["starts"]), least)
+                    yield span_rows(*(numbers(row[c]) for c in ("ids", "starts", "counts")))
                     continue
                 if row["bucket"] != bucket:
                     yield from done()
@@ -329,12 +338,25 @@ def repeated_spans(docs: DataFrame, least: int = 50) -> DataFrame:
         "bucket").mapInArrow(match, "id long, begin long, end long")
 
 
-def without_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
+def whole_characters(piece: bytes) -> bytes:
+    """A piece of UTF-8 without the parts of characters that were cut at its ends."""
+    begin, end = 0, len(piece)
+    while begin < min(3, len(piece)) and piece[begin] & 0xC0 == 0x80:
+        begin += 1
+    for back in range(1, min(3, end - begin) + 1):
+        lead = piece[end - back]
+        if lead & 0xC0 != 0x80:
+            return piece[begin:end - back] if lead >= 0xC0 and back < (2 if lead < 0xE0 else 3 if lead < 0xF0 else 4) else piece[begin:]
+    return piece[begin:]
+
+
+def without_repeats(docs: DataFrame, least: int = 50, characters: bool = False) -> DataFrame:
     """Take out every byte that lies in a ``least``-byte string which also starts in a document with a smaller doc_id.
 
     Strings are judged on the input, as UTF-8 bytes, and never cross documents.  Returns the columns
     of ``docs`` and ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans`` (maximal removed
-    runs).  Null texts count as empty.  A null doc_id neither loses bytes nor makes others lose any.
+    runs), which replace columns of these names.  With ``characters`` a character that a cut splits goes whole,
+    so that ``kept`` is text.  Null texts count as empty.  A null doc_id neither loses bytes nor makes others lose any.
     Repeated rows lose the same bytes; different texts must not share a doc_id.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
@@ -354,7 +376,8 @@ def without_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
                 upto = np.maximum.accumulate(end)
                 first = np.r_[True, begin[1:] > upto[:-1]]
                 begin, end = begin[first].tolist(), upto[np.r_[first[1:], True]].tolist()
-                kept = b"".join(whole[a:b] for a, b in zip([0, *end], [*begin, len(whole)]))
+                pieces = (whole[a:b] for a, b in zip([0, *end], [*begin, len(whole)]))
+                kept = b"".join(map(whole_characters, pieces) if characters else pieces)
                 rows.append((kept, len(whole) - len(kept), len(begin)))
             yield pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 

@@ -9,6 +9,7 @@ above the k-th value.  No pass ever ships a score that cannot matter.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,28 +21,36 @@ from trackdensity.llm.tables import read_table, saved
 
 QUERIES_PER_BLOCK = 512
 ROWS_PER_BLOCK = 2048
+BLOCK_BYTES = 1 << 20
+LARGE = 2.0 ** 22  # vectors with such components get blocks of their own, as their scores may need numbers of any size
 BIN_BITS = 11
 BLOCK = "ids binary, vectors binary, low binary"
 
 
 def quantised(vector: Column, scale: int = 1024) -> Column:
     """``floor(scale * x)`` of every component as doubles; null if the vector or any component isn't finite."""
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 2.0 ** 52 / scale))
-    return F.when(usable, whole)
+    def floored(x: Column) -> Column:
+        scaled = F.greatest(F.least(x.cast("double") * scale, F.lit(sys.float_info.max)), F.lit(-sys.float_info.max))
+        return F.when(F.abs(scaled) < 2.0 ** 52, F.floor(scaled).cast("double")).otherwise(scaled)  # larger doubles are whole
+
+    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.when(usable, F.transform(vector, floored))
 
 
 def packed(vectors: DataFrame) -> DataFrame:
     """Blocks of ``(id, vector, low)`` rows: ids, zero-padded matrix and thresholds, each as bytes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, ROWS_PER_BLOCK) for b in batches for at in range(0, b.num_rows, ROWS_PER_BLOCK)):
-            lists = batch.column(1)
-            sizes = np.diff(lists.offsets.to_numpy())
-            matrix = np.zeros((len(sizes), max(1, sizes.max())))
-            matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = lists.flatten().to_numpy()
-            parts = [batch.column(0).to_numpy(), matrix, batch.column(2).to_numpy()]
-            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts],
-                                             ["ids", "vectors", "low"])
+        for batch in batches:
+            ids, vectors, low = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            large = np.array([bool((np.abs(v) >= LARGE).any()) for v in vectors], bool)
+            size = max(1, min(ROWS_PER_BLOCK, BLOCK_BYTES // (8 * max(1, *map(len, vectors), 1)))) if len(ids) else 1
+            for kind in (np.flatnonzero(~large), np.flatnonzero(large)):
+                for some in (kind[at:at + size] for at in range(0, len(kind), size)):
+                    matrix = np.zeros((len(some), max(1, *(len(vectors[k]) for k in some), 1)))
+                    for row, k in zip(matrix, some):
+                        row[:len(vectors[k])] = vectors[k]
+                    yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in (ids[some], matrix, low[some])],
+                                                     ["ids", "vectors", "low"])
 
     return vectors.select("id", "vector", "low").mapInArrow(run, BLOCK)
 
@@ -58,7 +67,8 @@ def scores(q_ids: bytes, q: bytes, c_ids: bytes, c: bytes) -> tuple[np.ndarray,
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * max(width, 1) < 2.0 ** 53:
         out = (a @ b.T).astype(np.int64)
     else:  # beyond exact doubles: whole numbers of any size, then held to the range of a long
-        exact = a.astype(np.int64).astype(object) @ b.astype(np.int64).astype(object).T
+        whole = np.vectorize(int, otypes=[object])
+        exact = whole(a) @ whole(b).T
         out = np.clip(exact, LOWEST + 1, -LOWEST - 1).astype(np.int64)
     out[left[:, None] == right] = LOWEST
     return left, right, out
