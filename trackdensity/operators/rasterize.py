@@ -3,14 +3,13 @@
 Every mode follows the same plan, all in built-in Spark expressions:
 
 1. decoded line parts -> one row per segment (``explode`` of an index sequence);
-2. per segment, the closed-form range of steps (or candidate columns) that can land
-   inside the target window, so a stray vertex thousands of kilometres off the map
-   costs nothing;
-3. that range is cut into chunks of at most ``CHUNK`` steps and the chunk rows are
-   hash-spread over ``target_partitions`` partitions, so one very long line does not
-   pin a single task;
-4. ``explode`` of each chunk into pixel visits, an exact window filter, and one hash
-   aggregate with a map-side partial phase (busy pixels are combined before the shuffle).
+2. per segment, the closed-form range of steps (or candidate columns) inside the target window, cut
+   at the borders of map cells: a stray vertex thousands of kilometres off the map costs
+   nothing, and a long line becomes many short pieces;
+3. the pieces are stored and travel to the task that draws their cell, so that pixels are made
+   and summed in one place and are never shuffled themselves;
+4. a cell with very many steps, such as a busy harbour, is dealt to several tasks, and only their
+   sums meet again.
 
 Counts use Bresenham-style steps: binned ends (x0, y0), (x1, y1), n = max(|dx|, |dy|),
 step i visits x0 + sign(dx) * ((2 i |dx| + n) div max(2n, 1)) and likewise y; the first
@@ -23,110 +22,139 @@ coverage = min(w, 1) * clamp((max(w, 1) + 1) / 2 - d, 0, 1).
 from __future__ import annotations
 
 import math
+import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackdensity.functions.grid import Canvas, Window
 from trackdensity.operators.geometry import explode_segments, is_line
-from trackdensity.session import target_partitions
+from trackdensity.session import target_partitions, work_folder
+from trackdensity.sources.storage import write_once
 
-CHUNK = 4096  # pixel steps per generated work unit
+CELL = 128  # pixels along a cell's side
+BUSY_STEPS = 1 << 24  # a cell with more steps is drawn by several tasks
+PLACE = ["cell_x", "cell_y"]
 
 
 def _sign(c: Column) -> Column:
     return F.when(c > 0, F.lit(1)).when(c < 0, F.lit(-1)).otherwise(F.lit(0)).cast("bigint")
 
 
-def _step_range(a0: Column, da: Column, n: Column, w0: int | Column, w1: int | Column) -> tuple[Column, Column]:
-    """Steps i whose coordinate a0 + sign(da) * q(i) can fall in [w0, w1].
+def _moved(i: Column, delta: Column, n: Column) -> Column:
+    """Pixels that step i lies from the start along one axis."""
+    return F.call_function("div", 2 * i * F.abs(delta) + n, F.greatest(2 * n, F.lit(1)))
 
-    q(i) = (2 i |da| + n) div 2n is non-decreasing, so the steps form one interval; it is
-    computed in floating point and widened by one step, then checked exactly per visit.
-    """
-    ad = F.abs(da)
-    s = _sign(da)
-    lo_q = F.when(s > 0, F.lit(w0) - a0).otherwise(a0 - F.lit(w1))
-    hi_q = F.when(s > 0, F.lit(w1) - a0).otherwise(a0 - F.lit(w0))
-    nd = n.cast("double")
-    imin = F.floor(nd * (lo_q.cast("double") - 0.5) / ad) - 1
-    imax = F.ceil(nd * (hi_q.cast("double") + 0.5) / ad) + 1
-    inside = (a0 >= w0) & (a0 <= w1)
-    imin = F.when(ad == 0, F.when(inside, F.lit(0)).otherwise(n + 1)).otherwise(imin)
-    imax = F.when(ad == 0, n).otherwise(imax)
-    return imin, imax
-
-
-def _spread_chunks(df: DataFrame, lo: str, hi: str, key: list[str]) -> DataFrame:
-    """Cut [lo, hi] into CHUNK-sized pieces and spread the pieces over the cluster."""
-    c = df.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"({hi} - {lo}) div {CHUNK}"))))
-    c = c.withColumn("_clo", F.col(lo) + F.col("_c") * CHUNK).withColumn(
-        "_chi", F.least(F.col(hi), F.col("_clo") + (CHUNK - 1)))
-    spark = df.sparkSession
-    return c.repartition(target_partitions(spark), *[F.col(k) for k in key], "_c")
-
-
-def _chunks_by_tile(chunks: DataFrame, tiles: DataFrame, size: int) -> DataFrame:
-    """Chunks cut to the steps that can fall in ``tiles`` (tx, ty), one row per chunk and tile."""
-    def tiles_met(start: str, delta: str) -> Column:
-        ends = [F.col(start) + _sign(F.col(delta)) * F.expr(f"(2 * {i} * abs({delta}) + n) div greatest(2 * n, 1)")
-                for i in ("_clo", "_chi")]
-        return F.sequence(F.floor(F.least(*ends) / size), F.floor(F.greatest(*ends) / size))
-
-    met = chunks.withColumn("_tx", F.explode(tiles_met("x0", "dx"))).withColumn("_ty", F.explode(tiles_met("y0", "dy")))
-    wanted = tiles.select(F.col("tx").cast("bigint").alias("_tx"), F.col("ty").cast("bigint").alias("_ty")).distinct()
-    met = met.join(wanted, ["_tx", "_ty"])
-    ranges = [_step_range(F.col(start), F.col(delta), F.col("n"), F.col(tile) * size, F.col(tile) * size + (size - 1))
-              for start, delta, tile in (("x0", "dx", "_tx"), ("y0", "dy", "_ty"))]
-    met = met.withColumns({"_clo": F.greatest("_clo", *(lo for lo, _ in ranges)),
-                           "_chi": F.least("_chi", *(hi for _, hi in ranges))})
-    return met.where(F.col("_clo") <= F.col("_chi"))
 
+def _first_step(pixels: Column, delta: Column, n: Column) -> Column:
+    """The first step at least so many pixels from the start along an axis; beyond n if none is."""
+    near = F.floor(n.cast("double") * (2 * pixels - 1) / F.nullif(2 * F.abs(delta), F.lit(0)))
+    exact = F.when(_moved(near, delta, n) >= pixels, near).otherwise(near + 1)  # rounding may be one off
+    return F.when(pixels <= 0, F.lit(0).cast("bigint")).when(pixels > F.abs(delta), n + 1).otherwise(exact)
 
-def line_visits(tracks: DataFrame, canvas: Canvas, window: Window | None = None,
-                keep: list[str] | None = None, tiles: DataFrame | None = None, tile_size: int = 1024) -> DataFrame:
-    """One row per pixel visit of aliased lines: keep columns, ``gx``, ``gy``.
 
-    ``tiles`` (tx, ty), if given, are the only tiles drawn; no steps are generated for others.
+def _steps_within(start: Column, delta: Column, n: Column, low: Column | int, high: Column | int) -> tuple[Column, Column]:
+    """First and last step whose coordinate lies in [low, high]; the first is the larger one if there is none."""
+    low, high = (F.lit(c).cast("bigint") if isinstance(c, int) else c for c in (low, high))
+    back = delta < 0
+    enter = _first_step(F.when(back, start - high).otherwise(low - start), delta, n)
+    leave = _first_step(F.when(back, start - low + 1).otherwise(high + 1 - start), delta, n) - 1
+    return enter, leave
+
+
+def _cut(pieces: DataFrame, start: str, delta: str, name: str, cell: int) -> DataFrame:
+    """One row per cell column (or row) that a piece's steps ``lo`` to ``hi`` meet, as ``name``."""
+    at = lambda i: F.floor((F.col(start) + _sign(F.col(delta)) * _moved(F.col(i), F.col(delta), F.col("n"))) / cell)
+    met = pieces.withColumn(name, F.explode(F.sequence(at("lo"), at("hi"))))
+    enter, leave = _steps_within(F.col(start), F.col(delta), F.col("n"), F.col(name) * cell, F.col(name) * cell + (cell - 1))
+    return met.withColumns({"lo": F.greatest("lo", enter), "hi": F.least("hi", leave)})
+
 
+def line_pieces(tracks: DataFrame, canvas: Canvas, window: Window | None = None, keep: list[str] | None = None,
+                cell: int = CELL) -> DataFrame:
+    """Aliased lines cut at the borders of cells of ``cell`` pixels a side.
+
+    Returns keep columns, ``cell_x, cell_y``, the segment (x0, y0, dx, dy, n) and its steps ``lo`` to ``hi`` in that cell.
     ``tracks`` holds decoded ``parts`` in the canvas's units and ``geom_type``; only
     LineString and MultiLineString rows draw, and only parts of two or more vertices.
     """
     keep = keep or []
     window = window or canvas.full_window
-    lines = tracks.where(is_line())
-    segs = explode_segments(lines, keep, fx=canvas.bin_x, fy=canvas.bin_y)
+    segs = explode_segments(tracks.where(is_line()), keep, fx=canvas.bin_x, fy=canvas.bin_y)
     segs = segs.select(
         *keep, "x0", "y0",
         (F.col("x1") - F.col("x0")).alias("dx"),
         (F.col("y1") - F.col("y0")).alias("dy"),
         F.when(F.col("seg") == 0, F.lit(0)).otherwise(F.lit(1)).cast("bigint").alias("lo"),
     ).withColumn("n", F.greatest(F.abs("dx"), F.abs("dy")))
-    segs = segs.where(F.col("lo") <= F.col("n"))
-    xmin, xmax = _step_range(F.col("x0"), F.col("dx"), F.col("n"), window.gx0, window.gx1)
-    ymin, ymax = _step_range(F.col("y0"), F.col("dy"), F.col("n"), window.gy0, window.gy1)
-    segs = segs.withColumn("ilo", F.greatest(F.col("lo"), xmin, ymin)).withColumn(
-        "ihi", F.least(F.col("n"), xmax, ymax))
-    segs = segs.where(F.col("ilo") <= F.col("ihi"))
-    chunks = _spread_chunks(segs, "ilo", "ihi", ["x0", "y0", "dx", "dy"])
-    own_tile = []
-    if tiles is not None:
-        chunks = _chunks_by_tile(chunks, tiles, tile_size)
-        own_tile = ["_tx", "_ty"]
-    # Per-segment step constants, computed once per chunk rather than once per visit.
-    chunks = chunks.select(*keep, *own_tile, "x0", "y0", "n", "_clo", "_chi",
-                           _sign(F.col("dx")).alias("sx"), _sign(F.col("dy")).alias("sy"),
+    xs = _steps_within(F.col("x0"), F.col("dx"), F.col("n"), window.gx0, window.gx1)
+    ys = _steps_within(F.col("y0"), F.col("dy"), F.col("n"), window.gy0, window.gy1)
+    inside = segs.withColumns({"lo": F.greatest("lo", xs[0], ys[0]), "hi": F.least("n", xs[1], ys[1])}).where("lo <= hi")
+    return _cut(_cut(inside, "x0", "dx", "cell_x", cell), "y0", "dy", "cell_y", cell)
+
+
+def piece_visits(pieces: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per pixel visit of :func:`line_pieces`: keep columns, ``gx``, ``gy``."""
+    # Per-segment step constants, computed once per piece rather than once per visit.
+    pieces = pieces.select(*keep, "x0", "y0", "n", "lo", "hi", _sign(F.col("dx")).alias("sx"), _sign(F.col("dy")).alias("sy"),
                            (F.abs("dx") * 2).alias("ax2"), (F.abs("dy") * 2).alias("ay2"),
                            F.greatest(F.col("n") * 2, F.lit(1)).alias("n2"))
-    steps = chunks.select(*keep, *own_tile, "x0", "y0", "n", "sx", "sy", "ax2", "ay2", "n2",
-                          F.explode(F.sequence("_clo", "_chi")).alias("i"))
-    gx = F.col("x0") + F.col("sx") * F.expr("(i * ax2 + n) div n2")
-    gy = F.col("y0") + F.col("sy") * F.expr("(i * ay2 + n) div n2")
-    visits = steps.select(*keep, *own_tile, gx.alias("gx"), gy.alias("gy"))
-    if own_tile:  # a step range is one step too wide at either end
-        visits = visits.where((F.floor(F.col("gx") / tile_size) == F.col("_tx"))
-                              & (F.floor(F.col("gy") / tile_size) == F.col("_ty"))).drop(*own_tile)
-    return visits.where(window.contains(F.col("gx"), F.col("gy")))
+    steps = pieces.select(*keep, "x0", "y0", "n", "sx", "sy", "ax2", "ay2", "n2", F.explode(F.sequence("lo", "hi")).alias("i"))
+    return steps.select(*keep, (F.col("x0") + F.col("sx") * F.expr("(i * ax2 + n) div n2")).alias("gx"),
+                        (F.col("y0") + F.col("sy") * F.expr("(i * ay2 + n) div n2")).alias("gy"))
+
+
+def line_visits(tracks: DataFrame, canvas: Canvas, window: Window | None = None,
+                keep: list[str] | None = None, tiles: DataFrame | None = None, tile_size: int = 1024) -> DataFrame:
+    """One row per pixel visit of aliased lines, for counting by something else than pixels: keep columns, ``gx``, ``gy``.
+
+    ``tiles`` (tx, ty), if given, are the only tiles drawn; no steps are generated for others.
+    """
+    pieces = line_pieces(tracks, canvas, window, keep, CELL if tiles is None else tile_size)
+    if tiles is not None:
+        pieces = pieces.join(_places(tiles), PLACE)
+    return piece_visits(pieces.repartition(target_partitions(tracks.sparkSession), *PLACE, "x0", "y0", "dx", "dy"), keep or [])
+
+
+def _places(tiles: DataFrame) -> DataFrame:
+    return tiles.select(F.col("tx").cast("bigint").alias("cell_x"), F.col("ty").cast("bigint").alias("cell_y")).distinct()
+
+
+def stored_pieces(pieces: DataFrame) -> DataFrame:
+    """Pieces written to the work folder: drawing reads them more than once, the tracks only once."""
+    return write_once(pieces, os.path.join(work_folder(pieces.sparkSession, "pieces"), "table"))
+
+
+def draw_by_cell(pieces: DataFrame, draw: Callable[[DataFrame, list[str]], DataFrame], merge: Column, together: list[str],
+                 busy_steps: int | None = None) -> DataFrame:
+    """Draw stored pieces cell by cell.
+
+    ``draw(pieces, place)`` makes pixels with a ``value`` and must group by the columns ``place`` first, by which the pieces
+    are partitioned.  A cell with more than ``busy_steps`` steps goes to several tasks, pieces with equal
+    ``together`` columns to the same one, and ``merge`` joins the values that these tasks find for a pixel.
+    """
+    spark, limit = pieces.sparkSession, busy_steps or BUSY_STEPS
+    partitions = target_partitions(spark)
+    load = pieces.groupBy(*PLACE).agg(F.sum(F.col("hi") - F.col("lo") + 1).alias("steps")).where(F.col("steps") > limit)
+    busy = [(r["cell_x"], r["cell_y"], -(-r["steps"] // limit)) for r in load.collect()]  # one in busy_steps at most
+    if not busy:
+        return draw(pieces.repartition(partitions, *PLACE), PLACE).drop(*PLACE)
+    shares = F.broadcast(spark.createDataFrame(busy, "cell_x long, cell_y long, shares long"))
+    calm = draw(pieces.join(shares, PLACE, "left_anti").repartition(partitions, *PLACE), PLACE)
+    dealt = pieces.join(shares, PLACE).withColumn("share", F.pmod(F.xxhash64(*together), "shares")).drop("shares")
+    parts = draw(dealt.repartition(partitions, *PLACE, "share"), [*PLACE, "share"]).drop("share")
+    pixel = [c for c in parts.columns if c != "value"]
+    whole = parts.repartition(partitions, *PLACE).groupBy(*pixel).agg(merge.alias("value"))
+    return calm.unionByName(whole).drop(*PLACE)
+
+
+def draw_counts(pieces: DataFrame, keep: list[str], busy_steps: int | None = None) -> DataFrame:
+    """Pixels ``gx, gy``, keep columns and the number of visits as ``value``, from stored :func:`line_pieces`."""
+    def draw(pieces: DataFrame, place: list[str]) -> DataFrame:
+        return piece_visits(pieces, place + keep).groupBy(*place, "gx", "gy", *keep).agg(F.count(F.lit(1)).alias("value"))
+
+    return draw_by_cell(pieces, draw, F.sum("value"), ["x0", "y0", "dx", "dy", "lo"], busy_steps)
 
 
 def rasterize_counts(tracks: DataFrame, canvas: Canvas, window: Window | None = None,
@@ -136,29 +164,22 @@ def rasterize_counts(tracks: DataFrame, canvas: Canvas, window: Window | None =
     Every input row counts, repeats included, and a line returning to a pixel counts again.
     """
     keep = [category] if category else []
-    visits = line_visits(tracks, canvas, window, keep)
-    keys = (["z"] if zoom is not None else []) + ["gx", "gy"] + keep
-    if zoom is not None:
-        visits = visits.withColumn("z", F.lit(zoom))
-    return visits.groupBy(*keys).agg(F.count(F.lit(1)).alias("value"))
+    counts = draw_counts(stored_pieces(line_pieces(tracks, canvas, window, keep)), keep)
+    return counts if zoom is None else counts.select(F.lit(zoom).alias("z"), "gx", "gy", *keep, "value")
 
 
-def coverage_hits(tracks: DataFrame, canvas: Canvas, width: float = 1.0, window: Window | None = None,
-                  keep: list[str] | None = None) -> DataFrame:
-    """Candidate pixels near each segment with their anti-aliased coverage (> 0).
+def coverage_pieces(tracks: DataFrame, canvas: Canvas, width: float = 1.0, window: Window | None = None,
+                    keep: list[str] | None = None, cell: int = CELL) -> DataFrame:
+    """Segments to draw with a width, cut at the borders of cells of ``cell`` pixels a side.
 
     A one-vertex part is drawn as a point.  Work happens in the segment's own frame:
-    ``a`` along its major axis (ascending), ``b`` across.  Each column within reach
-    gets the span of rows whose centres can lie within r = (max(w, 1) + 1) / 2 of the
-    segment: inside both the clamped segment's span widened by r and the infinite
-    line's band of half-width r * sqrt(1 + m^2).  Distances are frame-independent, so
-    the exact test runs before mapping back to (gx, gy).  Every intermediate is its own
-    projected column, so each is evaluated once per row.
+    ``a`` along its major axis (ascending), ``b`` across.  A piece has its cell, its columns ``lo`` to ``hi``
+    and the rows ``low`` to ``high`` that cell and window leave it; it comes to every cell within
+    reach of its line, so some pieces have no pixel.
     """
     keep = keep or []
     window = window or canvas.full_window
     r = (max(width, 1.0) + 1.0) / 2.0
-    scale = min(width, 1.0)
     lines = tracks.where(is_line())
     segs = explode_segments(lines, keep, fx=canvas.u, fy=canvas.v, points_as_segments=True)
     mx = F.abs(F.col("x1") - F.col("x0")) >= F.abs(F.col("y1") - F.col("y0"))
@@ -184,26 +205,51 @@ def coverage_hits(tracks: DataFrame, canvas: Canvas, width: float = 1.0, window:
         F.when(len2 > 0, F.lit(1.0) / len2).otherwise(F.lit(0.0)).alias("inv_len2"),
         slope.alias("m"),
         (F.lit(r) * F.sqrt(F.lit(1.0) + slope * slope)).alias("half"),
-        F.greatest(F.ceil(F.col("a0") - (r + 0.5)), wa0).alias("ilo"),
-        F.least(F.floor(F.col("a1") + (r - 0.5)), wa1).alias("ihi"),
-    ).where(F.col("ilo") <= F.col("ihi"))
-    chunks = _spread_chunks(segs, "ilo", "ihi", ["a0", "b0", "da", "db"])
+        F.greatest(F.ceil(F.col("a0") - (r + 0.5)), wa0).alias("lo"),
+        F.least(F.floor(F.col("a1") + (r - 0.5)), wa1).alias("hi"),
+    ).where("lo <= hi")
     seg_cols = ["mx", "a0", "b0", "a1", "da", "db", "inv_len2", "m", "half"]
-    cols = chunks.select(*keep, *seg_cols, F.explode(F.sequence("_clo", "_chi")).alias("ga"))
+    along = segs.withColumn("ca", F.explode(F.sequence(F.floor(F.col("lo") / cell), F.floor(F.col("hi") / cell))))
+    along = along.withColumns({"lo": F.greatest("lo", F.col("ca") * cell), "hi": F.least("hi", F.col("ca") * cell + (cell - 1))})
+    wb0 = F.when(F.col("mx"), F.lit(window.gy0)).otherwise(F.lit(window.gx0))
+    wb1 = F.when(F.col("mx"), F.lit(window.gy1)).otherwise(F.lit(window.gx1))
+    # The line's band at the piece's ends, but no further out than the segment's own ends reach.
+    line = [F.col("b0") + (F.least(F.greatest(F.col(c) + 0.5, F.col("a0") - r), F.col("a1") + r) - F.col("a0")) * F.col("m") for c in ("lo", "hi")]
+    low = F.greatest(F.floor(F.least(*line) - F.col("half") - 0.5), wb0)
+    high = F.least(F.ceil(F.greatest(*line) + F.col("half") - 0.5), wb1)
+    along = along.withColumns({"low": low, "high": high}).where("low <= high")
+    across = along.withColumn("cb", F.explode(F.sequence(F.floor(F.col("low") / cell), F.floor(F.col("high") / cell))))
+    return across.select(*keep, F.when(F.col("mx"), F.col("ca")).otherwise(F.col("cb")).alias("cell_x"),
+                         F.when(F.col("mx"), F.col("cb")).otherwise(F.col("ca")).alias("cell_y"), *seg_cols, "lo", "hi",
+                         F.greatest("low", F.col("cb") * cell).alias("low"),
+                         F.least("high", F.col("cb") * cell + (cell - 1)).alias("high"))
+
+
+def coverage_hits(pieces: DataFrame, width: float, keep: list[str]) -> DataFrame:
+    """Candidate pixels of :func:`coverage_pieces` with their anti-aliased coverage (> 0).
+
+    Each column gets the span of rows whose centres can lie within r = (max(w, 1) + 1) / 2 of the
+    segment: inside both the clamped segment's span widened by r and the infinite
+    line's band of half-width r * sqrt(1 + m^2).  Distances are frame-independent, so
+    the exact test runs before mapping back to (gx, gy).  Every intermediate is its own
+    projected column, so each is evaluated once per row.
+    """
+    r = (max(width, 1.0) + 1.0) / 2.0
+    scale = min(width, 1.0)
+    seg_cols = ["a0", "b0", "a1", "da", "db", "inv_len2", "m", "half", "low", "high"]
+    cols = pieces.select(*keep, "mx", *seg_cols, F.explode(F.sequence("lo", "hi")).alias("ga"))
     ca = F.col("ga") + 0.5
     cols = cols.select(
-        *keep, *seg_cols, "ga",
+        *keep, "mx", *seg_cols, "ga",
         (F.col("b0") + (ca - F.col("a0")) * F.col("m")).alias("bline"),
         (F.col("b0") + (F.least(F.greatest(ca - r, F.col("a0")), F.col("a1")) - F.col("a0")) * F.col("m")).alias("bl"),
         (F.col("b0") + (F.least(F.greatest(ca + r, F.col("a0")), F.col("a1")) - F.col("a0")) * F.col("m")).alias("br"),
     )
-    wb0 = F.when(F.col("mx"), F.lit(window.gy0)).otherwise(F.lit(window.gx0))
-    wb1 = F.when(F.col("mx"), F.lit(window.gy1)).otherwise(F.lit(window.gx1))
     lo = F.greatest(F.least("bl", "br") - r, F.col("bline") - F.col("half"))
     hi = F.least(F.greatest("bl", "br") + r, F.col("bline") + F.col("half"))
     cols = cols.select(*keep, "mx", "a0", "b0", "da", "db", "inv_len2", "ga",
-                       F.greatest(F.ceil(lo - 0.5), wb0).alias("gb_lo"),
-                       F.least(F.floor(hi - 0.5), wb1).alias("gb_hi"))
+                       F.greatest(F.ceil(lo - 0.5), "low").alias("gb_lo"),
+                       F.least(F.floor(hi - 0.5), "high").alias("gb_hi"))
     cells = cols.where(F.col("gb_lo") <= F.col("gb_hi")).select(
         *keep, "mx", "a0", "b0", "da", "db", "inv_len2", "ga",
         F.explode(F.sequence("gb_lo", "gb_hi")).alias("gb"))
@@ -223,14 +269,28 @@ def coverage_hits(tracks: DataFrame, canvas: Canvas, width: float = 1.0, window:
                         cov.alias("coverage"))
 
 
+def draw_coverage(pieces: DataFrame, width: float, busy_steps: int | None = None) -> DataFrame:
+    """Pixels ``gx, gy`` with the largest coverage that any stored piece gives them as ``value``."""
+    def draw(pieces: DataFrame, place: list[str]) -> DataFrame:
+        return coverage_hits(pieces, width, place).groupBy(*place, "gx", "gy").agg(F.max("coverage").alias("value"))
+
+    return draw_by_cell(pieces, draw, F.max("value"), ["a0", "b0", "da", "db", "lo"], busy_steps)
+
+
+def draw_density(pieces: DataFrame, width: float, row_id: str, busy_steps: int | None = None) -> DataFrame:
+    """Pixels ``gx, gy`` with each row's largest coverage, summed over rows, as ``value``."""
+    def draw(pieces: DataFrame, place: list[str]) -> DataFrame:
+        per_row = coverage_hits(pieces, width, [*place, row_id]).groupBy(*place, row_id, "gx", "gy").agg(F.max("coverage").alias("c"))
+        return per_row.groupBy(*place, "gx", "gy").agg(F.sum("c").alias("value"))
+
+    return draw_by_cell(pieces, draw, F.sum("value"), [row_id], busy_steps)
+
+
 def rasterize_coverage(tracks: DataFrame, canvas: Canvas, width: float = 1.0, window: Window | None = None,
                        zoom: int | None = None) -> DataFrame:
     """Anti-aliased coverage in 0..1: the largest coverage any segment gives a pixel."""
-    hits = coverage_hits(tracks, canvas, width, window)
-    out = hits.groupBy("gx", "gy").agg(F.max("coverage").alias("value"))
-    if zoom is not None:
-        out = out.select(F.lit(zoom).alias("z"), "gx", "gy", "value")
-    return out
+    out = draw_coverage(stored_pieces(coverage_pieces(tracks, canvas, width, window)), width)
+    return out if zoom is None else out.select(F.lit(zoom).alias("z"), "gx", "gy", "value")
 
 
 def rasterize_density(tracks: DataFrame, canvas: Canvas, width: float = 1 / math.sqrt(2),
@@ -239,9 +299,5 @@ def rasterize_density(tracks: DataFrame, canvas: Canvas, width: float = 1 / math
 
     ``row_id`` must tell input rows apart (repeated rows are separate rows).
     """
-    hits = coverage_hits(tracks, canvas, width, window, keep=[row_id])
-    per_row = hits.groupBy(row_id, "gx", "gy").agg(F.max("coverage").alias("c"))
-    out = per_row.groupBy("gx", "gy").agg(F.sum("c").alias("value"))
-    if zoom is not None:
-        out = out.select(F.lit(zoom).alias("z"), "gx", "gy", "value")
-    return out
+    out = draw_density(stored_pieces(coverage_pieces(tracks, canvas, width, window, [row_id])), width, row_id)
+    return out if zoom is None else out.select(F.lit(zoom).alias("z"), "gx", "gy", "value")

@@ -122,7 +122,7 @@ def _reaching(window: Window, canvas: Canvas) -> Column:
 
 def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tuple = SHIPPED_BOX,
            tile_size: int = 1024, line_width: float = 1.0, category: str | None = "VesselGroup",
-           run_id: int = 0, density: bool = False, square_tiles: int = 256) -> DataFrame:
+           run_id: int = 0, density: bool = False, square_tiles: int = 128) -> DataFrame:
     """Render the tiles covering ``bbox`` at ``zoom`` into ``run_dir`` and return the run's pixels.
 
     A category column (when present in the input) gives per-category counts and overrides
@@ -155,7 +155,9 @@ def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tu
     stored_extent = kind == "geoparquet" and all(c in columns for c in ("xmin", "ymin", "xmax", "ymax"))
     canvas = Canvas.world(zoom, tile_size)
 
-    def pixels_of(tiles: tuple[int, int, int, int]) -> DataFrame:
+    keep = ["VesselGroup"] if use_cat else ["row_id"] if density and not counts else []
+
+    def pieces_of(tiles: tuple[int, int, int, int]) -> DataFrame:
         tx0, ty0, tx1, ty1 = tiles
         window = Window(tx0 * tile_size, ty0 * tile_size, (tx1 + 1) * tile_size - 1, (ty1 + 1) * tile_size - 1)
         near = _reaching(window, canvas)
@@ -165,31 +167,43 @@ def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tu
             # Project, then recompute the extent in metres for the window test below.
             tracks = tracks.withColumn("parts", project_parts("parts")).drop("xmin", "ymin", "xmax", "ymax")
             tracks = tracks.select("*", *extent_columns("parts"))
-        tracks = tracks.where(near)
+        tracks = with_row_id(tracks.where(near)) if "row_id" in keep else tracks.where(near)
+        tracks = tracks.select("geom_type", "parts", *(F.col(f"`{category}`").cast("string").alias(c) if use_cat else c for c in keep))
+        if counts:
+            return rz.line_pieces(tracks, canvas, window, keep, tile_size)
+        return rz.coverage_pieces(tracks, canvas, line_width, window, keep, tile_size)
+
+    def draw(pieces: DataFrame) -> DataFrame:
         if counts:
-            drawn = rz.rasterize_counts(tracks, canvas, window, category if use_cat else None)
-        elif density:
-            drawn = rz.rasterize_density(with_row_id(tracks), canvas, line_width, window)
-        else:
-            drawn = rz.rasterize_coverage(tracks, canvas, line_width, window)
-        group = F.col(f"`{category}`") if use_cat else F.lit(None)
-        return drawn.select("gx", "gy", group.cast("string").alias("VesselGroup"), "value")
+            return rz.draw_counts(pieces, keep)
+        return rz.draw_density(pieces, line_width, "row_id") if density else rz.draw_coverage(pieces, line_width)
 
     store, done_path = os.path.join(run_dir, "pixels"), os.path.join(run_dir, "done")
     finished = set()
     if exists(spark, done_path):
         done = spark.read.schema(DONE_SCHEMA).parquet(done_path)
         finished = {(r.square_x, r.square_y) for r in done.select("square_x", "square_y").distinct().collect()}
-    for (i, j), windows in sorted(_drawing_squares(bbox, zoom, square_tiles).items()):
-        if (i, j) in finished:
-            continue
-        pixels = reduce(DataFrame.unionByName, map(pixels_of, windows)).select(
-            F.lit(run_id).cast("bigint").alias("run_id"), F.lit(zoom).alias("z"), "*", F.lit(tile_size).alias("tile_size"))
-        write_pixel_store(pixels, store, whole_blocks=True)
+    pending = {at: windows for at, windows in _drawing_squares(bbox, zoom, square_tiles).items() if at not in finished}
+    if pending:
+        # The tracks are read once; each square then reads only its own pieces.
+        folder = work_folder(spark, "pieces")
+        whole = reduce(DataFrame.unionByName, map(pieces_of, _drawing_squares(bbox, zoom, 1 << zoom)[(0, 0)]))
+        whole = whole.withColumns({f"square_{c}": F.floor(F.col(f"cell_{c}") / square_tiles).cast("int") for c in "xy"})
+        asked = F.broadcast(spark.createDataFrame(list(pending), "square_x int, square_y int"))
+        whole.join(asked, ["square_x", "square_y"], "left_semi").write.partitionBy("square_x", "square_y").parquet(folder)
+        whole = spark.read.schema(whole.schema).parquet(folder)
+    for (i, j), windows in sorted(pending.items()):
+        drawn = draw(whole.where((F.col("square_x") == i) & (F.col("square_y") == j)))
+        pixels = drawn.select(F.lit(run_id).cast("bigint").alias("run_id"), F.lit(zoom).alias("z"), "gx", "gy",
+                              F.col("VesselGroup") if use_cat else F.lit(None).cast("string").alias("VesselGroup"), "value",
+                              F.lit(tile_size).alias("tile_size"))
+        write_pixel_store(pixels, store, whole_blocks=True, by_tile=True)
         rows = [(i, j, tx0, tx1, ty0, ty1) for tx0, ty0, tx1, ty1 in windows]
         tiles = spark.createDataFrame(rows, "square_x int, square_y int, tx0 int, tx1 int, ty0 int, ty1 int")
         tiles = tiles.withColumn("tx", F.explode(F.sequence("tx0", "tx1"))).withColumn("ty", F.explode(F.sequence("ty0", "ty1")))
         tiles.select("square_x", "square_y", F.lit(zoom).alias("z"), "tx", "ty").coalesce(1).write.mode("append").parquet(done_path)
+    if pending:
+        remove_own(spark, folder)
     return read_pixel_store(spark, store, value_type=T.LongType() if counts else T.DoubleType()).where(
         F.col("run_id") == run_id).select("z", "gx", "gy", "VesselGroup", "value")
 
@@ -294,9 +308,11 @@ def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None,
         window = Window(int(s.tx0) * t, int(s.ty0) * t, (int(s.tx1) + 1) * t - 1, (int(s.ty1) + 1) * t - 1)
         these = pending.join(runs.where((F.col("zoom") == int(s.z)) & (F.col("tile_size") == t)
                                         & (F.col("has_cat") == bool(s.has_cat))).select("run_id"), "run_id", "left_semi")
-        visits = rz.line_visits(tracks.where(_reaching(window, canvas)), canvas, window, ["VesselGroup"], these, t)
-        visits = visits.withColumn("VesselGroup", F.col("VesselGroup") if s.has_cat else F.lit(None).cast("string"))
-        pixels = visits.groupBy("gx", "gy", "VesselGroup").agg(F.count(F.lit(1)).alias("value"))
+        grouped = tracks.where(_reaching(window, canvas)).withColumn(
+            "VesselGroup", F.col("VesselGroup") if s.has_cat else F.lit(None).cast("string"))
+        pieces = rz.line_pieces(grouped, canvas, window, ["VesselGroup"], t)
+        asked = these.select(F.col("tx").cast("bigint").alias("cell_x"), F.col("ty").cast("bigint").alias("cell_y")).distinct()
+        pixels = rz.draw_counts(rz.stored_pieces(pieces.join(asked, rz.PLACE)), ["VesselGroup"])
         parts.append(pixels.withColumns({"tx": F.floor(F.col("gx") / t).cast("int"), "ty": F.floor(F.col("gy") / t).cast("int")})
                      .join(these, ["tx", "ty"]))
     schema = T.StructType([T.StructField("run_id", T.LongType()), T.StructField("z", T.IntegerType()),

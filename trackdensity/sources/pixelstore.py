@@ -46,11 +46,12 @@ def with_tile_columns(px: DataFrame, block_tiles: int) -> DataFrame:
                                                    F.floor(F.col("ty") / block_tiles)))
 
 
-def write_pixel_store(px: DataFrame, folder: str, block_tiles: int = 8, whole_blocks: bool = False) -> None:
+def write_pixel_store(px: DataFrame, folder: str, block_tiles: int = 8, whole_blocks: bool = False,
+                      by_tile: bool = False) -> None:
     """Write (run_id, z, gx, gy, VesselGroup, value, tile_size) rows, replacing only the tiles present.
 
     With ``whole_blocks`` the caller vouches that ``px`` has all pixels of every block it
-    touches, which then needs no look at what is stored.
+    touches, which then needs no look at what is stored; with ``by_tile``, that each tile lies in one partition.
     """
     spark = px.sparkSession
     columns = ["run_id", "z", "gx", "gy", "VesselGroup", "value", "tile_size"]
@@ -71,7 +72,7 @@ def write_pixel_store(px: DataFrame, folder: str, block_tiles: int = 8, whole_bl
     # so tasks stay bounded and each writes one file per block it touches.  Tile and block are
     # worked out after the exchange, which carries only the pixels.
     tile = [F.floor(F.col(c) / F.col("tile_size")) for c in ("gx", "gy")]
-    laid = with_tile_columns(rows.repartition("run_id", "z", *tile), block_tiles)
+    laid = with_tile_columns(rows if by_tile else rows.repartition("run_id", "z", *tile), block_tiles)
     (laid.select(*PARTITIONS, "tx", "ty", "gx", "gy", "VesselGroup", "value", "tile_size")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(folder))
     if stage_dir is not None:
