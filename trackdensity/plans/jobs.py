@@ -34,7 +34,7 @@ from trackdensity.sources.cells import cell_pixels, collapsed_pixels
 from trackdensity.sources.geoparquet import write_geoparquet
 from trackdensity.sources.images import geotiff_tile_writer, png_tile_writer
 from trackdensity.sources.pixelstore import read_pixel_store, write_pixel_store
-from trackdensity.sources.storage import exists, full_uri, read_text, remove_own, write_once, write_text
+from trackdensity.sources.storage import exists, full_uri, keep_parameters, read_text, remove_own, write_once
 from trackdensity.sources.tables import read_table, table_path
 from trackdensity.sources.tracks import MERCATOR_CRS, projected_tracks, read_tracks, source_kind, with_row_id
 from trackdensity.sources.wkb import decode_wkb
@@ -135,13 +135,7 @@ def render(spark: SparkSession, src: str, run_dir: str, zoom: int = 10, bbox: tu
     """
     params = {"src": src, "zoom": zoom, "bbox": list(bbox), "tile_size": tile_size, "line_width": line_width,
               "category": category, "run_id": run_id, "density": density, "square_tiles": square_tiles}
-    ppath = os.path.join(run_dir, "params.json")
-    if exists(spark, ppath):
-        recorded = json.loads(read_text(spark, ppath))
-        if recorded != params:
-            raise ValueError(f"run {run_dir} was recorded with different parameters: {recorded}")
-    else:
-        write_text(spark, ppath, json.dumps(params, sort_keys=True))
+    keep_parameters(spark, os.path.join(run_dir, "params.json"), params)
 
     kind = source_kind(spark, src)
     columns = read_tracks(spark, src)[0].columns if kind == "gpkg" else spark.read.parquet(src).columns
@@ -281,12 +275,8 @@ def resume_render(spark: SparkSession, data_dir: str, folder: str | None = None,
     folder = folder or work_folder(spark, "resume")
     cells, runs = read_table(spark, data_dir, "tile_cells"), read_table(spark, data_dir, "render_runs")
     check_resume_parameters(runs, requested or {})
-    recorded = json.dumps({r.run_id: [r[k] for k in RESUME_KEYS] for r in runs.orderBy("run_id").collect()})
-    ppath = os.path.join(folder, "params.json")
-    if not exists(spark, ppath):
-        write_text(spark, ppath, recorded)
-    elif read_text(spark, ppath) != recorded:
-        raise ValueError(f"{folder} was begun with other run parameters")
+    keep_parameters(spark, os.path.join(folder, "params.json"),
+                    {str(r.run_id): [r[k] for k in RESUME_KEYS] for r in runs.collect()})
     runs = runs.withColumn("has_cat", F.col("category_column").isNotNull())
     done = _done_tiles(spark, data_dir, runs, cells)
     t_of = runs.select("run_id", F.col("tile_size").cast("bigint").alias("_T"))
@@ -358,7 +348,7 @@ TIFF_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("z", T.IntegerType()), T.StructField("tx", T.IntegerType()),
     T.StructField("ty", T.IntegerType()), T.StructField("band", T.IntegerType()), T.StructField("path", T.StringType()),
     T.StructField("band_name", T.StringType()), T.StructField("left", T.DoubleType()), T.StructField("top", T.DoubleType()),
-    T.StructField("pixel_size", T.DoubleType()), T.StructField("total", T.LongType()),
+    T.StructField("pixel_size", T.DoubleType()), T.StructField("total", T.DoubleType()),
 ])
 
 
@@ -406,7 +396,7 @@ def export_geotiffs(spark: SparkSession, data_dir: str, folder: str | None = Non
     folder = folder or work_folder(spark, "tiff")
     cells, runs = read_table(spark, data_dir, "tile_cells"), read_table(spark, data_dir, "render_runs")
     px = cell_pixels(cells, runs, base_only=True).join(runs.select("run_id", "tile_size"), "run_id")
-    out = write_geotiffs(px, folder)
+    out = write_geotiffs(px, folder).withColumn("total", F.col("total").cast("bigint"))
     return write_once(out, os.path.join(folder, "_bands"))
 
 
@@ -447,16 +437,22 @@ def post_process_folders(spark: SparkSession, run_dirs: list[str], entries: Data
     """Post-process the runs that :func:`render` left in ``run_dirs``; list every raster and image that stays.
 
     Zoom and tile size come from each folder's recorded parameters.  A ``base_zoom`` below a
-    run's own zoom starts from that coarser level.  Returns run_id, kind (raster, tiff or
+    run's own zoom starts from that coarser level.  Runs must have different run_ids, and a stopped call can be repeated
+    with the same parameters only.  Returns run_id, kind (raster, tiff or
     png), z, tx, ty, path under ``out_dir/images/<run_id>``, the tile's total and a PNG's scale_max.
     """
     by_category, settings = [], []
-    for run_dir in run_dirs:
-        params = json.loads(read_text(spark, os.path.join(run_dir, "params.json")))
+    recorded = [json.loads(read_text(spark, os.path.join(run_dir, "params.json"))) for run_dir in run_dirs]
+    if len({params["run_id"] for params in recorded}) < len(recorded):
+        raise ValueError(f"runs share a run_id: {[params['run_id'] for params in recorded]}")
+    keep_parameters(spark, os.path.join(out_dir, "params.json"), {
+        "run_dirs": run_dirs, "runs": recorded, "base_zoom": base_zoom, "geotiffs": geotiffs, "keep_levels": keep_levels,
+        "palette": [list(r) for r in entries.orderBy("entry").collect()]})  # 256 rows
+    for run_dir, params in zip(run_dirs, recorded):
         zoom = params["zoom"] if base_zoom is None else base_zoom
         if zoom > params["zoom"]:
             raise ValueError(f"{run_dir} was rendered at zoom {params['zoom']}, below {zoom}")
-        px = read_pixel_store(spark, os.path.join(run_dir, "pixels"), z=params["zoom"])
+        px = read_pixel_store(spark, os.path.join(run_dir, "pixels"), z=params["zoom"]).where(F.col("run_id") == params["run_id"])
         px = px.select("run_id", F.lit(zoom).alias("z"), "VesselGroup", "value", "tile_size",
                        *(F.shiftright(c, params["zoom"] - zoom).alias(c) for c in ("gx", "gy")))
         if zoom < params["zoom"]:
@@ -476,7 +472,8 @@ def post_process_folders(spark: SparkSession, run_dirs: list[str], entries: Data
         rasters.where("total > 0").select(*key, F.lit("raster").alias("kind"), none.cast("string").alias("path"), "total",
                                           none.cast("double").alias("scale_max")))
     if geotiffs:
-        bands = spark.read.parquet(os.path.join(out_dir, "_bands")).groupBy(*key, "path").agg(F.sum("total").alias("total"))
+        bands = spark.read.parquet(os.path.join(out_dir, "_bands")).groupBy(*key, "path").agg(
+            F.sum("total").cast(tiles.schema["total"].dataType).alias("total"))
         out = out.unionByName(bands.where("total > 0").select(*key, F.lit("tiff").alias("kind"), "path", "total",
                                                               none.cast("double").alias("scale_max")))
     return out.select("run_id", "kind", "z", "tx", "ty", "path", "total", "scale_max")
@@ -486,6 +483,8 @@ def post_process_run(spark: SparkSession, data_dir: str, folder: str | None = No
                      cogs: bool = False, palette: str = DEFAULT_PALETTE) -> DataFrame:
     """Every stored run post-processed: pyramid to zoom 0, p98 per level and a PNG per occupied tile."""
     folder = folder or work_folder(spark, "post")
+    keep_parameters(spark, os.path.join(folder, "params.json"),
+                    {"data_dir": data_dir, "keep_levels": keep_levels, "cogs": cogs, "palette": palette})
     cells, runs = read_table(spark, data_dir, "tile_cells"), read_table(spark, data_dir, "render_runs")
     base = collapsed_pixels(cells, runs, base_only=True)
     levels_of = runs.select("run_id", F.explode(F.sequence(F.lit(0), F.col("zoom"))).alias("z"))
@@ -506,6 +505,9 @@ def density_maps(spark: SparkSession, raw_path: str, palettes_path: str, out_dir
     Re-running after a stop skips what is finished: the track table, squares of tiles of the
     render, and levels of the pyramid.
     """
+    keep_parameters(spark, os.path.join(out_dir, "params.json"), {
+        "raw_path": raw_path, "palettes_path": palettes_path, "zoom": zoom, "tile_size": tile_size, "bbox": list(bbox),
+        "category": category, "palette": palette})
     tracks_dir, run_dir, post_dir = (os.path.join(out_dir, name) for name in ("tracks", "run", "post"))
     if not exists(spark, tracks_dir):
         preprocess(spark, raw_path, tracks_dir)

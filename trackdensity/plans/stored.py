@@ -577,11 +577,12 @@ def level_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied and total tiles per pyramid level of each run, within the run's box."""
     cells, runs = _tables(spark, data_dir)
     base = collapsed_pixels(cells, runs, base_only=True)
-    lv = pyr.build_pyramid_stored(base, ["run_id"], work_folder(spark, "levels")).join(
-        runs.select("run_id", F.col("tile_size").cast("bigint").alias("T")), "run_id")
-    occ = lv.select("run_id", "z", F.floor(F.col("gx") / F.col("T")).alias("tx"),
-                    F.floor(F.col("gy") / F.col("T")).alias("ty")).distinct().groupBy("run_id", "z").agg(
-        F.count(F.lit(1)).alias("occupied"))
+    tile = [F.floor(F.col(c) / F.col("tile_size")).alias(t) for c, t in (("gx", "tx"), ("gy", "ty"))]
+    tiles = base.join(runs.select("run_id", "tile_size"), "run_id").select("run_id", "z", *tile).distinct()
+    # A tile is occupied if any base tile below it is, so no pixels are needed above the base.
+    occ = tiles.withColumn("up", F.explode(F.sequence(F.lit(0), "z"))).select(
+        "run_id", (F.col("z") - F.col("up")).alias("z"), F.expr("shiftright(tx, up)").alias("tx"),
+        F.expr("shiftright(ty, up)").alias("ty")).distinct().groupBy("run_id", "z").agg(F.count(F.lit(1)).alias("occupied"))
     levels = _run_levels(runs).join(runs.select("run_id", "west", "south", "east", "north"), "run_id")
     total = tile_count(levels, F.col("z"), ["run_id"])
     out = _run_levels(runs).join(total, ["run_id", "z"], "left").join(occ, ["run_id", "z"], "left")

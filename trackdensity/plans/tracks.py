@@ -21,6 +21,7 @@ from trackdensity.operators.geometry import (LINE_TYPES, count_dateline_jumps, e
                                              parts_meet_box)
 from trackdensity.operators.tilejoin import track_tiles
 from trackdensity.session import work_folder
+from trackdensity.sources.storage import write_once
 from trackdensity.sources.tables import read_table, table_path
 from trackdensity.sources.tracks import RAW_CRS, normalize_columns, read_geoparquet, with_row_id
 from trackdensity.sources.wkb import decode_wkb
@@ -143,21 +144,16 @@ def validation_reasons(d: DataFrame) -> DataFrame:
 def validate_tracks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Check every raw row; rows unfit for drawing go to a quarantine table with their reason.
 
-    Writes ``quarantine/`` and ``clean/`` under ``folder`` and returns both read back.
+    Writes ``quarantine/`` and ``clean/`` under ``folder``, unless an earlier call has, and returns both read back.
     """
     folder = folder or work_folder(spark, "validate")
     raw = read_table(spark, data_dir, "vessel_tracks")
     # Decode a copy of the bytes so the original Shape is carried through to both outputs.
     d = validation_reasons(decode_wkb(raw.withColumn("_wkb", F.col("Shape")), "_wkb"))
-    d = d.persist()
-    try:
-        d.where(F.col("reason").isNotNull()).select(*raw.columns, "reason").write.parquet(f"{folder}/quarantine")
-        d.where(F.col("reason").isNull()).select(*raw.columns).write.parquet(f"{folder}/clean")
-    finally:
-        d.unpersist()
-    q = spark.read.parquet(f"{folder}/quarantine").select("TrackId", F.lit(False).alias("ok"), "reason")
-    c = spark.read.parquet(f"{folder}/clean").select("TrackId", F.lit(True).alias("ok"),
-                                                      F.lit(None).cast("string").alias("reason"))
+    unfit = write_once(d.where(F.col("reason").isNotNull()).select(*raw.columns, "reason"), f"{folder}/quarantine")
+    clean = write_once(d.where(F.col("reason").isNull()).select(*raw.columns), f"{folder}/clean")
+    q = unfit.select("TrackId", F.lit(False).alias("ok"), "reason")
+    c = clean.select("TrackId", F.lit(True).alias("ok"), F.lit(None).cast("string").alias("reason"))
     return q.unionByName(c)
 
 

@@ -14,6 +14,7 @@ from trackdensity.plans.tracks import (ATTRS, box_rectangles, coarse_cells, merc
                                        validation_reasons)
 from trackdensity.session import work_folder
 from trackdensity.sources.geoparquet import write_geoparquet
+from trackdensity.sources.storage import exists, write_once
 from trackdensity.sources.tables import read_table
 from trackdensity.sources.wkb import encode_wkb
 
@@ -78,12 +79,12 @@ def clean_tracks(spark: SparkSession, data_dir: str, folder: str | None = None)
     """The raw export made fit for maps, as GeoParquet in EPSG:3857 under ``folder/clean``.
 
     Repeated tracks are dropped, vessel groups spelt alike, lines cut at the antimeridian.
-    Tracks that cannot be drawn go to ``folder/quarantine`` with the reason.
+    Tracks that cannot be drawn go to ``folder/quarantine`` with the reason.  A stopped call can be repeated.
     """
     folder = folder or work_folder(spark, "clean-tracks")
     checked = validation_reasons(raw_tracks(spark, data_dir, ATTRS)).dropDuplicates(["TrackId"])
     unfit = F.col("reason").isNotNull() & (F.col("reason") != "bad_times")
-    checked.where(unfit).select(*ATTRS, "reason").write.parquet(os.path.join(folder, "quarantine"))
+    write_once(checked.where(unfit).select(*ATTRS, "reason"), os.path.join(folder, "quarantine"))
     lines = F.filter("parts", lambda p: F.size(p) >= 2)
     cut = checked.where(~unfit).withColumn("parts", F.flatten(F.transform(lines, cut_at_antimeridian)))
     cut = cut.select(*ATTRS, F.when(F.size("parts") > 1, "MultiLineString").otherwise(F.col("geom_type")).alias("geom_type"),
@@ -91,7 +92,8 @@ def clean_tracks(spark: SparkSession, data_dir: str, folder: str | None = None)
     clean = cut.withColumn("VesselGroup", _tidy_group(F.col("VesselGroup"))).select(
         *ATTRS, F.size("parts").alias("n_parts"), F.size(F.flatten("parts")).alias("n_vertices"), *extent_columns("parts"),
         "geom_type", "parts")
-    write_geoparquet(encode_wkb(clean), os.path.join(folder, "clean"))
+    if not exists(spark, os.path.join(folder, "clean")):
+        write_geoparquet(encode_wkb(clean), os.path.join(folder, "clean"))
     return spark.read.parquet(os.path.join(folder, "clean")).select(
         *ATTRS, "geometry", F.col("n_parts").alias("parts"), F.col("n_vertices").alias("vertices"), "xmin", "ymin", "xmax", "ymax")
 

@@ -5,6 +5,7 @@ An unfinished attempt only ever leaves a folder named ``_attempt-...``, which re
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -37,6 +38,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def keep_parameters(spark: SparkSession, path: str, params: dict) -> None:
+    """Record what a folder is made from, or raise if it was begun with other parameters."""
+    text = json.dumps(params, sort_keys=True)
+    if not exists(spark, path):
+        write_text(spark, path, text)
+    elif (recorded := read_text(spark, path)) != text:
+        raise ValueError(f"{os.path.dirname(path)} was begun with different parameters: {recorded}")
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as tasks must name it: a path without a scheme belongs to the session's default file system."""
     p, fs = _located(spark, path)
