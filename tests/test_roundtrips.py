@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from trackdensity.plans import jobs, stored, tracks
 from trackdensity.session import work_folder
-from trackdensity.sources.geoparquet import box_filter
+from trackdensity.sources.geoparquet import box_filter, write_geoparquet
+from trackdensity.sources.images import decode_geotiff
+from trackdensity.sources.tracks import rows_meeting
 
 
 def test_geoparquet_roundtrip_and_skipping(spark, sf001):
@@ -125,6 +127,44 @@ def test_geotiffs_match_dense_tiles(spark, sf0001):
         assert int(arr[b.band - 1].sum()) == b.total
 
 
+def test_overviews_sum_the_level_before(spark, sf0001):
+    folder = work_folder(spark, "test-overviews")
+    found = jobs.cloud_geotiffs(spark, sf0001, folder).collect()
+    files = {}
+    for r in found:
+        files.setdefault((r.run_id, r.path), {})[r.level, r.band] = r
+    parents = {(r.run_id, r.z, r.gx, r.gy, r.VesselGroup): r.value for r in stored.build_pyramid(spark, sf0001).collect()}
+    for (run_id, path), rows in list(files.items())[:40]:
+        data = open(os.path.join(folder, str(run_id), path), "rb").read()
+        tags, base = read_tiff(os.path.join(folder, str(run_id), path))
+        images = decode_geotiff(data)
+        assert np.array_equal(images[0], base) and len(images) == 1 + int(np.log2(base.shape[1] // 64))
+        for level, image in enumerate(images):
+            if level:
+                before = images[level - 1]
+                assert np.array_equal(image, before[:, ::2, ::2] + before[:, 1::2, ::2] + before[:, ::2, 1::2] + before[:, 1::2, 1::2])
+            for band in range(len(image)):
+                r = rows[level, band + 1]
+                assert (r.side, r.total, r.max_value) == (image.shape[1], image[band].sum(), image[band].max())
+        assert max(struct.unpack_from("<I", data, 4)[0], 8) == 8 and tags[324][0] > len(images) * 100  # directories stand first
+        r, side = rows[0, 1], images[0].shape[1]
+        y, x = np.argwhere(images[1].sum(0) > 0)[0] if len(images) > 1 else (None, None)
+        if x is not None:
+            at = (run_id, r.z - 1, r.tx * side // 2 + x, r.ty * side // 2 + y)
+            assert sum(v for k, v in parents.items() if k[:4] == at) == images[1][:, y, x].sum()
+
+
+def test_region_opens_only_files_that_meet_it(spark, sf0001):
+    folder = work_folder(spark, "test-index")
+    extents = write_geoparquet(jobs.preprocess_tracks(spark, sf0001), folder, files=12).collect()
+    for west, south, east, north in ((-9.0e6, 4.0e6, -8.0e6, 5.0e6), (-1e5, -1e5, 1e5, 1e5), (2e8, 0.0, 3e8, 1.0)):
+        region = box_filter(west, south, east, north)
+        found = rows_meeting(spark, folder, region)
+        meeting = [e for e in extents if e.xmin is not None and e.xmax >= west and e.xmin <= east and e.ymax >= south and e.ymin <= north]
+        assert len(found.inputFiles() if meeting else []) == len(meeting) < len(extents)
+        assert found.count() == spark.read.parquet(folder).where(region).count()
+
+
 def test_pixel_store_rewrites_only_given_tiles(spark, sf0001):
     from trackdensity.sources.pixelstore import read_pixel_store, write_pixel_store
 

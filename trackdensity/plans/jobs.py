@@ -380,15 +380,21 @@ def png_tiles(spark: SparkSession, data_dir: str, folder: str | None = None, pal
     return write_once(out, os.path.join(folder, "_tiles"))
 
 
-def write_geotiffs(pixels: DataFrame, root: str) -> DataFrame:
-    """One GeoTIFF per tile of category pixels (run_id, z, gx, gy, VesselGroup, value, tile_size)."""
+LEVEL_SCHEMA = "run_id long, z int, tx int, ty int, band int, level int, path string, side int, total double, max_value double"
+
+
+def write_geotiffs(pixels: DataFrame, root: str, levels: bool = False) -> DataFrame:
+    """One GeoTIFF with overviews per tile of category pixels (run_id, z, gx, gy, VesselGroup, value, tile_size).
+
+    Lists the bands written or, with ``levels``, every band on every level of the files.
+    """
     t = F.col("tile_size").cast("bigint")
     tiles = pixels.select(
         "run_id", "z", F.floor(F.col("gx") / t).cast("int").alias("tx"), F.floor(F.col("gy") / t).cast("int").alias("ty"),
         "tile_size", (F.col("gx") % t).cast("int").alias("col"), (F.col("gy") % t).cast("int").alias("row"),
         F.col("VesselGroup").alias("category"), "value")
     return tiles.groupBy("run_id", "z", "tx", "ty").applyInArrow(
-        geotiff_tile_writer(full_uri(pixels.sparkSession, root)), TIFF_SCHEMA)
+        geotiff_tile_writer(full_uri(pixels.sparkSession, root), levels), LEVEL_SCHEMA if levels else TIFF_SCHEMA)
 
 
 def export_geotiffs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -400,6 +406,17 @@ def export_geotiffs(spark: SparkSession, data_dir: str, folder: str | None = Non
     return write_once(out, os.path.join(folder, "_bands"))
 
 
+def cloud_geotiffs(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Stored base tiles as GeoTIFFs with overviews: what a viewer finds on each level of each band.
+
+    A zoomed-out map is read from the overviews, so it costs a few kilobytes per file.
+    """
+    folder = folder or work_folder(spark, "cloud-tiff")
+    cells, runs = read_table(spark, data_dir, "tile_cells"), read_table(spark, data_dir, "render_runs")
+    px = cell_pixels(cells, runs, base_only=True).join(runs.select("run_id", "tile_size"), "run_id")
+    return write_once(write_geotiffs(px, folder, levels=True), os.path.join(folder, "_levels"))
+
+
 def post_process(spark: SparkSession, base: DataFrame, tile_sizes: DataFrame, levels_of: DataFrame, out_dir: str,
                  entries: DataFrame, keep_levels: bool = True, cogs: DataFrame | None = None) -> DataFrame:
     """Pyramid, per-level p98 scale and PNGs for base pixels (run_id, z, gx, gy, value).

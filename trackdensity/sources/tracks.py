@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import json
 import logging
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackdensity.functions.mercator import project_parts
 from trackdensity.operators.geometry import extent_columns
+from trackdensity.sources.storage import exists
 from trackdensity.sources.wkb import DECODED_FIELDS, decode_wkb, encode_wkb
 
 log = logging.getLogger(__name__)
@@ -77,18 +79,28 @@ def read_geoparquet(spark: SparkSession, path: str, keep: list[str] | None = Non
 
     ``where`` filters the stored rows before decoding, so a test on stored columns (such
     as the extent columns written by ``preprocess``) reaches the Parquet scan and skips
-    files and row groups by their statistics.
+    row groups by their statistics.  Where the folder keeps an index of its files' extents, a test on
+    extents also decides which files are opened at all.
     """
     meta = geo_metadata(spark, path)
     if meta is None:
         raise ValueError(f"{path} has no geo footer")
     column, crs = geo_crs(meta)
-    df = spark.read.parquet(path)
-    if where is not None:
-        df = df.where(where)
+    df = spark.read.parquet(path) if where is None else rows_meeting(spark, path, where)
     return decode_wkb(df, column, keep=keep), crs
 
 
+def rows_meeting(spark: SparkSession, path: str, where: Column) -> DataFrame:
+    """Stored rows that pass a test on their extent columns, from the files whose own extent passes it."""
+    whole, index = spark.read.parquet(path), os.path.join(path, "_extents")
+    if not exists(spark, index):
+        return whole.where(where)
+    names = [r["path"].rsplit("/", 1)[1] for r in spark.read.parquet(index).where(where).select("path").collect()]
+    if not names:
+        return whole.where(F.lit(False))
+    return spark.read.schema(whole.schema).parquet(*(os.path.join(path, name) for name in names)).where(where)
+
+
 def read_raw_tracks(spark: SparkSession, path: str) -> DataFrame:
     """The raw WKB export with every column that it has."""
     return spark.read.parquet(path)
