@@ -63,3 +63,11 @@ def test_one_language_and_texts_without_letters(spark, prose):
     rows = [(k, text, "aa") for k, text in prose.items()] + [(900, "½ ²", "aa"), (901, "٣ 12", "aa")]
     found = {r["doc_id"]: r["lang_pred"] for r in identify(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert found.pop(900) == found.pop(901) == "und" and set(found.values()) == {"aa"}
+
+
+def test_a_rare_label_is_learned(spark, documents, prose):
+    texts = {k * 1000 + n: t[n:] for k, t in prose.items() for n in range(0, 150)}
+    rare = {100_000 + k: prose[k].upper().replace(" ", "%% ") for k in range(1, 11)}
+    labels = spark.createDataFrame([(k, int(k < 100_000)) for k in [*texts, *rare]], "doc_id long, quality int")
+    found = {r["doc_id"]: r["predicted"] for r in quality_scores(documents({**texts, **rare}), labels).collect()}
+    assert not any(found[k] for k in rare) and sum(found[k] for k in texts) > 0.99 * len(texts)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackdensity.llm.tables import held_out, read_table
+from trackdensity.llm.tables import examples, held_out, read_table
 
 HASH_BITS = 15
 PART = 1 << 16
@@ -91,13 +91,6 @@ class OutputCodes:
         return self.names[loss.argmin()], float(1 / belief.sum())
 
 
-def examples(labelled: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows of each ``lang``, chosen by a hash of ``doc_id``: all if there are fewer, and always one at least."""
-    rows = labelled.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 40)))
-    limits = rows.groupBy("lang").agg(F.greatest(F.min("draw"), (F.lit(most) / F.count("*") * (1 << 40)).cast("long")).alias("limit"))
-    return rows.join(F.broadcast(limits), "lang").where(F.col("draw") <= F.col("limit")).drop("draw", "limit")
-
-
 def identify(docs: DataFrame, folds: int = 3, fold: int = 1, most_labelled: int = 750, most_chars: int = 10_000,
              clear: float = 0.7) -> DataFrame:
     """Predict the language of every document from its text.
@@ -111,7 +104,7 @@ def identify(docs: DataFrame, folds: int = 3, fold: int = 1, most_labelled: int
     """
     usable = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.col("text") != "")
                         & ~held_out(F.col("doc_id"), folds, fold))
-    rows = examples(usable.select("doc_id", "lang", "text"), most_labelled).select(
+    rows = examples(usable.select("doc_id", "lang", "text"), "lang", most_labelled).select(
         "lang", F.substring("text", 1, most_chars).cast("binary").alias("text")).collect()
     texts: dict[str, list[bytes]] = {}
     for r in rows:

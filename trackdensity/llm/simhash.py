@@ -1,15 +1,14 @@
 """Near-duplicate documents by SimHash fingerprints, found with BK-trees.
 
-Fingerprints within the radius agree on at least all but ``radius`` of ``radius + 4`` bit
-blocks.  Each distinct fingerprint is therefore sent to one shard per choice of the blocks
-left out; any two fingerprints within the radius meet in a shard.  Every shard is a BK-tree
-over at most ``2 ** (bits left out)`` fingerprints, however many documents there are.
+Fingerprints within the radius agree on at least one of ``radius + 1`` bit blocks.  Each distinct
+fingerprint is therefore sent to one shard per block, and any two within the radius meet in a shard.  A
+shard is a BK-tree over the fingerprints that share a block, of which a billion documents have some hundreds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, combinations, islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -123,10 +122,9 @@ def shard_links(values: list[int], radius: int) -> list[tuple[int, int]]:
 
 
 def block_masks(radius: int) -> list[int]:
-    """For each choice of ``radius`` bit blocks left out, the mask of the remaining bits."""
-    edges = np.linspace(0, 64, radius + 5).astype(int).tolist()
-    blocks = [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
-    return [(1 << 64) - 1 - sum(out) for out in combinations(blocks, radius)]
+    """The masks of ``radius + 1`` bit blocks: so many cannot all differ in ``radius`` bits."""
+    edges = np.linspace(0, 64, radius + 2).astype(int).tolist()
+    return [(1 << hi) - (1 << lo) for lo, hi in zip(edges, edges[1:])]
 
 
 def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:

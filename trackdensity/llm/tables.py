@@ -36,3 +36,10 @@ def share_of_rows(rows: DataFrame, most: int) -> DataFrame:
     """About ``most`` rows chosen by a hash of ``doc_id``, or all of them if there are fewer."""
     part = min(1.0, most / max(1, rows.count()))
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < part * (1 << 20))
+
+
+def examples(rows: DataFrame, kind: str, most: int) -> DataFrame:
+    """About ``most`` rows of each ``kind``, chosen by a hash of ``doc_id``: all if there are fewer, and always one at least."""
+    rows = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 40)))
+    limits = rows.groupBy(kind).agg(F.greatest(F.min("draw"), (F.lit(most) / F.count("*") * (1 << 40)).cast("long")).alias("limit"))
+    return rows.join(F.broadcast(limits), kind).where(F.col("draw") <= F.col("limit")).drop("draw", "limit")
