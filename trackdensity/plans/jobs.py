@@ -368,6 +368,13 @@ def write_pngs(coloured: DataFrame, root: str, background: tuple[int, int, int])
         png_tile_writer(full_uri(coloured.sparkSession, root), background), PNG_SCHEMA)
 
 
+def level_images(levels: DataFrame, tile_size: int, entries: DataFrame, root: str) -> DataFrame:
+    """One PNG per occupied tile and level of a map (z, gx, gy, value), each level on its own log scale."""
+    px = levels.select(F.lit(0).cast("bigint").alias("run_id"), "z", "gx", "gy", "value", F.lit(tile_size).alias("tile_size"))
+    scales = sc.robust_max(px, ["run_id", "z"]).select("run_id", "z", "scale_max")
+    return write_pngs(_colour_pixels(px, scales, entries, ["run_id", "z"]), root, background_colour(entries))
+
+
 def png_tiles(spark: SparkSession, data_dir: str, folder: str | None = None, palette: str = DEFAULT_PALETTE) -> DataFrame:
     """One north-up RGBA PNG per occupied base tile of each stored run (log scale, run's p98)."""
     folder = folder or work_folder(spark, "png")

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackdensity.functions.grid import Canvas
 from trackdensity.functions.mercator import project_parts
-from trackdensity.operators.geometry import extent_columns, is_line, parts_meet_box
+from trackdensity.operators import rasterize as rz
+from trackdensity.operators.geometry import explode_segments, extent_columns, is_line, parts_meet_box
 from trackdensity.plans.tracks import (ATTRS, box_rectangles, coarse_cells, mercator_tracks, raw_tracks,
                                        validation_reasons)
-from trackdensity.session import work_folder
+from trackdensity.session import target_partitions, work_folder
 from trackdensity.sources.geoparquet import write_geoparquet
 from trackdensity.sources.storage import exists, write_once
 from trackdensity.sources.tables import read_table
@@ -147,3 +149,110 @@ def vessel_hours(spark: SparkSession, data_dir: str, zoom: int = 7, tile_size: i
     tracks = tracks.withColumn("hours", hours).where(is_line() & (F.col("hours") > 0) & (F.col("n_vertices") > 0))
     drawn = hours_per_pixel(tracks.dropDuplicates(["TrackId"]), Canvas.world(zoom, tile_size))
     return drawn.select(F.lit(zoom).alias("z"), "gx", "gy", "hours")
+
+
+def ordered_visits(tracks: DataFrame, canvas: Canvas, keep: list[str]) -> DataFrame:
+    """Pixel visits of unique tracks in their order: keep columns, ``line``, ``at``, ``gx``, ``gy``.
+
+    ``at`` counts the visits of each part, ``line``, from 0, those off the grid too, so that it leaves a gap where a line leaves the grid.
+    ``keep`` starts with the column that tells tracks apart.
+    """
+    segs = explode_segments(tracks.where(is_line()), keep)
+    steps = F.greatest(F.abs(canvas.bin_x(F.col("x1")) - canvas.bin_x(F.col("x0"))), F.abs(canvas.bin_y(F.col("y1")) - canvas.bin_y(F.col("y0"))))
+    earlier = Window.partitionBy(keep[0], "part").orderBy("seg").rowsBetween(Window.unboundedPreceding, -1)
+    ends = F.array(*(F.struct(F.col(x).alias("x"), F.col(y).alias("y")) for x, y in (("x0", "y0"), ("x1", "y1"))))
+    own = segs.withColumn("steps", steps).select(
+        *keep, F.col("part").alias("line"), F.col("seg").alias("nth"), F.coalesce(F.sum("steps").over(earlier), F.lit(0)).alias("done"),
+        F.lit("LineString").alias("geom_type"), F.array(ends).alias("parts"))
+    # Each segment is drawn as a line of its own; its first visit is the last one of the segment before it.
+    pieces = rz.line_pieces(own, canvas, keep=[*keep, "line", "nth", "done"])
+    pieces = pieces.withColumn("lo", F.greatest("lo", F.when(F.col("nth") == 0, 0).otherwise(1))).where("lo <= hi")
+    pieces = rz.stored_pieces(pieces.withColumns({"from_x": F.col("x0"), "from_y": F.col("y0")}))
+    spread = pieces.repartition(target_partitions(tracks.sparkSession), *rz.PLACE, "x0", "y0", "dx", "dy")
+    visits = rz.piece_visits(spread, [*keep, "line", "done", "from_x", "from_y"])
+    step = F.greatest(F.abs(F.col("gx") - F.col("from_x")), F.abs(F.col("gy") - F.col("from_y")))
+    return visits.select(*keep, "line", (F.col("done") + step).alias("at"), "gx", "gy")
+
+
+def lonely_tracks(tracks: DataFrame, canvas: Canvas) -> DataFrame:
+    """How far each track runs where no other vessel goes: TrackId, MMSI, pixels, lonely, share, stretch.
+
+    ``tracks`` holds each TrackId once.  A pixel is lonely if one vessel alone visits it, however often; ``stretch`` is the longest
+    row of successive visits to such pixels.  A long stretch is often a jump between two wrong positions.  Only visits to lonely
+    pixels are put in order, track by track.
+    """
+    visits = ordered_visits(tracks, canvas, ["TrackId", "MMSI"])
+    alone = visits.groupBy("gx", "gy").agg(F.min("MMSI").alias("first"), F.max("MMSI").alias("last")).where("first = last").select("gx", "gy")
+    pixels = visits.select("TrackId", "MMSI", "gx", "gy").distinct().groupBy("TrackId", "MMSI").agg(F.count(F.lit(1)).alias("pixels"))
+    apart = write_once(visits.join(alone, ["gx", "gy"]), os.path.join(work_folder(tracks.sparkSession, "lonely-visits"), "table"))
+    lonely = apart.select("TrackId", "gx", "gy").distinct().groupBy("TrackId").agg(F.count(F.lit(1)).alias("lonely"))
+    row = F.row_number().over(Window.partitionBy("TrackId", "line").orderBy("at"))
+    stretch = apart.select("TrackId", "line", (F.col("at") - row).alias("start")).groupBy("TrackId", "line", "start").agg(
+        F.count(F.lit(1)).alias("stretch")).groupBy("TrackId").agg(F.max("stretch").alias("stretch"))
+    out = pixels.join(lonely, "TrackId", "left").join(stretch, "TrackId", "left").na.fill(0, ["lonely", "stretch"])
+    return out.select("TrackId", "MMSI", "pixels", "lonely", (F.col("lonely") / F.col("pixels")).alias("share"), "stretch")
+
+
+def unusual_tracks(spark: SparkSession, data_dir: str, zoom: int = 7, tile_size: int = 128) -> DataFrame:
+    """Projected tracks with the pixels that only their own vessel visits, to find position jumps before they spoil a map."""
+    tracks = mercator_tracks(spark, data_dir, ["TrackId", "MMSI"]).dropDuplicates(["TrackId"])
+    return lonely_tracks(tracks, Canvas.world(zoom, tile_size))
+
+
+def _end_cell(vertex: Column, zoom: int) -> Column:
+    """Number of the map tile that holds a lon/lat vertex, row by row from the north-west; null off the map."""
+    side = 1 << zoom
+    x, y = vertex["x"], F.radians(vertex["y"])
+    cx = F.floor((x + 180) / 360 * side)
+    cy = F.floor((1 - F.log(F.tan(y) + 1 / F.cos(y)) / math.pi) / 2 * side)
+    return F.when((x >= -180) & (x < 180) & (F.abs(vertex["y"]) <= 85), cy * side + cx)
+
+
+def join_cells(cells: set[int], side: int) -> dict[int, int]:
+    """Each cell with the smallest cell that it reaches over shared sides and corners; the grid does not wrap."""
+    harbour: dict[int, int] = {}
+    for start in sorted(cells):
+        waiting = [] if start in harbour else [start]
+        while waiting:
+            cell = waiting.pop()
+            if cell in harbour:
+                continue
+            harbour[cell] = start
+            cy, cx = divmod(cell, side)
+            waiting += [y * side + x for y in range(cy - 1, cy + 2) for x in range(max(cx - 1, 0), min(cx + 2, side)) if y * side + x in cells]
+    return harbour
+
+
+def flows_between_harbours(tracks: DataFrame, zoom: int = 12, least_ends: int = 5, one_in: int = 5000) -> DataFrame:
+    """Traffic between harbours found from where tracks end: origin, destination, tracks, vessels, median_hours.
+
+    ``tracks`` holds each track once, with ``parts`` in degrees.  A harbour is a group of touching tiles that each hold at
+    least ``least_ends`` ends and one in ``one_in`` of all ends, so there are never more than ``one_in`` such tiles, whatever the
+    size of the data; they are grouped on the driver.  Its id is its smallest tile number.  Ends elsewhere have a null harbour.
+    """
+    spark = tracks.sparkSession
+    flat = F.flatten("parts")
+    hours = (F.unix_micros("TrackEndTime") - F.unix_micros("TrackStartTime")) / 3.6e9
+    ends = tracks.where(is_line() & (F.col("n_vertices") > 0)).select(
+        "MMSI", F.when(hours > 0, hours).alias("hours"), _end_cell(F.get(flat, F.lit(0)), zoom).alias("from_cell"),
+        _end_cell(F.element_at(flat, -1), zoom).alias("to_cell"))
+    ends = write_once(ends, os.path.join(work_folder(spark, "track-ends"), "table"))
+    least = max(least_ends, -(-2 * ends.count() // one_in))
+    busy = ends.select(F.explode(F.array("from_cell", "to_cell")).alias("cell")).where("cell IS NOT NULL").groupBy("cell").count()
+    cells = {r["cell"] for r in busy.where(F.col("count") >= least).collect()}  # one_in at most
+    harbours = F.broadcast(spark.createDataFrame(list(join_cells(cells, 1 << zoom).items()), "cell long, harbour long"))
+    for cell, name in (("from_cell", "origin"), ("to_cell", "destination")):
+        ends = ends.join(harbours.select(F.col("cell").alias(cell), F.col("harbour").alias(name)), cell, "left")
+    pair = ["origin", "destination"]
+    # Tracks are timed to the second or so: durations are counted before the median is taken, vessels before they are counted.
+    times = ends.groupBy(*pair, "hours").agg(F.count(F.lit(1)).alias("n")).groupBy(*pair).agg(
+        F.sum("n").alias("tracks"), F.percentile("hours", F.lit(0.5), F.col("n")).alias("median_hours"))
+    vessels = ends.select(*pair, "MMSI").distinct().groupBy(*pair).agg(F.count("MMSI").alias("vessels"))
+    same = F.col("t.origin").eqNullSafe(F.col("v.origin")) & F.col("t.destination").eqNullSafe(F.col("v.destination"))
+    return times.alias("t").join(vessels.alias("v"), same).select("t.origin", "t.destination", "tracks", "vessels", "median_hours")
+
+
+def harbour_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harbours of the raw export and the tracks, vessels and usual hours between them."""
+    tracks = raw_tracks(spark, data_dir, ["TrackId", "MMSI", "TrackStartTime", "TrackEndTime"])
+    return flows_between_harbours(tracks.dropDuplicates(["TrackId"]))
