@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -123,6 +124,14 @@ def test_harbours_join_over_corners_and_not_over_the_edge():
     assert traffic.join_cells(set(), 8) == {}
 
 
+def test_median_duration(spark):
+    draw = random.Random(3)
+    groups = {1: [5], 2: [7, 2_000_000], 3: [1, 1, 9], 4: [draw.randrange(1, 3_000_000) for _ in range(501)],
+              5: [draw.randrange(4) + 1_999_998 for _ in range(500)], -1: [10**11, 3, 10**12, 4]}
+    rows = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k long, micros long")
+    assert {r.k: r.median for r in traffic.median_duration(rows, ["k"]).collect()} == {k: statistics.median(v) for k, v in groups.items()}
+
+
 def test_harbour_flows(spark, sf001):
     got = sorted(((r.origin, r.destination, r.tracks, r.vessels, r.median_hours) for r in traffic.harbour_flows(spark, sf001).collect()), key=str)
     rows = {r["TrackId"]: r for r in spark.read.parquet(os.path.join(sf001, "vessel_tracks.parquet")).collect()}

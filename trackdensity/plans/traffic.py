@@ -232,9 +232,9 @@ def flows_between_harbours(tracks: DataFrame, zoom: int = 12, least_ends: int =
     """
     spark = tracks.sparkSession
     flat = F.flatten("parts")
-    hours = (F.unix_micros("TrackEndTime") - F.unix_micros("TrackStartTime")) / 3.6e9
+    micros = F.unix_micros("TrackEndTime") - F.unix_micros("TrackStartTime")
     ends = tracks.where(is_line() & (F.col("n_vertices") > 0)).select(
-        "MMSI", F.when(hours > 0, hours).alias("hours"), _end_cell(F.get(flat, F.lit(0)), zoom).alias("from_cell"),
+        "MMSI", F.when(micros > 0, micros).alias("micros"), _end_cell(F.get(flat, F.lit(0)), zoom).alias("from_cell"),
         _end_cell(F.element_at(flat, -1), zoom).alias("to_cell"))
     ends = write_once(ends, os.path.join(work_folder(spark, "track-ends"), "table"))
     least = max(least_ends, -(-2 * ends.count() // one_in))
@@ -242,14 +242,31 @@ def flows_between_harbours(tracks: DataFrame, zoom: int = 12, least_ends: int =
     cells = {r["cell"] for r in busy.where(F.col("count") >= least).collect()}  # one_in at most
     harbours = F.broadcast(spark.createDataFrame(list(join_cells(cells, 1 << zoom).items()), "cell long, harbour long"))
     for cell, name in (("from_cell", "origin"), ("to_cell", "destination")):
-        ends = ends.join(harbours.select(F.col("cell").alias(cell), F.col("harbour").alias(name)), cell, "left")
+        found = harbours.select(F.col("cell").alias(cell), F.col("harbour").alias(name))
+        ends = ends.join(found, cell, "left").na.fill(-1, [name])  # -1: none
     pair = ["origin", "destination"]
-    # Tracks are timed to the second or so: durations are counted before the median is taken, vessels before they are counted.
-    times = ends.groupBy(*pair, "hours").agg(F.count(F.lit(1)).alias("n")).groupBy(*pair).agg(
-        F.sum("n").alias("tracks"), F.percentile("hours", F.lit(0.5), F.col("n")).alias("median_hours"))
-    vessels = ends.select(*pair, "MMSI").distinct().groupBy(*pair).agg(F.count("MMSI").alias("vessels"))
-    same = F.col("t.origin").eqNullSafe(F.col("v.origin")) & F.col("t.destination").eqNullSafe(F.col("v.destination"))
-    return times.alias("t").join(vessels.alias("v"), same).select("t.origin", "t.destination", "tracks", "vessels", "median_hours")
+    vessels = ends.groupBy(*pair, "MMSI").agg(F.count(F.lit(1)).alias("n")).groupBy(*pair).agg(
+        F.sum("n").alias("tracks"), F.count("MMSI").alias("vessels"))
+    flows = vessels.join(median_duration(ends.where("micros IS NOT NULL"), pair), pair, "left")
+    return flows.select(*(F.nullif(c, F.lit(-1)).alias(c) for c in pair), "tracks", "vessels", (F.col("median") / 3.6e9).alias("median_hours"))
+
+
+def median_duration(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact ``median`` of ``micros`` (not null) per group of ``keys`` (not null).
+
+    Rows are counted per second first, which tells the second or two that hold the middle ranks; only rows of these seconds
+    are then counted per microsecond.  So no task holds more than the distinct seconds, or a million microseconds, of a group.
+    """
+    second = F.floor(F.col("micros") / 1_000_000).alias("second")
+    middle = lambda: (F.col("upto") > F.floor((F.col("total") - 1) / 2)) & (F.col("upto") - F.col("n") <= F.floor(F.col("total") / 2))
+    counts = rows.groupBy(*keys, second).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumns({"upto": F.sum("n").over(Window.partitionBy(*keys).orderBy("second")),
+                                 "total": F.sum("n").over(Window.partitionBy(*keys))})
+    held = counts.where(middle()).select(*keys, "second", "total", (F.col("upto") - F.col("n")).alias("before"))
+    exact = rows.select(*keys, second, "micros").join(held, [*keys, "second"]).groupBy(*keys, "second", "total", "before", "micros").agg(
+        F.count(F.lit(1)).alias("n"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(*keys, "second").orderBy("micros"))
+    return exact.withColumn("upto", upto).where(middle()).groupBy(*keys).agg(((F.min("micros") + F.max("micros")) / 2).alias("median"))
 
 
 def harbour_flows(spark: SparkSession, data_dir: str) -> DataFrame:
