@@ -1,11 +1,13 @@
-"""What changed between two exports, vessels per pixel, lonely tracks and harbours, against plain Python on the same rows."""
+"""What changed between two exports, vessels per pixel, lonely tracks, harbours and mixed folders, against plain Python on the same rows."""
 
+import json
 import math
 import os
 import random
 import statistics
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from brute import H, bin_value, count_visits, parse
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from trackdensity.functions.mercator import project_parts
 from trackdensity.plans import maps, traffic
 from trackdensity.plans.tracks import mercator_tracks, raw_tracks
 from trackdensity.session import work_folder
+from trackdensity.sources.tracks import read_geoparquet
 
 LINES = "array<array<struct<x: double, y: double>>>"
 
@@ -119,6 +122,19 @@ def test_lonely_tracks(spark, sf0001):
     assert got == plain_lonely(lines_of(both), 64 << 4) and -4 not in got and got[-1][2] == got[-1][1] - 1
 
 
+def test_files_of_a_folder_must_share_a_crs(spark, sf0001, tmp_path):
+    table = pq.read_table(os.path.join(sf0001, "mercator_tracks.parquet"))
+    for name, epsg, other in (("same", 3857, 3857), ("mixed", 3857, 4326)):
+        (tmp_path / name).mkdir()
+        for k, code in enumerate((epsg, other)):
+            geo = {"primary_column": "geometry", "columns": {"geometry": {"encoding": "WKB", "crs": {"id": {"authority": "EPSG", "code": code}}}}}
+            pq.write_table(table.replace_schema_metadata({"geo": json.dumps(geo)}), tmp_path / name / f"part {k}.parquet")
+    tracks, crs = read_geoparquet(spark, str(tmp_path / "same"))
+    assert crs == 3857 and tracks.count() == 2 * table.num_rows
+    with pytest.raises(ValueError, match="CRS"):
+        read_geoparquet(spark, str(tmp_path / "mixed"))
+
+
 def test_harbours_join_over_corners_and_not_over_the_edge():
     assert traffic.join_cells({0, 9, 18, 7, 8, 63}, 8) == {0: 0, 8: 0, 9: 0, 18: 0, 7: 7, 63: 63}
     assert traffic.join_cells(set(), 8) == {}

@@ -3,7 +3,7 @@
 Three kinds of input are recognised:
 
 * GeoParquet: a ``geo`` key in the file footer names the primary geometry column and
-  its CRS (read once, on the driver, from one footer);
+  its CRS (read on the driver from one footer; a Spark job checks that the other files agree);
 * GeoPackage: a ``.gpkg`` file read through the ``gpkg`` data source;
 * raw WKB Parquet: a ``Shape`` column in EPSG:4269 and an optional ``Shape_bbox``.
 
@@ -17,11 +17,15 @@ import json
 import logging
 import os
 
+import pyarrow as pa
+import pyarrow.fs as pafs
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackdensity.functions.mercator import project_parts
 from trackdensity.operators.geometry import extent_columns
+from trackdensity.session import target_partitions
 from trackdensity.sources.storage import exists
 from trackdensity.sources.wkb import DECODED_FIELDS, decode_wkb, encode_wkb
 
@@ -73,6 +77,34 @@ def geo_crs(meta: dict) -> tuple[str, int | None]:
     return col, None
 
 
+def _footer_systems(batches):
+    """Primary column and CRS, as JSON, that the footer of each Parquet file in ``path`` names; null without a ``geo`` key."""
+    for batch in batches:
+        found = []
+        for uri in batch.column("path").to_pylist():
+            fs, path = pafs.FileSystem.from_uri(uri)
+            raw = (pq.read_metadata(path, filesystem=fs).metadata or {}).get(b"geo")
+            meta = json.loads(raw) if raw else {}
+            column = meta.get("primary_column", "geometry")
+            crs = meta.get("columns", {}).get(column, {}).get("crs", "missing")
+            found.append(json.dumps([column, crs], sort_keys=True) if raw else None)
+        yield pa.record_batch([pa.array(found, pa.string())], ["system"])
+
+
+def require_one_crs(spark: SparkSession, path: str) -> None:
+    """Raise if the GeoParquet files under ``path`` do not all name the same geometry column and CRS.
+
+    Folders with an index of extents were written as one table and are not read again.
+    """
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) < 2 or exists(spark, os.path.join(path, "_extents")):
+        return
+    listed = spark.createDataFrame([(f,) for f in files], "path string").repartition(min(len(files), target_partitions(spark)))
+    systems = listed.mapInArrow(_footer_systems, "system string").distinct().take(2)
+    if len(systems) > 1:
+        raise ValueError(f"files under {path} differ in geometry column or CRS: {[r['system'] for r in systems]}")
+
+
 def read_geoparquet(spark: SparkSession, path: str, keep: list[str] | None = None,
                     where: Column | None = None) -> tuple[DataFrame, int | None]:
     """Scan a GeoParquet file or folder; return the decoded tracks and the footer's EPSG code.
@@ -85,6 +117,7 @@ def read_geoparquet(spark: SparkSession, path: str, keep: list[str] | None = Non
     meta = geo_metadata(spark, path)
     if meta is None:
         raise ValueError(f"{path} has no geo footer")
+    require_one_crs(spark, path)
     column, crs = geo_crs(meta)
     df = spark.read.parquet(path) if where is None else rows_meeting(spark, path, where)
     return decode_wkb(df, column, keep=keep), crs
