@@ -179,12 +179,13 @@ def lonely_tracks(tracks: DataFrame, canvas: Canvas) -> DataFrame:
 
     ``tracks`` holds each TrackId once.  A pixel is lonely if one vessel alone visits it, however often; ``stretch`` is the longest
     row of successive visits to such pixels.  A long stretch is often a jump between two wrong positions.  Only visits to lonely
-    pixels are put in order, track by track.
+    pixels are put in order, track by track.  There may be very many lonely pixels, which the planner cannot tell from the size
+    of the lines, so it is told not to send them to every task.
     """
     visits = ordered_visits(tracks, canvas, ["TrackId", "MMSI"])
     alone = visits.groupBy("gx", "gy").agg(F.min("MMSI").alias("first"), F.max("MMSI").alias("last")).where("first = last").select("gx", "gy")
     pixels = visits.select("TrackId", "MMSI", "gx", "gy").distinct().groupBy("TrackId", "MMSI").agg(F.count(F.lit(1)).alias("pixels"))
-    apart = write_once(visits.join(alone, ["gx", "gy"]), os.path.join(work_folder(tracks.sparkSession, "lonely-visits"), "table"))
+    apart = write_once(visits.join(alone.hint("merge"), ["gx", "gy"]), os.path.join(work_folder(tracks.sparkSession, "lonely-visits"), "table"))
     lonely = apart.select("TrackId", "gx", "gy").distinct().groupBy("TrackId").agg(F.count(F.lit(1)).alias("lonely"))
     row = F.row_number().over(Window.partitionBy("TrackId", "line").orderBy("at"))
     stretch = apart.select("TrackId", "line", (F.col("at") - row).alias("start")).groupBy("TrackId", "line", "start").agg(
