@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trackdensity.session import partitions_for
 
 
 def cell_pixels(cells: DataFrame, runs: DataFrame, base_only: bool = False) -> DataFrame:
@@ -33,6 +34,7 @@ def cell_pixels(cells: DataFrame, runs: DataFrame, base_only: bool = False) -> D
         (F.col("ty").cast("bigint") * F.col("_T") + F.col("_T") - 1 - F.col("y")).alias("gy"),
         "VesselGroup", "band", "counts",
     )
+    px = px.repartition(partitions_for(cells), "run_id", "z", "gx", "gy")
     # Band is always 1 in single-band stores; copies agree on every column, so max keeps one.
     dedup = px.groupBy("run_id", "z", "gx", "gy", "VesselGroup").agg(F.max("counts").cast("bigint").alias("value"))
     return dedup.where(F.col("value") > 0)
@@ -54,7 +56,7 @@ def collapsed_pixels(cells: DataFrame, runs: DataFrame, base_only: bool = False)
         (F.col("ty").cast("bigint") * F.col("_T") + F.col("_T") - 1 - F.col("y")).alias("gy"),
         "VesselGroup", "counts",
     )
-    px = px.repartition("run_id", "z", "gx", "gy")
+    px = px.repartition(partitions_for(cells), "run_id", "z", "gx", "gy")
     dedup = px.groupBy("run_id", "z", "gx", "gy", "VesselGroup").agg(F.max("counts").cast("bigint").alias("v"))
     summed = dedup.groupBy("run_id", "z", "gx", "gy").agg(F.sum("v").alias("value"))
     return summed.where(F.col("value") > 0)
