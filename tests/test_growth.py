@@ -10,8 +10,9 @@ from test_tracks_bruteforce import frame, random_tracks
 from pyspark.sql import functions as F
 from trackdensity.functions.grid import Canvas
 from trackdensity.operators.painting import line_steps, painter
+from trackdensity.operators.pyramid import levels_above
 from trackdensity.plans import stored, traffic
-from trackdensity.session import partitions_for
+from trackdensity.session import partitions_for, target_partitions
 
 
 def test_partitions_follow_the_rows(spark):
@@ -50,3 +51,11 @@ def test_cells_may_go_on_over_many_batches():
              for size in (1, 7, 200)]
     assert found[0] == found[1] == found[2]
     assert len({r[:3] for r in found[0]}) == len(found[0]) and sum(r[3] for r in found[0]) == int((n + 1).sum())
+
+
+def test_pixels_are_grouped_in_small_parts(spark):
+    """Four million stored rows make sixteen tasks, however few partitions the session asks for."""
+    assert partitions_for(spark.range(1 << 22)) == max(16, target_partitions(spark))
+    pixels = spark.range(1 << 22).select(F.lit(7).alias("z"), (F.col("id") % 2048).alias("gx"), F.floor(F.col("id") / 2048).alias("gy"),
+                                         F.lit(1).alias("value"))
+    assert f"{partitions_for(pixels)}), REPARTITION_BY_NUM" in levels_above(pixels, [])._jdf.queryExecution().executedPlan().toString()
