@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trackdensity.functions.grid import Canvas
 from trackdensity.operators.painting import line_steps, painter
 from trackdensity.operators.pyramid import levels_above
+from trackdensity.operators.rasterize import draw_counts
 from trackdensity.plans import stored, traffic
 from trackdensity.session import partitions_for, target_partitions
 
@@ -59,3 +60,11 @@ def test_pixels_are_grouped_in_small_parts(spark):
     pixels = spark.range(1 << 22).select(F.lit(7).alias("z"), (F.col("id") % 2048).alias("gx"), F.floor(F.col("id") / 2048).alias("gy"),
                                          F.lit(1).alias("value"))
     assert f"{partitions_for(pixels)}), REPARTITION_BY_NUM" in levels_above(pixels, [])._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pieces_are_drawn_in_small_parts(spark):
+    """So are four million pieces of lines, which a task must sort before it draws them."""
+    piece = {"cell_x": F.col("id") % 1000, "cell_y": F.lit(0), "x0": F.col("id") % 1000 * 128, "y0": F.lit(0), "dx": F.lit(0), "dy": F.lit(0),
+             "n": F.lit(0), "lo": F.lit(0), "hi": F.lit(0)}
+    pieces = spark.range(1 << 22).select(*(c.cast("long").alias(name) for name, c in piece.items()))
+    assert f"{max(16, target_partitions(spark))}), REPARTITION_BY_NUM" in draw_counts(pieces, [])._jdf.queryExecution().executedPlan().toString()
