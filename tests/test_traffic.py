@@ -47,6 +47,20 @@ def test_hours_per_pixel(spark):
         (0, 0): 1.0, (1, 0): 1.0, (2, 0): 1.0, (3, 0): 1.0, (2, 2): 5.0, (0, 3): 8.0}
 
 
+def test_hours_are_shuffled_as_pieces(spark):
+    """A line over thousands of pixels travels as one row per map cell, and its hours are split evenly."""
+    canvas = Canvas.world(2, 1024)
+    half = math.pi * 6378137.0
+    rows = spark.createDataFrame([(4096.0, [[(-half, 1.0), (half, 1.0)]])], f"hours double, parts array<{POINTS}>")
+    drawn = traffic.hours_per_pixel(rows, canvas)
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan
+    stored = spark.read.parquet(*drawn.inputFiles())
+    assert stored.count() == 4
+    got = drawn.collect()
+    assert len(got) == 4096 and {r.gy for r in got} == {2047} and all(abs(r.hours - 1) < 1e-6 for r in got)
+
+
 def test_region_traffic_matches_single_boxes(spark, sf0001):
     got = traffic.region_traffic(spark, sf0001).groupBy("box_id").agg(F.sum("tracks").alias("n")).collect()
     per_box = {r.box_id: r.n for r in got}

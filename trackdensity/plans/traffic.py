@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from trackdensity.functions.grid import Canvas
 from trackdensity.functions.mercator import project_parts
 from trackdensity.operators import rasterize as rz
 from trackdensity.operators.geometry import explode_segments, extent_columns, is_line, parts_meet_box
+from trackdensity.operators.painting import crossed_pixels
 from trackdensity.plans.tracks import (ATTRS, box_rectangles, coarse_cells, mercator_tracks, raw_tracks,
                                        validation_reasons)
 from trackdensity.session import target_partitions, work_folder
@@ -23,6 +25,7 @@ from trackdensity.sources.wkb import encode_wkb
 # Vessel groups as maps spell them.
 VESSEL_GROUPS = ["Cargo", "Tanker", "Fishing", "Passenger", "Tug Tow", "Pleasure Craft/Sailing", "Military", "Other",
                  "Not Available"]
+HOUR_CELL = 1024  # largest side in pixels of the cells in which hours are added up
 
 
 def region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +106,8 @@ def clean_tracks(spark: SparkSession, data_dir: str, folder: str | None = None)
 def hours_per_pixel(tracks: DataFrame, canvas: Canvas) -> DataFrame:
     """``hours`` of each track (with decoded ``parts``) spread over its length: gx, gy, hours.
 
-    A segment is cut at every pixel edge that it crosses.  A track without length leaves all
-    its hours at its first vertex.
+    A segment is cut at the borders of map cells; its pieces travel to the task that draws their cell, which cuts
+    them at every pixel edge and adds up the hours.  A track without length leaves all its hours at its first vertex.
     """
     def segments(pts: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(1), F.size(pts) - 1), lambda i: F.struct(
@@ -120,26 +123,33 @@ def hours_per_pixel(tracks: DataFrame, canvas: Canvas) -> DataFrame:
     moved = F.filter("segments", lambda s: s["length"] > 0)
     segs = rows.select("hours", F.when(F.col("total") > 0, F.col("total")).otherwise(1.0).alias("total"),
                        F.explode(F.when(F.col("total") > 0, moved).otherwise(still)).alias("s"))
-    segs = segs.select((F.col("hours") * F.col("s.length") / F.col("total")).alias("hours"),
+    segs = segs.select((F.col("hours") * F.col("s.length") / F.col("total")).alias("amount"),
                        canvas.u("s.x0").alias("u"), canvas.v("s.y0").alias("v"),
                        (canvas.u("s.x1") - canvas.u("s.x0")).alias("du"), (canvas.v("s.y1") - canvas.v("s.y0")).alias("dv"))
+    cell = math.gcd(HOUR_CELL, canvas.width, canvas.height)
 
-    def crossings(start: str, delta: str, size: int) -> Column:
+    def borders(start: str, delta: str, size: int) -> Column:
+        """How far along the segment it crosses each border between cells, the grid's own edges included."""
         a, d = F.col(start), F.col(delta)
-        first = F.greatest(F.floor(F.least(a, a + d)) + 1, F.lit(0))
-        last = F.least(F.ceil(F.greatest(a, a + d)) - 1, F.lit(size))
-        return F.when(first <= last, F.transform(F.sequence(first, last), lambda k: (k - a) / d)).otherwise(
+        first = F.greatest(F.floor(F.least(a, a + d) / cell) + 1, F.lit(0))
+        last = F.least(F.ceil(F.greatest(a, a + d) / cell) - 1, F.lit(size // cell))
+        return F.when(first <= last, F.transform(F.sequence(first, last), lambda k: (k * cell - a) / d)).otherwise(
             F.array().cast("array<double>"))
 
-    cuts = F.array_sort(F.concat(F.array(F.lit(0.0), F.lit(1.0)), crossings("u", "du", canvas.width),
-                                 crossings("v", "dv", canvas.height)))
-    pieces = segs.withColumn("cuts", cuts).select("*", F.posexplode("cuts").alias("i", "end")).where("i > 0")
-    pieces = pieces.withColumn("start", F.col("cuts")[F.col("i") - 1])
-    middle = (F.col("start") + F.col("end")) / 2
-    pieces = pieces.select(F.floor(F.col("u") + middle * F.col("du")).alias("gx"), F.floor(F.col("v") + middle * F.col("dv")).alias("gy"),
-                           (F.col("hours") * (F.col("end") - F.col("start"))).alias("hours"))
-    return pieces.where(canvas.full_window.contains(F.col("gx"), F.col("gy")) & (F.col("hours") > 0)).groupBy("gx", "gy").agg(
-        F.sum("hours").alias("hours"))
+    cuts = F.array_sort(F.concat(F.array(F.lit(0.0), F.lit(1.0)), borders("u", "du", canvas.width),
+                                 borders("v", "dv", canvas.height)))
+    ways = F.transform(F.sequence(F.lit(1), F.size("cuts") - 1), lambda i: F.struct(
+        F.col("cuts")[i - 1].alias("start"), F.col("cuts")[i].alias("end")))
+    pieces = segs.withColumn("cuts", cuts).select("amount", "u", "v", "du", "dv", F.explode(ways).alias("way")).select(
+        "amount", "u", "v", "du", "dv", "way.start", "way.end")
+    middle, long = (F.col("start") + F.col("end")) / 2, F.col("end") - F.col("start")
+    at_x, at_y = F.col("u") + middle * F.col("du"), F.col("v") + middle * F.col("dv")
+    pieces = pieces.where(canvas.full_window.contains(F.floor(at_x), F.floor(at_y)) & (F.col("amount") * long > 0)).select(
+        F.floor(at_x / cell).alias("cell_x"), F.floor(at_y / cell).alias("cell_y"), "*", F.lit(0).cast("bigint").alias("lo"),
+        F.ceil(long * (F.abs("du") + F.abs("dv"))).alias("hi"))
+    columns = ["amount", "u", "v", "du", "dv", "start", "end"]
+    drawn = rz.draw_by_cell(rz.stored_pieces(pieces), crossed_pixels(cell), columns, [], np.add, columns, cell)
+    return drawn.withColumnRenamed("value", "hours")
 
 
 def vessel_hours(spark: SparkSession, data_dir: str, zoom: int = 7, tile_size: int = 1024) -> DataFrame:
