@@ -53,3 +53,21 @@ def test_only_pieces_are_shuffled(lines):
     for drawn in (rz.rasterize_counts(lines, CANVAS), rz.rasterize_coverage(lines, CANVAS), rz.rasterize_density(lines, CANVAS)):
         plan = drawn._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange ") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("busy", [None, 300])
+def test_levels_are_sums_of_the_drawn_one(spark, lines, busy):
+    """Visits, rows and two sets of lines on all levels of a small map, against the visits one by one."""
+    zoom, canvas = 3, Canvas(0, 0, 600, 600, 512, 512)
+    rows = lines.withColumn("row_id", F.expr("nullif(row_id, 3)"))
+    rows = rows.withColumn("later", F.coalesce(F.col("row_id") % 2 == 0, F.lit(False)))
+    pieces = rz.stored_pieces(rz.line_pieces(rows, canvas, keep=["row_id", "later"], cell=rz.map_cell(zoom)))
+    seen = {}
+    for v in rz.line_visits(rows, canvas, keep=["row_id", "later"]).collect():
+        for up in range(zoom + 1):
+            seen.setdefault((up, v["gx"] >> up, v["gy"] >> up), []).append((v["row_id"], v["later"]))
+    found = lambda df, *columns: {(r["up"], r["gx"], r["gy"]): tuple(r[c] for c in columns) for r in df.collect()}
+    assert found(rz.draw_count_levels(pieces, [], zoom, busy), "value") == {p: (len(v),) for p, v in seen.items()}
+    assert found(rz.draw_row_levels(pieces, "row_id", zoom, busy), "value") == {p: (len({row for row, _ in v}),) for p, v in seen.items()}
+    assert found(rz.draw_change_levels(pieces, zoom, busy), "first", "second") == {
+        p: (sum(not later for _, later in v), sum(later for _, later in v)) for p, v in seen.items()}

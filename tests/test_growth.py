@@ -1,5 +1,6 @@
 """Work that must stay bounded per task or on the driver when tables grow."""
 
+import os
 import random
 
 import numpy as np
@@ -12,8 +13,9 @@ from trackdensity.functions.grid import Canvas
 from trackdensity.operators.painting import line_steps, painter
 from trackdensity.operators.pyramid import levels_above
 from trackdensity.operators.rasterize import draw_counts
-from trackdensity.plans import stored, traffic
-from trackdensity.session import partitions_for, target_partitions
+from trackdensity.plans import maps, stored, traffic
+from trackdensity.plans.jobs import DEFAULT_PALETTE, named_palette
+from trackdensity.session import partitions_for, target_partitions, work_folder
 
 
 def test_partitions_follow_the_rows(spark):
@@ -68,3 +70,19 @@ def test_pieces_are_drawn_in_small_parts(spark):
              "n": F.lit(0), "lo": F.lit(0), "hi": F.lit(0)}
     pieces = spark.range(1 << 22).select(*(c.cast("long").alias(name) for name, c in piece.items()))
     assert f"{max(16, target_partitions(spark))}), REPARTITION_BY_NUM" in draw_counts(pieces, [])._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("kind", ["changes"])
+def test_all_levels_are_drawn_without_moving_pixels(spark, sf0001, monkeypatch, kind):
+    plans, write = {}, maps.write_once
+
+    def watched(df, path):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path)
+
+    monkeypatch.setattr(maps, "write_once", watched)
+    folder, tracks = work_folder(spark, "test-levels"), frame(spark, random_tracks(3, 9, 0.0, 5e5)).withColumns(
+        {"MMSI": F.col("row_id"), "VesselGroup": F.lit("Cargo")})
+    {"changes": lambda: maps.compare_exports(tracks, tracks, folder, 3, 64), "pixels": lambda: maps.add_to_map(spark, folder, "first", tracks, 3, 64),
+     "vessels": lambda: maps.vessels_per_pixel(tracks, folder, named_palette(spark, sf0001, DEFAULT_PALETTE), 3, 64)}[kind]()
+    assert plans[kind].count("Exchange ") == 1 and plans[kind].index("MapInArrow") < plans[kind].index("Exchange ")
