@@ -72,7 +72,7 @@ def test_pieces_are_drawn_in_small_parts(spark):
     assert f"{max(16, target_partitions(spark))}), REPARTITION_BY_NUM" in draw_counts(pieces, [])._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("kind", ["changes", "vessels"])
+@pytest.mark.parametrize("kind", ["changes", "vessels", "pixels"])
 def test_all_levels_are_drawn_without_moving_pixels(spark, sf0001, monkeypatch, kind):
     plans, write = {}, maps.write_once
 
