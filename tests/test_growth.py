@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,15 @@ import pytest
 from test_tracks_bruteforce import frame, random_tracks
 from pyspark.sql import functions as F
 from trackdensity.functions.grid import Canvas
+from trackdensity.functions.mercator import HALF_WORLD
 from trackdensity.operators.painting import line_steps, painter
 from trackdensity.operators.pyramid import levels_above
 from trackdensity.operators.rasterize import draw_counts
 from trackdensity.plans import maps, stored, traffic
 from trackdensity.plans.jobs import DEFAULT_PALETTE, named_palette
 from trackdensity.session import partitions_for, target_partitions, work_folder
+from trackdensity.sources.tables import MERCATOR_TRACKS_SCHEMA
+from trackdensity.streaming.tracks import current_counts, start_count_stream
 
 
 def test_partitions_follow_the_rows(spark):
@@ -86,3 +90,20 @@ def test_all_levels_are_drawn_without_moving_pixels(spark, sf0001, monkeypatch,
     {"changes": lambda: maps.compare_exports(tracks, tracks, folder, 3, 64), "pixels": lambda: maps.add_to_map(spark, folder, "first", tracks, 3, 64),
      "vessels": lambda: maps.vessels_per_pixel(tracks, folder, named_palette(spark, sf0001, DEFAULT_PALETTE), 3, 64)}[kind]()
     assert plans[kind].count("Exchange ") == 1 and plans[kind].index("MapInArrow") < plans[kind].index("Exchange ")
+
+
+def test_stream_keeps_counts_by_cell(spark):
+    """The counts of many pixels are few entries of state, and a later batch adds to them."""
+    base = work_folder(spark, "test-count-stream")
+    inbox, out, checkpoint = (os.path.join(base, name) for name in ("inbox", "out", "checkpoint"))
+    # A made-up line of 301 pixels at zoom 7, drawn twice in each of two batches.
+    pixel = 2 * HALF_WORLD / (1024 << 7)
+    line = struct.pack("<BII4d", 1, 2, 2, 2000.5 * pixel, 3000.5 * pixel, 2300.5 * pixel, 3000.5 * pixel)
+    for batch in range(2):
+        rows = spark.createDataFrame([{"geometry": bytearray(line), "TrackId": i, "MMSI": i} for i in range(2)], MERCATOR_TRACKS_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(inbox)
+        query = start_count_stream(spark, inbox, out, checkpoint)
+        query.awaitTermination()
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 2
+        counts = current_counts(spark, out).collect()
+        assert len({(r.gx, r.gy) for r in counts}) == len(counts) == 301 and {r["value"] for r in counts} == {2 * batch + 2}
