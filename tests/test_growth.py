@@ -16,9 +16,10 @@ from trackdensity.operators.painting import line_steps, painter
 from trackdensity.operators.pyramid import levels_above
 from trackdensity.operators.rasterize import draw_counts
 from trackdensity.plans import maps, stored, traffic
-from trackdensity.plans.jobs import DEFAULT_PALETTE, named_palette
+from trackdensity.plans.jobs import DEFAULT_PALETTE, named_palette, render
 from trackdensity.session import partitions_for, target_partitions, work_folder
-from trackdensity.sources.tables import MERCATOR_TRACKS_SCHEMA
+from trackdensity.sources.pixelstore import read_pixel_store
+from trackdensity.sources.tables import MERCATOR_TRACKS_SCHEMA, table_path
 from trackdensity.streaming.tracks import current_counts, start_count_stream
 
 
@@ -107,3 +108,10 @@ def test_stream_keeps_counts_by_cell(spark):
         assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) <= 2
         counts = current_counts(spark, out).collect()
         assert len({(r.gx, r.gy) for r in counts}) == len(counts) == 301 and {r["value"] for r in counts} == {2 * batch + 2}
+
+
+def test_drawn_square_is_stored_as_one_block(spark, sf0001):
+    folder = work_folder(spark, "test-blocks")
+    out = render(spark, table_path(sf0001, "mercator_tracks"), folder, zoom=5, tile_size=256, square_tiles=16)
+    blocks = {r.block for r in read_pixel_store(spark, os.path.join(folder, "pixels")).select("block").distinct().collect()}
+    assert out.count() > 0 and blocks <= {f"square_{i}_{j}" for i in range(2) for j in range(2)}
