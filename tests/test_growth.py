@@ -16,7 +16,7 @@ from trackdensity.operators.painting import line_steps, painter
 from trackdensity.operators.pyramid import levels_above
 from trackdensity.operators.rasterize import draw_counts
 from trackdensity.plans import maps, stored, traffic
-from trackdensity.plans.jobs import DEFAULT_PALETTE, named_palette, render
+from trackdensity.plans.jobs import DEFAULT_PALETTE, named_palette, render, write_geotiffs
 from trackdensity.session import partitions_for, target_partitions, work_folder
 from trackdensity.sources.pixelstore import read_pixel_store
 from trackdensity.sources.tables import MERCATOR_TRACKS_SCHEMA, table_path
@@ -115,3 +115,13 @@ def test_drawn_square_is_stored_as_one_block(spark, sf0001):
     out = render(spark, table_path(sf0001, "mercator_tracks"), folder, zoom=5, tile_size=256, square_tiles=16)
     blocks = {r.block for r in read_pixel_store(spark, os.path.join(folder, "pixels")).select("block").distinct().collect()}
     assert out.count() > 0 and blocks <= {f"square_{i}_{j}" for i in range(2) for j in range(2)}
+
+
+def test_geotiff_pixels_travel_packed(spark):
+    """Made-up pixels of one tile reach the task that writes it as one row per band, not one per pixel."""
+    pixels = spark.range(0, 1000, 1, 1).selectExpr(
+        "0L AS run_id", "3 AS z", "id % 50 AS gx", "id div 50 AS gy", "IF(id % 2 = 0, 'Cargo', NULL) AS VesselGroup", "id AS value", "64 AS tile_size")
+    tiffs = write_geotiffs(pixels, work_folder(spark, "test-packed"))
+    assert {(r.band, r.band_name, r.total) for r in tiffs.collect()} == {(1, "Cargo", 249500.0), (2, None, 250000.0)}
+    plan = tiffs._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("FlatMapGroupsInArrow") < plan.index("Exchange") < plan.index("MapInArrow")
